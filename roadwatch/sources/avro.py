@@ -125,15 +125,23 @@ def frame_problem(value: Column) -> Column:
     )
 
 
+def record_body(value: Column) -> Column:
+    """The bytes after the frame header, or null when the frame itself is bad."""
+    return F.when(
+        frame_problem(value).isNull(), F.call_function("substring", value, F.lit(HEADER_BYTES + 1))
+    )
+
+
+def decoded_record(value: Column) -> Column:
+    """The decoded record of a framed value as a struct; ``ok`` is false when it does not decode."""
+    return _decode_bodies(record_body(value))
+
+
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Add ``reason`` (null when the value decodes) and the decoded struct ``_rec``."""
-    problem = frame_problem(F.col("value"))
-    body = F.when(problem.isNull(), F.expr(f"substring(value, {HEADER_BYTES + 1})"))
-    x = messages.withColumn("_problem", problem)
-    x = x.withColumn("_rec", F.when(F.col("_problem").isNull(), _decode_bodies(body)))
-    reason = F.coalesce(
-        F.col("_problem"), F.when(~F.col("_rec.ok"), F.lit("malformed"))
-    )
+    x = messages.withColumn("_problem", frame_problem(F.col("value")))
+    x = x.withColumn("_rec", F.when(F.col("_problem").isNull(), decoded_record(F.col("value"))))
+    reason = F.coalesce(F.col("_problem"), F.when(~F.col("_rec.ok"), F.lit("malformed")))
     return x.withColumn("reason", reason).drop("_problem")
 
 

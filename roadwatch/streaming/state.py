@@ -1,0 +1,115 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Both functions see one key's rows of one trigger as an iterator of Arrow
+batches. Each batch is reduced on its own (to the first row, or the count,
+per 5 s bucket) before the reductions are merged, so a key that receives a
+third of a trigger is never concatenated whole. State times out on event
+time once the watermark passes ``last bucket + idle``; a timed-out key is
+dropped and emits nothing, because its next reading is new anyway.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship these functions to Python workers by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BUCKET_COL = "_b_ms"
+
+VEHICLE_STATE_SCHEMA = "last_b_ms long"
+TOTAL_STATE_SCHEMA = "total long, last_b_ms long"
+
+
+def _set_timeout(state, last_b_ms: int, idle_ms: int) -> None:
+    deadline = last_b_ms + idle_ms + 1
+    watermark = state.getCurrentWatermarkMs()
+    state.setTimeoutTimestamp(max(deadline, watermark + 1))
+
+
+def first_sightings_fn(order: Sequence[str], idle_ms: int, columns: Sequence[str]):
+    """State function emitting a vehicle's new readings; the state is its last bucket.
+
+    A reading is new when its bucket is over ``idle_ms`` after the latest
+    bucket seen for the vehicle (or the vehicle has none). Only the first row
+    of each bucket can be new, so each Arrow batch is cut to those first.
+    """
+    order = list(order)
+    columns = list(columns)
+
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        parts = []
+        for pdf in pdfs:
+            if len(pdf):
+                pdf = pdf.sort_values(order, kind="mergesort")
+                parts.append(pdf.drop_duplicates(BUCKET_COL, keep="first"))
+        if not parts:
+            return
+        firsts = pd.concat(parts, ignore_index=True)
+        firsts = firsts.sort_values(order, kind="mergesort").drop_duplicates(BUCKET_COL, keep="first")
+        last = int(state.get[0]) if state.exists else None
+        keep = []
+        for b in firsts[BUCKET_COL].tolist():
+            keep.append(last is None or b - last > idle_ms)
+            if last is None or b > last:
+                last = int(b)
+        state.update((last,))
+        _set_timeout(state, last, idle_ms)
+        out = firsts.loc[keep, columns]
+        if len(out):
+            yield out
+
+    return fn
+
+
+def running_totals_fn(idle_ms: int, key_names: Sequence[str]):
+    """State function keeping a route and type's running total; the state is (total, last bucket).
+
+    Emits the total after each bucket of the trigger that adds new vehicles.
+    The total restarts when a bucket is over ``idle_ms`` after the previous
+    one. A bucket that spans triggers is emitted again with the larger total.
+    """
+    key_names = list(key_names)
+
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        counts = None
+        for pdf in pdfs:
+            if len(pdf):
+                c = pdf[BUCKET_COL].value_counts()
+                counts = c if counts is None else counts.add(c, fill_value=0)
+        if counts is None:
+            return
+        counts = counts.sort_index()
+        if state.exists:
+            total, last = int(state.get[0]), int(state.get[1])
+        else:
+            total, last = 0, None
+        buckets, totals = [], []
+        for b, n in counts.items():
+            b = int(b)
+            if last is None or b - last > idle_ms:
+                total = 0
+            total += int(n)
+            if last is None or b > last:
+                last = b
+            buckets.append(b)
+            totals.append(total)
+        state.update((total, last))
+        _set_timeout(state, last, idle_ms)
+        out = pd.DataFrame({BUCKET_COL: buckets, "total": totals})
+        for i, name in enumerate(key_names):
+            out.insert(i, name, key[i])
+        yield out
+
+    return fn
