@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from roadwatch.schema import EARTH_RADIUS_KM
 
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Anything else (comma decimals, hex, type
 # suffixes, words) is not a coordinate.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+# Characters a trimmed decimal number can hold, plus the white space that is trimmed.
+_NUMBER_CHARS = "0123456789+-.eE"
+_SPACE_CHARS = " \t\n\x0b\f\r"
 
 
 def parse_coordinate(text: Column | str, strict: bool = False) -> Column:
@@ -28,28 +33,51 @@ def parse_coordinate(text: Column | str, strict: bool = False) -> Column:
     The text is trimmed of white space and must be a decimal number (sign and
     exponent allowed). Other text, NaN, infinities and null give null. There is
     no range check. With ``strict=True`` bad non-null text raises instead.
+
+    The check is a character-set test plus ``try_cast``: the cast already
+    accepts exactly the decimal grammar once hex digits, type suffixes and the
+    words NaN and Infinity are ruled out by the character set, and it needs no
+    regular expression, which matters because Catalyst copies this expression
+    into every predicate that uses the coordinate.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = _col(text)
     value = t.try_cast("double")
-    ok = t.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    only_number_chars = F.translate(t, _NUMBER_CHARS + _SPACE_CHARS, "") == F.lit("")
+    ok = only_number_chars & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     parsed = F.when(ok, value)
     if strict:
-        return F.when(_col(text).isNull() | ok, parsed).otherwise(
-            F.raise_error(F.concat(F.lit("bad coordinate text: "), _col(text)))
+        return F.when(t.isNull() | ok, parsed).otherwise(
+            F.raise_error(F.concat(F.lit("bad coordinate text: "), t))
         )
     return parsed
 
 
+def parse_coordinate_by_pattern(text: Column | str) -> Column:
+    """The same reading spelled with the decimal pattern; slower, kept as its definition."""
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    value = t.try_cast("double")
+    ok = t.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return F.when(ok, value)
+
+
 def parse_coordinates(
     df: DataFrame,
     lat_text: str = "latitude",
     lng_text: str = "longitude",
     strict: bool = False,
 ) -> DataFrame:
-    """Add ``lat`` and ``lng`` parsed from the text coordinates of each reading."""
-    return df.withColumn("lat", parse_coordinate(lat_text, strict)).withColumn(
-        "lng", parse_coordinate(lng_text, strict)
+    """Add ``lat`` and ``lng`` parsed from the text coordinates of each reading.
+
+    The pair is produced by a one-element ``inline``, so each coordinate is
+    parsed once per row: filters on ``lat`` and ``lng`` (range tests, distance)
+    reference the generated columns instead of Catalyst copying the parse
+    into every predicate that is pushed down.
+    """
+    pair = F.struct(
+        parse_coordinate(lat_text, strict).alias("lat"),
+        parse_coordinate(lng_text, strict).alias("lng"),
     )
+    return df.select("*", F.inline(F.array(pair)))
 
 
 def haversine_km(
