@@ -84,21 +84,21 @@ def _phases(replay: _Replay, stop_after: int | None) -> list[int | None]:
     return [stop_after, None]
 
 
-def _count_rows_by_key(spark: SparkSession, table: str) -> DataFrame:
+def count_rows_by_key(spark: SparkSession, table: str) -> DataFrame:
     """Last write per (routeid, vehicletype, timestamp) of a count table."""
     return current_rows(
         spark, table, _schema(spark, COUNT_SCHEMA), ["routeid", "vehicletype", "timestamp"]
     )
 
 
-def _count_rows_current(spark: SparkSession, table: str) -> DataFrame:
+def count_rows_current(spark: SparkSession, table: str) -> DataFrame:
     """Current contents of a count store keyed by (routeid, recorddate, vehicletype)."""
     return current_rows(spark, table, _schema(spark, COUNT_SCHEMA), COUNT_TABLE_KEY, ["timestamp"])
 
 
-def _sightings_and_counts(
+def replay_counts(
     spark: SparkSession,
-    tables_dir: str,
+    readings: DataFrame,
     name: str,
     want: tuple[str, ...],
     slices: int = DEFAULT_SLICES,
@@ -108,9 +108,12 @@ def _sightings_and_counts(
     window: tuple[int, int] = (60, 60),
     watermark_s: int = Q.DEFAULT_WATERMARK_S,
 ) -> dict[str, str]:
-    """Replay readings through the sightings query and the wanted count queries; return table paths."""
+    """Replay landed readings through the sightings query and the wanted count queries.
+
+    ``want`` names the count tables to keep (``total_traffic``, ``window_traffic``).
+    Returns the paths of the staged sightings and the count tables.
+    """
     run = new_run_dir(spark, name)
-    readings = read_readings(spark, tables_dir)
     order = F.col("seq") if arrival_order else F.col("ts_ms")
     replay = _Replay(readings, posixpath.join(run, "readings"), order, slices)
     paths = {
@@ -142,61 +145,64 @@ def _sightings_and_counts(
 
 def stream_first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sightings emitted by the reading stream and staged as a table."""
-    paths = _sightings_and_counts(spark, tables_dir, "stream_first_sightings", ())
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "stream_first_sightings", ())
     staged = spark.read.parquet(paths["first_sightings"])
     return staged.select(*READING_COLUMNS, "batch_ts")
 
 
 def stream_total_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals kept from the reading stream: the last write per route, type and bucket."""
-    paths = _sightings_and_counts(spark, tables_dir, "stream_total_traffic", ("total_traffic",))
-    return _count_rows_by_key(spark, paths["total_traffic"])
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "stream_total_traffic", ("total_traffic",))
+    return count_rows_by_key(spark, paths["total_traffic"])
 
 
 def stream_window_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts kept from the reading stream: the last write per route, type and window."""
-    paths = _sightings_and_counts(spark, tables_dir, "stream_window_traffic", ("window_traffic",))
-    return _count_rows_by_key(spark, paths["window_traffic"])
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "stream_window_traffic", ("window_traffic",))
+    return count_rows_by_key(spark, paths["window_traffic"])
 
 
 def stream_window_traffic_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30 s windows sliding every 10 s kept from the reading stream."""
-    paths = _sightings_and_counts(
-        spark, tables_dir, "stream_window_traffic_sliding", ("window_traffic",), window=(30, 10)
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "stream_window_traffic_sliding", ("window_traffic",), window=(30, 10)
     )
-    return _count_rows_by_key(spark, paths["window_traffic"])
+    return count_rows_by_key(spark, paths["window_traffic"])
 
 
 def stream_total_traffic_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The total_traffic store upserted from the reading stream: last total per route, day and type."""
-    paths = _sightings_and_counts(
-        spark, tables_dir, "stream_total_traffic_current", ("total_traffic",)
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "stream_total_traffic_current", ("total_traffic",)
     )
-    return _count_rows_current(spark, paths["total_traffic"])
+    return count_rows_current(spark, paths["total_traffic"])
 
 
 def stream_window_traffic_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window_traffic store upserted from the reading stream: last window per route, day and type."""
-    paths = _sightings_and_counts(
-        spark, tables_dir, "stream_window_traffic_current", ("window_traffic",)
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "stream_window_traffic_current", ("window_traffic",)
     )
-    return _count_rows_current(spark, paths["window_traffic"])
+    return count_rows_current(spark, paths["window_traffic"])
 
 
 def restart_total_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals from a stream stopped midway and resumed from its checkpoints."""
-    paths = _sightings_and_counts(
-        spark, tables_dir, "restart_total_traffic", ("total_traffic",), stop_after=2
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "restart_total_traffic", ("total_traffic",), stop_after=2
     )
-    return _count_rows_by_key(spark, paths["total_traffic"])
+    return count_rows_by_key(spark, paths["total_traffic"])
 
 
 def restart_window_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts from a stream stopped midway and resumed from its checkpoints."""
-    paths = _sightings_and_counts(
-        spark, tables_dir, "restart_window_traffic", ("window_traffic",), stop_after=2
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "restart_window_traffic", ("window_traffic",), stop_after=2
     )
-    return _count_rows_by_key(spark, paths["window_traffic"])
+    return count_rows_by_key(spark, paths["window_traffic"])
 
 
 def stream_late_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,10 +212,10 @@ def stream_late_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     are dropped from the counts; within it an out-of-order reading counts as
     seen and never retracts a written count.
     """
-    paths = _sightings_and_counts(
-        spark, tables_dir, "stream_late_traffic", ("window_traffic",), arrival_order=True
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "stream_late_traffic", ("window_traffic",), arrival_order=True
     )
-    return _count_rows_by_key(spark, paths["window_traffic"])
+    return count_rows_by_key(spark, paths["window_traffic"])
 
 
 def processing_clock_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,48 +224,54 @@ def processing_clock_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     This is the behaviour of a deployment that ignores the readings' own
     time: results depend on when and how fast the input is processed.
     """
-    paths = _sightings_and_counts(
-        spark, tables_dir, "processing_clock_traffic", ("window_traffic",), clock="processing"
+    paths = replay_counts(
+        spark, read_readings(spark, tables_dir), "processing_clock_traffic", ("window_traffic",), clock="processing"
     )
-    return _count_rows_by_key(spark, paths["window_traffic"])
+    return count_rows_by_key(spark, paths["window_traffic"])
 
 
-def _poi_run(
+def replay_poi(
     spark: SparkSession,
-    tables_dir: str,
+    readings: DataFrame,
     name: str,
-    multi: bool = False,
+    pois: DataFrame | None = None,
     stop_after: int | None = None,
     slices: int = DEFAULT_SLICES,
 ) -> str:
+    """Replay landed readings in arrival order through the POI query; return the table path."""
     run = new_run_dir(spark, name)
-    readings = read_readings(spark, tables_dir)
     replay = _Replay(readings, posixpath.join(run, "readings"), F.col("seq"), slices)
     table = posixpath.join(run, "poi_traffic")
-    pois = read_pois(spark, tables_dir) if multi else None
     for upto in _phases(replay, stop_after):
         replay.land(upto)
         src = read_file_stream(spark, replay.folder, READINGS)
-        rows = Q.poi_multi_stream(src, pois) if multi else Q.poi_stream(src)
+        rows = Q.poi_stream(src) if pois is None else Q.poi_multi_stream(src, pois)
         _run(Q.start_table_sink(rows, table, posixpath.join(run, "checkpoints", "poi")))
     return table
 
 
 def stream_poi_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POI rows written by the stateless POI stream, readings arriving in any order."""
-    table = _poi_run(spark, tables_dir, "stream_poi_traffic")
+    table = replay_poi(spark, read_readings(spark, tables_dir), "stream_poi_traffic")
     return read_batches(spark, table, _schema(spark, POI_SCHEMA)).select(*POI_TABLE_COLUMNS)
 
 
 def stream_poi_traffic_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the reading stream matched against the static fence table."""
-    table = _poi_run(spark, tables_dir, "stream_poi_traffic_multi", multi=True)
+    table = replay_poi(
+        spark,
+        read_readings(spark, tables_dir),
+        "stream_poi_traffic_multi",
+        pois=read_pois(spark, tables_dir),
+    )
     return read_batches(spark, table, _schema(spark, POI_MULTI_SCHEMA)).drop(BATCH_ID)
 
 
 def restart_poi_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POI rows from a stream stopped midway and resumed: every hit written once."""
-    table = _poi_run(spark, tables_dir, "restart_poi_traffic", stop_after=2)
+    table = replay_poi(
+        spark, read_readings(spark, tables_dir), "restart_poi_traffic", stop_after=2
+    )
     return read_batches(spark, table, _schema(spark, POI_SCHEMA)).select(*POI_TABLE_COLUMNS)
 
 
@@ -341,10 +353,10 @@ def traffic_app(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         log_readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
         _run(Q.start_table_sink(Q.poi_stream(log_readings), tables["poi_traffic"], posixpath.join(chk, "poi")))
-    totals = _count_rows_by_key(spark, tables["total_traffic"]).select(
+    totals = count_rows_by_key(spark, tables["total_traffic"]).select(
         F.lit("total_traffic").alias("target")
     )
-    windows = _count_rows_by_key(spark, tables["window_traffic"]).select(
+    windows = count_rows_by_key(spark, tables["window_traffic"]).select(
         F.lit("window_traffic").alias("target")
     )
     poi = read_batches(spark, tables["poi_traffic"], _schema(spark, POI_SCHEMA)).select(
