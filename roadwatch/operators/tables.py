@@ -32,6 +32,20 @@ def latest_by_key(
     return df.groupBy(*keys).agg(last.alias("_last")).select("_last.*")
 
 
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for tables whose rows with equal keys are identical copies.
+
+    Columns keep their order. The aggregation combines map-side, so a group of
+    copies of any size is reduced before the shuffle.
+    """
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.select(*keys).distinct()
+    one = F.any_value(F.struct(*others)).alias("_one")
+    out = df.groupBy(*keys).agg(one).select(*keys, "_one.*")
+    return out.select(*df.columns)
+
+
 def with_expiry(df: DataFrame, ts: str = "timestamp", ttl_s: int = POI_TTL_S) -> DataFrame:
     """Add ``expires_at = ts + ttl``: the row is visible while ``ts <= T < expires_at``."""
     return df.withColumn(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadwatch.operators.tables import one_per_key
 from roadwatch.schema import READING_COLUMNS
 
 HEADER_BYTES = 5
@@ -157,7 +158,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
     """One message per (topic, partition, offset); redelivered copies are identical rows."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+    return one_per_key(messages, ["topic", "partition", "offset"])
 
 
 def quarantine(messages: DataFrame, dedup: bool = True) -> DataFrame:

@@ -17,6 +17,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators.tables import one_per_key
 from roadwatch.schema import (
     COUNT_TABLE_KEY,
     MESSAGE_ORDER,
@@ -303,15 +304,14 @@ def _decoded_log(spark: SparkSession, log: str) -> DataFrame:
 def landed_from_log(spark: SparkSession, log: str) -> DataFrame:
     """Landed readings of a decoded message log, one row per position."""
     readings = Q.readings_of_log(_decoded_log(spark, log))
-    return readings.dropDuplicates(["topic", "partition", "offset"])
+    return one_per_key(readings, ["topic", "partition", "offset"])
 
 
 def quarantine_from_log(spark: SparkSession, log: str) -> DataFrame:
     """Quarantined message positions of a decoded message log, with reason and bytes."""
     bad = _decoded_log(spark, log).filter(F.col("reason").isNotNull())
-    return bad.select("topic", "partition", "offset", "reason", "value").dropDuplicates(
-        ["topic", "partition", "offset"]
-    )
+    bad = bad.select("topic", "partition", "offset", "reason", "value")
+    return one_per_key(bad, ["topic", "partition", "offset"])
 
 
 def restart_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
