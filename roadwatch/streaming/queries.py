@@ -51,6 +51,9 @@ from roadwatch.streaming.state import (
 
 # Lateness allowed before a reading is dropped from the stateful counts.
 DEFAULT_WATERMARK_S = 60
+# Hash shards of vehicle ids that hold the per-vehicle state; size it so a
+# shard holds on the order of a thousand active vehicles.
+DEFAULT_VEHICLE_SHARDS = 64
 
 DECODED_LOG = T.StructType(
     [
@@ -91,17 +94,23 @@ def sightings_stream(
     interval_s: int = BATCH_INTERVAL_S,
     order: Sequence[str] = READING_ORDER,
     watermark_s: int = DEFAULT_WATERMARK_S,
+    shards: int = DEFAULT_VEHICLE_SHARDS,
 ) -> DataFrame:
-    """First sightings of a reading stream, emitted in the trigger that delivers them."""
+    """First sightings of a reading stream, emitted in the trigger that delivers them.
+
+    Vehicle state is grouped into ``shards`` hash shards of the vehicle id.
+    The shard count is fixed by the query's first checkpoint.
+    """
     cols = list(readings.columns)
     r = readings.withColumn(BUCKET_COL, bucket_ms("ts_ms", interval_s))
+    r = r.withColumn("_shard", F.pmod(F.xxhash64("vehicle_id"), F.lit(int(shards))))
     r = r.withColumn("batch_ts", F.timestamp_millis(F.col(BUCKET_COL)))
     r = r.withWatermark("batch_ts", f"{int(watermark_s)} seconds")
     out_schema = T.StructType(
         [r.schema[c] for c in cols] + [T.StructField(BUCKET_COL, T.LongType())]
     )
     fn = first_sightings_fn(order, int(idle_s) * 1000, [*cols, BUCKET_COL])
-    firsts = r.groupBy("vehicle_id").applyInPandasWithState(
+    firsts = r.groupBy("_shard").applyInPandasWithState(
         fn, out_schema, VEHICLE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return firsts.withColumn("batch_ts", F.timestamp_millis(F.col(BUCKET_COL))).drop(BUCKET_COL)

@@ -62,7 +62,7 @@ def slice_bounds(df: DataFrame, order: Column, slices: int) -> list[float]:
         return []
     probs = [i / slices for i in range(1, slices)]
     keyed = df.select(order.cast("double").alias("_order"))
-    return sorted(set(keyed.approxQuantile("_order", probs, 0.0)))
+    return sorted(set(keyed.approxQuantile("_order", probs, 0.001)))
 
 
 def replay_slices(

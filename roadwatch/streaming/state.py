@@ -1,11 +1,14 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
-Both functions see one key's rows of one trigger as an iterator of Arrow
+Both functions see one group's rows of one trigger as an iterator of Arrow
 batches. Each batch is reduced on its own (to the first row, or the count,
-per 5 s bucket) before the reductions are merged, so a key that receives a
-third of a trigger is never concatenated whole. State times out on event
-time once the watermark passes ``last bucket + idle``; a timed-out key is
-dropped and emits nothing, because its next reading is new anyway.
+per 5 s bucket) before the reductions are merged, so a group that receives
+a third of a trigger is never concatenated whole. Vehicle state is kept per
+hash shard of vehicle ids, so one Python call serves many vehicles with
+vectorized pandas instead of paying the per-group overhead for each one.
+State times out on event time once the watermark passes ``last bucket +
+idle``; what times out is dropped and emits nothing, because the next
+reading of such a key is new anyway.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -22,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUCKET_COL = "_b_ms"
 
-VEHICLE_STATE_SCHEMA = "last_b_ms long"
+VEHICLE_STATE_SCHEMA = "vehicle_ids array<string>, last_b_ms array<long>"
 TOTAL_STATE_SCHEMA = "total long, last_b_ms long"
 
 
@@ -32,39 +36,57 @@ def _set_timeout(state, last_b_ms: int, idle_ms: int) -> None:
     state.setTimeoutTimestamp(max(deadline, watermark + 1))
 
 
-def first_sightings_fn(order: Sequence[str], idle_ms: int, columns: Sequence[str]):
-    """State function emitting a vehicle's new readings; the state is its last bucket.
+def first_sightings_fn(
+    order: Sequence[str], idle_ms: int, columns: Sequence[str], key: str = "vehicle_id"
+):
+    """State function emitting new readings of the vehicles of one hash shard.
 
-    A reading is new when its bucket is over ``idle_ms`` after the latest
-    bucket seen for the vehicle (or the vehicle has none). Only the first row
-    of each bucket can be new, so each Arrow batch is cut to those first.
+    The state is the shard's vehicles and the latest bucket seen for each. A
+    reading is new when its bucket is over ``idle_ms`` after the latest
+    bucket seen for its vehicle (or the vehicle has none). Only the first row
+    of a (vehicle, bucket) can be new, so each Arrow batch is cut to those
+    first. A vehicle whose latest bucket is more than ``idle_ms`` behind the
+    watermark is dropped from the state: every reading of it that is not too
+    late to be processed is new anyway.
     """
     order = list(order)
     columns = list(columns)
+    by = [key, *[c for c in order if c != key]]
+    pair = [key, BUCKET_COL]
 
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
+    def fn(shard: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        known: dict = {}
+        if state.exists:
+            ids, lasts = state.get
+            known = dict(zip(ids, lasts))
         parts = []
         for pdf in pdfs:
             if len(pdf):
-                pdf = pdf.sort_values(order, kind="mergesort")
-                parts.append(pdf.drop_duplicates(BUCKET_COL, keep="first"))
-        if not parts:
-            return
-        firsts = pd.concat(parts, ignore_index=True)
-        firsts = firsts.sort_values(order, kind="mergesort").drop_duplicates(BUCKET_COL, keep="first")
-        last = int(state.get[0]) if state.exists else None
-        keep = []
-        for b in firsts[BUCKET_COL].tolist():
-            keep.append(last is None or b - last > idle_ms)
-            if last is None or b > last:
-                last = int(b)
-        state.update((last,))
-        _set_timeout(state, last, idle_ms)
-        out = firsts.loc[keep, columns]
-        if len(out):
+                pdf = pdf.sort_values(by, kind="mergesort")
+                parts.append(pdf.drop_duplicates(pair, keep="first"))
+        out = None
+        if parts:
+            firsts = pd.concat(parts, ignore_index=True)
+            firsts = firsts.sort_values(by, kind="mergesort").drop_duplicates(pair, keep="first")
+            firsts = firsts.reset_index(drop=True)
+            groups = firsts.groupby(key, sort=False, dropna=False)[BUCKET_COL]
+            earlier = groups.shift(1).astype("float64")
+            prior = firsts[key].map(known).astype("float64")
+            prev = np.fmax(earlier.to_numpy(), prior.to_numpy())
+            b = firsts[BUCKET_COL].to_numpy(dtype="float64")
+            new = np.isnan(prev) | (b - prev > idle_ms)
+            out = firsts.loc[new, columns]
+            for vid, latest in groups.max().items():
+                old = known.get(vid)
+                known[vid] = int(latest) if old is None else max(int(old), int(latest))
+        watermark = state.getCurrentWatermarkMs()
+        known = {v: last for v, last in known.items() if last + idle_ms >= watermark}
+        if known:
+            state.update((list(known.keys()), [int(x) for x in known.values()]))
+            _set_timeout(state, min(known.values()), idle_ms)
+        elif state.exists:
+            state.remove()
+        if out is not None and len(out):
             yield out
 
     return fn
