@@ -61,7 +61,7 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-class _Replay:
+class HistoryReplay:
     """Landed history cut into time slices that are appended to a stream folder on demand."""
 
     def __init__(self, df: DataFrame, folder: str, order: Column, slices: int):
@@ -79,7 +79,7 @@ class _Replay:
             self.done = upto
 
 
-def _phases(replay: _Replay, stop_after: int | None) -> list[int | None]:
+def _phases(replay: HistoryReplay, stop_after: int | None) -> list[int | None]:
     if stop_after is None or stop_after >= replay.count:
         return [None]
     return [stop_after, None]
@@ -116,7 +116,7 @@ def replay_counts(
     """
     run = new_run_dir(spark, name)
     order = F.col("seq") if arrival_order else F.col("ts_ms")
-    replay = _Replay(readings, posixpath.join(run, "readings"), order, slices)
+    replay = HistoryReplay(readings, posixpath.join(run, "readings"), order, slices)
     paths = {
         "first_sightings": posixpath.join(run, "first_sightings"),
         "total_traffic": posixpath.join(run, "total_traffic"),
@@ -241,7 +241,7 @@ def replay_poi(
 ) -> str:
     """Replay landed readings in arrival order through the POI query; return the table path."""
     run = new_run_dir(spark, name)
-    replay = _Replay(readings, posixpath.join(run, "readings"), F.col("seq"), slices)
+    replay = HistoryReplay(readings, posixpath.join(run, "readings"), F.col("seq"), slices)
     table = posixpath.join(run, "poi_traffic")
     for upto in _phases(replay, stop_after):
         replay.land(upto)
@@ -276,7 +276,7 @@ def restart_poi_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, table, _schema(spark, POI_SCHEMA)).select(*POI_TABLE_COLUMNS)
 
 
-def _event_time_of_messages() -> Column:
+def message_event_time() -> Column:
     """Event time of each message for an event-time-ordered replay (append time if it does not decode)."""
     return F.coalesce(decoded_record(F.col("value"))["ts_ms"], F.unix_millis("timestamp"))
 
@@ -291,8 +291,8 @@ def _ingest(
 ) -> tuple[str, str, list]:
     run = new_run_dir(spark, name)
     messages = read_messages(spark, tables_dir)
-    order = _event_time_of_messages() if event_order else F.unix_millis("timestamp")
-    replay = _Replay(messages, posixpath.join(run, "messages"), order, slices)
+    order = message_event_time() if event_order else F.unix_millis("timestamp")
+    replay = HistoryReplay(messages, posixpath.join(run, "messages"), order, slices)
     log = posixpath.join(run, "decoded")
     return run, log, [replay, _phases(replay, stop_after)]
 
@@ -367,6 +367,32 @@ def traffic_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+def traffic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the three stores from landed readings; returns the rows each store ends up with.
+
+    First sightings are computed once and shared by both counts; the stores
+    are written idempotently under a fresh folder of the work root.
+    """
+    from roadwatch.plans.backfill import backfill_stores
+
+    run = new_run_dir(spark, "traffic_backfill")
+    paths = backfill_stores(read_readings(spark, tables_dir), run)
+    totals = count_rows_by_key(spark, paths["total_traffic"]).select(
+        F.lit("total_traffic").alias("target")
+    )
+    windows = count_rows_by_key(spark, paths["window_traffic"]).select(
+        F.lit("window_traffic").alias("target")
+    )
+    poi = read_batches(spark, paths["poi_traffic"], _schema(spark, POI_SCHEMA)).select(
+        F.lit("poi_traffic").alias("target")
+    )
+    return totals.unionByName(windows).unionByName(poi).groupBy("target").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
 __all__ = [
     "landed_from_log",
     "processing_clock_traffic",
@@ -385,4 +411,5 @@ __all__ = [
     "stream_window_traffic_current",
     "stream_window_traffic_sliding",
     "traffic_app",
+    "traffic_backfill",
 ]

@@ -63,3 +63,52 @@ def test_poi_stream_writes_every_hit_once_in_any_order(spark):
     table = stream_jobs.replay_poi(spark, readings, "poi", slices=3, stop_after=1)
     got = read_batches(spark, table, spark.read.parquet(table).drop("batch_id").schema)
     _same(got.drop("batch_id", "expires_at"), traffic.poi_traffic(readings))
+
+
+def test_live_application_equals_the_batch_jobs(spark):
+    import posixpath
+
+    from roadwatch import jobs
+    from roadwatch.schema import MESSAGES
+    from roadwatch.sources.tables import read_messages
+    from roadwatch.streaming.app import start_application
+    from roadwatch.streaming.sources import read_file_stream
+
+    folder = tables_dir("sf0.001")
+    run = new_run_dir(spark, "live")
+    messages = read_messages(spark, folder)
+    replay = stream_jobs.HistoryReplay(
+        messages, posixpath.join(run, "messages"), stream_jobs.message_event_time(), 3
+    )
+    replay.land()
+    source = read_file_stream(spark, replay.folder, MESSAGES)
+    app = start_application(spark, source, run, trigger={"processingTime": "1 second"})
+    try:
+        app.await_caught_up()
+    finally:
+        app.stop()
+    _same(
+        stream_jobs.count_rows_by_key(spark, app.table("total_traffic")),
+        jobs.total_traffic_from_messages(spark, folder),
+    )
+    _same(
+        stream_jobs.count_rows_by_key(spark, app.table("window_traffic")),
+        jobs.window_traffic_from_messages(spark, folder),
+    )
+    poi_schema = spark.read.parquet(app.table("poi_traffic")).drop("batch_id").schema
+    poi = read_batches(spark, app.table("poi_traffic"), poi_schema)
+    _same(poi.drop("batch_id", "expires_at"), traffic.poi_traffic(jobs.ingest_messages(spark, folder)))
+
+
+def test_backfill_writes_the_three_stores_idempotently(spark):
+    from roadwatch.plans.backfill import backfill_stores
+
+    readings = read_readings(spark, tables_dir("sf0.001"))
+    root = new_run_dir(spark, "backfill")
+    paths = backfill_stores(readings, root, batch_id=7)
+    again = backfill_stores(readings, root, batch_id=7)
+    assert again["total_traffic"] == paths["total_traffic"]
+    _same(stream_jobs.count_rows_by_key(spark, paths["total_traffic"]), traffic.total_traffic(readings))
+    _same(stream_jobs.count_rows_by_key(spark, paths["window_traffic"]), traffic.window_traffic(readings))
+    poi = spark.read.parquet(paths["poi_traffic"])
+    assert poi.count() == traffic.poi_traffic(readings).count()
