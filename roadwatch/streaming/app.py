@@ -2,9 +2,9 @@
 
 The queries are chained through tables in one work folder:
 
-    messages ─ ingest ─ decoded log ─┬─ sightings ─ staged first sightings ─┬─ totals  ─ total_traffic
-                                     │                                       └─ windows ─ window_traffic
-                                     └─ poi ─────────────────────────────────────────── poi_traffic
+    messages ─ ingest ─ decoded log ─┬─ buckets ─ bucket firsts ─ sightings ─ first sightings ─┬─ totals  ─ total_traffic
+                                     │                                                          └─ windows ─ window_traffic
+                                     └─ poi ────────────────────────────────────────────────────────────── poi_traffic
 
 Every query has its own checkpoint under ``root/checkpoints``; starting again
 with the same ``root`` resumes each where it stopped. A downstream query is
@@ -51,8 +51,13 @@ class Application:
 
 def _wait_for_log(spark: SparkSession, path: str, query: StreamingQuery, timeout_s: float) -> None:
     """Wait until a file-sink table has its log, so readers see whole micro-batches."""
+    _wait_for_files(spark, posixpath.join(path, "_spark_metadata"), query, timeout_s)
+
+
+def _wait_for_files(spark: SparkSession, path: str, query: StreamingQuery, timeout_s: float) -> None:
+    """Wait until ``path`` exists, so a file-stream reader can be started on it."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_spark_metadata"))
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     deadline = time.monotonic() + timeout_s
     while not fs.exists(hadoop_path):
@@ -88,7 +93,13 @@ def start_application(
     _wait_for_log(spark, log, ingest, start_timeout_s)
 
     readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-    firsts = Q.sightings_stream(readings, order=MESSAGE_ORDER)
+    bucket_path = app.table("buckets")
+    app.queries["buckets"] = Q.start_bucket_stage(
+        readings, bucket_path, posixpath.join(chk, "buckets"), MESSAGE_ORDER, trig, "buckets"
+    )
+    _wait_for_files(spark, bucket_path, app.queries["buckets"], start_timeout_s)
+    buckets = read_file_stream(spark, bucket_path, readings.schema, None)
+    firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER)
     sightings = Q.start_file_sink(firsts, staged, posixpath.join(chk, "sightings"), trig, "sightings")
     app.queries["sightings"] = sightings
     _wait_for_log(spark, staged, sightings, start_timeout_s)

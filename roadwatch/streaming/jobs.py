@@ -118,6 +118,7 @@ def replay_counts(
     order = F.col("seq") if arrival_order else F.col("ts_ms")
     replay = HistoryReplay(readings, posixpath.join(run, "readings"), order, slices)
     paths = {
+        "buckets": posixpath.join(run, "buckets"),
         "first_sightings": posixpath.join(run, "first_sightings"),
         "total_traffic": posixpath.join(run, "total_traffic"),
         "window_traffic": posixpath.join(run, "window_traffic"),
@@ -126,7 +127,9 @@ def replay_counts(
     for upto in _phases(replay, stop_after):
         replay.land(upto)
         src = Q.with_clock(read_file_stream(spark, replay.folder, READINGS), clock)
-        firsts = Q.sightings_stream(src, watermark_s=watermark_s)
+        _run(Q.start_bucket_stage(src, paths["buckets"], posixpath.join(chk, "buckets")))
+        buckets = read_file_stream(spark, paths["buckets"], src.schema, max_files_per_trigger=1)
+        firsts = Q.sightings_stream(buckets, watermark_s=watermark_s)
         _run(Q.start_file_sink(firsts, paths["first_sightings"], posixpath.join(chk, "sightings")))
         staged = read_file_stream(
             spark, paths["first_sightings"], firsts.schema, max_files_per_trigger=None
@@ -342,7 +345,14 @@ def traffic_app(spark: SparkSession, tables_dir: str) -> DataFrame:
         src = read_file_stream(spark, replay.folder, MESSAGES)
         _run(Q.start_file_sink(Q.decoded_stream(src), log, posixpath.join(chk, "ingest")))
         readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-        firsts = Q.sightings_stream(readings, order=MESSAGE_ORDER)
+        buckets_path = posixpath.join(run, "buckets")
+        _run(
+            Q.start_bucket_stage(
+                readings, buckets_path, posixpath.join(chk, "buckets"), order=MESSAGE_ORDER
+            )
+        )
+        buckets = read_file_stream(spark, buckets_path, readings.schema, max_files_per_trigger=1)
+        firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER)
         _run(Q.start_file_sink(firsts, staged_path, posixpath.join(chk, "sightings")))
         staged = read_file_stream(spark, staged_path, firsts.schema, None)
         _run(Q.start_table_sink(Q.totals_stream(staged), tables["total_traffic"], posixpath.join(chk, "totals")))

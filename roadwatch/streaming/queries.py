@@ -5,8 +5,13 @@ application is several queries connected by tables:
 
 * ingest: messages -> decoded log (file sink, exactly once); bad messages keep
   their reason and bytes, and the quarantine is a view of the log;
-* sightings: readings -> first sightings (per-vehicle state) -> staged table
-  (file sink), read by both count queries, so vehicles are deduplicated once;
+* buckets: readings -> one row per (vehicle, 5 s bucket) of each micro-batch
+  (a batch aggregation inside ``foreachBatch``, combined map-side), so a
+  vehicle that sends a third of the readings reaches the state step as at
+  most one row per bucket;
+* sightings: bucket rows -> first sightings (per-vehicle state) -> staged
+  table (file sink), read by both count queries, so vehicles are
+  deduplicated once;
 * totals: staged sightings -> running totals per route and type (state);
 * windows: staged sightings -> window counts (update mode, watermark);
 * poi: readings -> POI hits (stateless).
@@ -25,9 +30,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from roadwatch.functions.time import bucket_ms
+from roadwatch.functions.time import bucket_ms, with_batch_time
 from roadwatch.operators.counts import COUNT_KEYS, to_count_rows, window_counts
 from roadwatch.operators.geofence import match_pois, poi_hits
+from roadwatch.operators.sightings import dedup_per_batch
 from roadwatch.operators.tables import with_expiry
 from roadwatch.schema import (
     BATCH_INTERVAL_S,
@@ -187,6 +193,44 @@ def readings_of_log(log: DataFrame) -> DataFrame:
     )
 
 
+def bucket_firsts_writer(
+    path: str,
+    order: Sequence[str] = READING_ORDER,
+    interval_s: int = BATCH_INTERVAL_S,
+):
+    """``foreachBatch`` function keeping one reading per (vehicle, bucket) of each micro-batch.
+
+    Only the first reading of a vehicle's bucket can be new, so this loses
+    nothing the sightings step needs. Each micro-batch lands as one file, so
+    a reader of ``path`` sees whole micro-batches in the order they were
+    written; a micro-batch that Spark reruns lands again as identical rows,
+    which the sightings step treats as repeats.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        cols = batch.columns
+        firsts = dedup_per_batch(with_batch_time(batch, interval_s), order=order)
+        firsts.select(*cols).coalesce(1).write.mode("append").parquet(path)
+
+    return write
+
+
+def start_bucket_stage(
+    readings: DataFrame,
+    path: str,
+    checkpoint: str,
+    order: Sequence[str] = READING_ORDER,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Reduce a reading stream to one row per (vehicle, bucket) per micro-batch, landing in ``path``."""
+    w = readings.writeStream.foreachBatch(bucket_firsts_writer(path, order))
+    w = w.option("checkpointLocation", checkpoint)
+    if name:
+        w = w.queryName(name)
+    return _trigger(w, trigger).start()
+
+
 def start_file_sink(
     df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
