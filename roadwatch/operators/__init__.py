@@ -22,7 +22,14 @@ from roadwatch.operators.sightings import (
     seen_flags,
     vehicle_activity_runs,
 )
-from roadwatch.operators.tables import latest_by_key, live_instants, live_rows, with_expiry
+from roadwatch.operators.tables import (
+    latest_by_key,
+    live_instants,
+    live_rows,
+    live_rows_at,
+    one_per_key,
+    with_expiry,
+)
 from roadwatch.operators.validation import failed_readings
 
 __all__ = [
@@ -35,7 +42,9 @@ __all__ = [
     "latest_by_key",
     "live_instants",
     "live_rows",
+    "live_rows_at",
     "match_pois",
+    "one_per_key",
     "poi_hits",
     "repeat_rows",
     "route_type_match",

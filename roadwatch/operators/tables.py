@@ -97,3 +97,40 @@ def live_rows(
     cols = list(columns) if columns is not None else list(df.columns)
     alive = live_instants(df, ts, ttl_s, every_s)
     return latest_by_key(alive, ["as_of", *keys], order, columns=["as_of", *cols])
+
+
+# Largest instants table that is broadcast; beyond it the join shuffles.
+MAX_BROADCAST_INSTANTS = 1_000_000
+
+
+def live_rows_at(
+    df: DataFrame,
+    instants: DataFrame,
+    ts: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ttl_s: int = POI_TTL_S,
+    columns: Sequence[str] | None = None,
+    broadcast_limit: int = MAX_BROADCAST_INSTANTS,
+) -> DataFrame:
+    """Visible contents of an expiring keyed store at each instant of a table (column ``as_of``).
+
+    A range join done as an equi-join: time is cut into buckets one row
+    lifetime long, a row alive on ``[ts, ts + ttl)`` meets the instants of its
+    own bucket and the next one, and the exact interval test follows. The
+    instants side is broadcast when its row count is checked to be small.
+    """
+    cols = list(columns) if columns is not None else list(df.columns)
+    width = int(ttl_s) * 1_000_000
+    t = F.unix_micros(F.col(ts))
+    first = F.floor(t / F.lit(width)).cast("long")
+    rows = df.withColumn("_tb", F.explode(F.array(first, first + 1)))
+    points = instants.select("as_of").distinct()
+    points = points.withColumn("_tb", F.floor(F.unix_micros("as_of") / F.lit(width)).cast("long"))
+    if points.count() <= broadcast_limit:
+        points = F.broadcast(points)
+    joined = rows.join(points, "_tb").filter(
+        (F.col(ts) <= F.col("as_of"))
+        & (F.col("as_of") < F.timestamp_micros(t + F.lit(width)))
+    )
+    return latest_by_key(joined, ["as_of", *keys], order, columns=["as_of", *cols])

@@ -7,14 +7,22 @@ from conftest import tables_dir
 from drive import T0_MS
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.time import with_batch_time
 from roadwatch.operators.expand import repeat_rows
-from roadwatch.operators.sightings import dedup_per_batch, first_sightings, flag_new_buckets, seen_flags
+from roadwatch.operators.sightings import (
+    dedup_per_batch,
+    first_sightings,
+    flag_new_buckets,
+    seen_flags,
+)
+from roadwatch.operators.tables import live_rows, live_rows_at
 from roadwatch.plans import traffic
+from roadwatch.plans.stores import POI_WRITE_COLUMNS, POI_WRITE_KEY, POI_WRITE_ORDER
 from roadwatch.schema import READINGS
-from roadwatch.sources.tables import read_readings
+from roadwatch.sources.tables import read_poi_writes, read_readings
 
 
 def _brute_new(readings):
@@ -54,8 +62,6 @@ def test_slot_groups_agree_with_one_window_per_vehicle(spark):
     r = with_batch_time(read_readings(spark, tables_dir("sf0.001")))
     buckets = dedup_per_batch(r, columns=["vehicle_id", "batch_ts"])
     flagged = flag_new_buckets(buckets).filter("is_new").select("vehicle_id", "batch_ts")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("vehicle_id").orderBy("batch_ts")
     b = F.unix_millis("batch_ts")
     direct = buckets.withColumn("gap", b - F.lag(b).over(w)).filter(
@@ -88,8 +94,8 @@ def test_a_larger_radius_never_loses_a_hit(spark):
 
 def test_repeat_rows_splits_large_counts_exactly(spark):
     df = spark.createDataFrame([("a", 10), ("b", 1), ("c", 0), ("d", 7)], "k string, n long")
-    out = repeat_rows(df, "n", spread=["k"], chunk=3)
-    got = {r.k: sorted(x.copy for x in out.filter(F.col("k") == r.k).select(F.col("_copy").alias("copy")).collect()) for r in df.collect()}
+    out = repeat_rows(df, "n", spread=["k"], chunk=3).collect()
+    got = {k: sorted(r["_copy"] for r in out if r.k == k) for k in "abcd"}
     assert got == {"a": list(range(10)), "b": [0], "c": [], "d": list(range(7))}
 
 
@@ -105,3 +111,16 @@ def test_copies_of_a_hot_reading_flag_exactly_one_as_new(spark):
     assert flags.count() == 40 + len(hot)
     assert flags.filter(~F.col("seen")).count() == 1
     assert flags.filter(~F.col("seen")).first().seq == 1
+
+
+def test_live_rows_at_a_table_of_instants_equals_the_hourly_grid(spark):
+    writes = read_poi_writes(spark, tables_dir("sf0.001"))
+    grid = live_rows(writes, "written_at", POI_WRITE_KEY, POI_WRITE_ORDER, columns=POI_WRITE_COLUMNS)
+    hours = spark.sql(
+        "SELECT explode(sequence(timestamp'2026-03-01 00:00:00', timestamp'2026-03-11 00:00:00', "
+        "interval 1 hour)) AS as_of"
+    )
+    ranged = live_rows_at(
+        writes, hours, "written_at", POI_WRITE_KEY, POI_WRITE_ORDER, columns=POI_WRITE_COLUMNS
+    )
+    assert rows(ranged.toPandas()) == rows(grid.toPandas())
