@@ -165,6 +165,11 @@ def poi_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.poi_window_counts(read_readings(spark, tables_dir), read_pois(spark, tables_dir))
 
 
+def poi_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of vehicles to the fences of the fence table, with their dwell time."""
+    return traffic.poi_visits(read_readings(spark, tables_dir), read_pois(spark, tables_dir))
+
+
 # Store histories
 
 

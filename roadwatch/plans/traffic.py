@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.counts import (
@@ -209,3 +209,40 @@ def poi_window_counts(
         "hits",
         "vehicles",
     )
+
+
+def poi_visits(
+    readings: DataFrame,
+    pois: DataFrame,
+    gap_s: int = POI_TTL_S,
+) -> DataFrame:
+    """Visits of vehicles to fences, with their dwell time.
+
+    A visit is a maximal run of a vehicle's hits at one fence in which each
+    hit's bucket is at most ``gap_s`` after the previous one; with the default
+    gap, the POI row lifetime, a visit is a span in which the vehicle stays
+    visible in the POI store without a break. One row per (poi_id, vehicleid,
+    visit): visit_start and visit_end (first and last bucket with a hit),
+    hits (hit rows, repeats counted) and dwell_s (seconds from start to end).
+    Hits are counted per (fence, vehicle, bucket) before the window, so a
+    partition holds at most one row per 5 s bucket of one vehicle at one fence.
+    """
+    hits = match_pois(readings, pois)
+    per_bucket = hits.groupBy("poi_id", "vehicleid", "timestamp").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy("poi_id", "vehicleid").orderBy("timestamp")
+    t = F.unix_seconds(F.col("timestamp"))
+    gap = t - F.lag(t).over(w)
+    starts = per_bucket.withColumn(
+        "_start", F.when(gap.isNull() | (gap > F.lit(int(gap_s))), F.col("timestamp"))
+    )
+    runs = starts.withColumn(
+        "visit_start",
+        F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    visits = runs.groupBy("poi_id", "vehicleid", "visit_start").agg(
+        F.max("timestamp").alias("visit_end"), F.sum("_n").cast("long").alias("hits")
+    )
+    dwell = F.unix_seconds("visit_end") - F.unix_seconds("visit_start")
+    return visits.withColumn("dwell_s", dwell.cast("long"))

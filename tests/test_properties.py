@@ -124,3 +124,29 @@ def test_live_rows_at_a_table_of_instants_equals_the_hourly_grid(spark):
         writes, hours, "written_at", POI_WRITE_KEY, POI_WRITE_ORDER, columns=POI_WRITE_COLUMNS
     )
     assert rows(ranged.toPandas()) == rows(grid.toPandas())
+
+
+def test_poi_visits_equal_a_brute_force_walk(spark):
+    from roadwatch.sources.tables import read_pois
+
+    folder = tables_dir("sf0.001")
+    readings, pois = read_readings(spark, folder), read_pois(spark, folder)
+    hits = traffic.poi_traffic_multi(readings, pois).collect()
+    by_pair = {}
+    for h in hits:
+        by_pair.setdefault((h.poi_id, h.vehicleid), []).append(h.timestamp)
+    want = []
+    for (poi, vid), times in by_pair.items():
+        times.sort()
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if (t - prev).total_seconds() > 120:
+                want.append((poi, vid, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        want.append((poi, vid, start, prev, n))
+    got = traffic.poi_visits(readings, pois).collect()
+    assert sorted((r.poi_id, r.vehicleid, r.visit_start, r.visit_end, r.hits) for r in got) == sorted(want)
+    assert all(r.dwell_s == int((r.visit_end - r.visit_start).total_seconds()) for r in got)
