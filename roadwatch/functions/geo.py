@@ -5,8 +5,6 @@ Everything here stays inside whole-stage code generation; there is no UDF.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,7 +133,3 @@ def with_distance(
     lo = F.lit(float(lng)) if isinstance(lng, (int, float)) else F.col(lng)
     return df.withColumn(out, haversine_km(from_lat, from_lng, la, lo))
 
-
-def km_per_degree() -> float:
-    """Length of one degree of a great circle in km."""
-    return EARTH_RADIUS_KM * math.pi / 180.0

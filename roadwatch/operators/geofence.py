@@ -24,7 +24,6 @@ from roadwatch.schema import (
     DEFAULT_POI_LNG,
     DEFAULT_POI_RADIUS_KM,
     EARTH_RADIUS_KM,
-    POI_TABLE_COLUMNS,
 )
 
 # Edge of a grid cell in degrees.
@@ -204,5 +203,3 @@ def match_pois(
     hits = joined.filter(cond).withColumn("distance", d)
     return to_poi_rows(hits, extra=("poi_id", *keep))
 
-
-POI_COLUMNS = POI_TABLE_COLUMNS

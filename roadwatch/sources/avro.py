@@ -106,8 +106,7 @@ def decode_record(body: bytes) -> tuple | None:
     return (*strings, ts, speed, fuel)
 
 
-@F.pandas_udf(_DECODED)
-def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
+def _decode_series(bodies: pd.Series) -> pd.DataFrame:
     rows = []
     empty = (False, None, None, None, None, None, None, None, None)
     for body in bodies:
@@ -116,6 +115,12 @@ def _decode_bodies(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=_DECODED.fieldNames())
 
 
+# Marked non-deterministic only so that Catalyst keeps the decoded struct in
+# one projection: a filter on it is then not pushed below with a second copy
+# of the UDF, and each message is decoded once.
+_decode_bodies = F.pandas_udf(_decode_series, _DECODED).asNondeterministic()
+
+
 def frame_problem(value: Column) -> Column:
     """Why a value cannot be a framed record, checked on the JVM: null, bad magic byte, short header."""
     first = F.substring(value, 1, 1)
