@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.tables import one_per_key
+from roadwatch.plans.backfill import backfill_stores
 from roadwatch.schema import (
     COUNT_TABLE_KEY,
     MESSAGE_ORDER,
@@ -79,7 +80,7 @@ class HistoryReplay:
             self.done = upto
 
 
-def _phases(replay: HistoryReplay, stop_after: int | None) -> list[int | None]:
+def _phases(replay: HistoryReplay, stop_after: int | None = None) -> list[int | None]:
     if stop_after is None or stop_after >= replay.count:
         return [None]
     return [stop_after, None]
@@ -212,9 +213,10 @@ def restart_window_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts from readings replayed in arrival order, out of event-time order.
 
-    Readings later than the watermark (60 s behind the latest bucket seen)
-    are dropped from the counts; within it an out-of-order reading counts as
-    seen and never retracts a written count.
+    Readings later than the watermark (60 s behind the latest bucket seen,
+    as of the trigger before the one that delivers them) are dropped from the
+    counts; within it an out-of-order reading counts as seen and never
+    retracts a written count.
     """
     paths = replay_counts(
         spark, read_readings(spark, tables_dir), "stream_late_traffic", ("window_traffic",), arrival_order=True
@@ -284,20 +286,17 @@ def message_event_time() -> Column:
     return F.coalesce(decoded_record(F.col("value"))["ts_ms"], F.unix_millis("timestamp"))
 
 
-def _ingest(
+def _message_replay(
     spark: SparkSession,
     tables_dir: str,
-    name: str,
-    stop_after: int | None = None,
+    run: str,
     event_order: bool = False,
     slices: int = DEFAULT_SLICES,
-) -> tuple[str, str, list]:
-    run = new_run_dir(spark, name)
+) -> HistoryReplay:
+    """The message table cut into slices by append time, or by decoded event time."""
     messages = read_messages(spark, tables_dir)
     order = message_event_time() if event_order else F.unix_millis("timestamp")
-    replay = HistoryReplay(messages, posixpath.join(run, "messages"), order, slices)
-    log = posixpath.join(run, "decoded")
-    return run, log, [replay, _phases(replay, stop_after)]
+    return HistoryReplay(messages, posixpath.join(run, "messages"), order, slices)
 
 
 def _decoded_log(spark: SparkSession, log: str) -> DataFrame:
@@ -317,10 +316,25 @@ def quarantine_from_log(spark: SparkSession, log: str) -> DataFrame:
     return one_per_key(bad, ["topic", "partition", "offset"])
 
 
+def store_rows(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Rows each store shows: one per key of the count stores, every write of the POI store."""
+    parts = [
+        count_rows_by_key(spark, tables["total_traffic"]).select(F.lit("total_traffic").alias("target")),
+        count_rows_by_key(spark, tables["window_traffic"]).select(F.lit("window_traffic").alias("target")),
+        read_batches(spark, tables["poi_traffic"], _schema(spark, POI_SCHEMA)).select(
+            F.lit("poi_traffic").alias("target")
+        ),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union.groupBy("target").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def restart_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded readings landed by a message stream stopped midway and resumed from its offsets."""
-    run, log, (replay, phases) = _ingest(spark, tables_dir, "restart_ingest_messages", stop_after=2)
-    for upto in phases:
+    run = new_run_dir(spark, "restart_ingest_messages")
+    replay = _message_replay(spark, tables_dir, run)
+    log = posixpath.join(run, "decoded")
+    for upto in _phases(replay, stop_after=2):
         replay.land(upto)
         src = read_file_stream(spark, replay.folder, MESSAGES)
         _run(Q.start_file_sink(Q.decoded_stream(src), log, posixpath.join(run, "checkpoints", "ingest")))
@@ -332,51 +346,43 @@ def traffic_app(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Messages are decoded once into a log (bad ones quarantined there), first
     sightings are computed once and staged for both counts, and every query
-    is checkpointed. The run stops midway and resumes, as after a restart.
+    is checkpointed. The messages are replayed in event-time order, and the
+    run stops midway and resumes, as after a restart.
     """
-    run, log, (replay, phases) = _ingest(
-        spark, tables_dir, "traffic_app", stop_after=2, event_order=True
-    )
+    run = new_run_dir(spark, "traffic_app")
+    replay = _message_replay(spark, tables_dir, run, event_order=True)
     chk = posixpath.join(run, "checkpoints")
-    staged_path = posixpath.join(run, "first_sightings")
-    tables = {t: posixpath.join(run, t) for t in ("total_traffic", "window_traffic", "poi_traffic")}
-    for upto in phases:
+    path = {
+        t: posixpath.join(run, t)
+        for t in ("decoded", "buckets", "first_sightings", "total_traffic", "window_traffic", "poi_traffic")
+    }
+    for upto in _phases(replay, stop_after=2):
         replay.land(upto)
         src = read_file_stream(spark, replay.folder, MESSAGES)
-        _run(Q.start_file_sink(Q.decoded_stream(src), log, posixpath.join(chk, "ingest")))
-        readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-        buckets_path = posixpath.join(run, "buckets")
-        _run(
-            Q.start_bucket_stage(
-                readings, buckets_path, posixpath.join(chk, "buckets"), order=MESSAGE_ORDER
-            )
+        _run(Q.start_file_sink(Q.decoded_stream(src), path["decoded"], posixpath.join(chk, "ingest")))
+
+        readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
+        stage = Q.start_bucket_stage(
+            readings, path["buckets"], posixpath.join(chk, "buckets"), order=MESSAGE_ORDER
         )
-        buckets = read_file_stream(spark, buckets_path, readings.schema, max_files_per_trigger=1)
+        _run(stage)
+        buckets = read_file_stream(spark, path["buckets"], readings.schema, max_files_per_trigger=1)
         firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER)
-        _run(Q.start_file_sink(firsts, staged_path, posixpath.join(chk, "sightings")))
-        staged = read_file_stream(spark, staged_path, firsts.schema, None)
-        _run(Q.start_table_sink(Q.totals_stream(staged), tables["total_traffic"], posixpath.join(chk, "totals")))
+        _run(Q.start_file_sink(firsts, path["first_sightings"], posixpath.join(chk, "sightings")))
+
+        staged = read_file_stream(spark, path["first_sightings"], firsts.schema, None)
+        totals = Q.totals_stream(staged)
+        _run(Q.start_table_sink(totals, path["total_traffic"], posixpath.join(chk, "totals")))
+        windows = Q.windows_stream(staged)
         _run(
             Q.start_table_sink(
-                Q.windows_stream(staged), tables["window_traffic"], posixpath.join(chk, "windows"), "update"
+                windows, path["window_traffic"], posixpath.join(chk, "windows"), mode="update"
             )
         )
-        log_readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-        _run(Q.start_table_sink(Q.poi_stream(log_readings), tables["poi_traffic"], posixpath.join(chk, "poi")))
-    totals = count_rows_by_key(spark, tables["total_traffic"]).select(
-        F.lit("total_traffic").alias("target")
-    )
-    windows = count_rows_by_key(spark, tables["window_traffic"]).select(
-        F.lit("window_traffic").alias("target")
-    )
-    poi = read_batches(spark, tables["poi_traffic"], _schema(spark, POI_SCHEMA)).select(
-        F.lit("poi_traffic").alias("target")
-    )
-    return totals.unionByName(windows).unionByName(poi).groupBy("target").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
+        log_readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
+        poi = Q.poi_stream(log_readings)
+        _run(Q.start_table_sink(poi, path["poi_traffic"], posixpath.join(chk, "poi")))
+    return store_rows(spark, path)
 
 
 def traffic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,22 +391,8 @@ def traffic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     First sightings are computed once and shared by both counts; the stores
     are written idempotently under a fresh folder of the work root.
     """
-    from roadwatch.plans.backfill import backfill_stores
-
     run = new_run_dir(spark, "traffic_backfill")
-    paths = backfill_stores(read_readings(spark, tables_dir), run)
-    totals = count_rows_by_key(spark, paths["total_traffic"]).select(
-        F.lit("total_traffic").alias("target")
-    )
-    windows = count_rows_by_key(spark, paths["window_traffic"]).select(
-        F.lit("window_traffic").alias("target")
-    )
-    poi = read_batches(spark, paths["poi_traffic"], _schema(spark, POI_SCHEMA)).select(
-        F.lit("poi_traffic").alias("target")
-    )
-    return totals.unionByName(windows).unionByName(poi).groupBy("target").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    return store_rows(spark, backfill_stores(read_readings(spark, tables_dir), run))
 
 
 __all__ = [

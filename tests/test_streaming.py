@@ -112,3 +112,34 @@ def test_backfill_writes_the_three_stores_idempotently(spark):
     _same(stream_jobs.count_rows_by_key(spark, paths["window_traffic"]), traffic.window_traffic(readings))
     poi = spark.read.parquet(paths["poi_traffic"])
     assert poi.count() == traffic.poi_traffic(readings).count()
+
+
+def test_readings_later_than_the_watermark_are_dropped_from_the_counts(spark):
+    # Arrival order is seq, one reading per trigger. C arrives after E and F although it is
+    # about 1000 s older than them; D is only 20 s older. Late rows are tested against the
+    # watermark of the trigger before, so C is dropped and D is counted.
+    late = [
+        (1, 0, "A", "Bus", "Route-1", "34.0", "-96.0"),
+        (2, 1000, "B", "Bus", "Route-1", "34.0", "-96.0"),
+        (3, 1005, "E", "Bus", "Route-1", "34.0", "-96.0"),
+        (4, 1010, "F", "Bus", "Route-1", "34.0", "-96.0"),
+        (5, 10, "C", "Bus", "Route-1", "34.0", "-96.0"),
+        (6, 990, "D", "Bus", "Route-1", "34.0", "-96.0"),
+    ]
+    readings = drive_df(spark, late)
+    paths = stream_jobs.replay_counts(
+        spark, readings, "late", ("window_traffic",), slices=7, arrival_order=True
+    )
+    staged = spark.read.parquet(paths["first_sightings"])
+    assert sorted(r.vehicle_id for r in staged.collect()) == ["A", "B", "D", "E", "F"]
+    counts = stream_jobs.count_rows_by_key(spark, paths["window_traffic"])
+    assert counts.agg({"totalcount": "sum"}).first()[0] == 5
+
+
+def test_processing_clock_stamps_with_the_time_of_the_run(spark):
+    import datetime as dt
+
+    from roadwatch.functions.time import stamp
+
+    out = stamp(drive_df(spark), clock="processing").select("timestamp", "recorddate").first()
+    assert out.recorddate == dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
