@@ -19,7 +19,7 @@ from roadwatch.operators.sightings import (
     vehicle_activity_runs as vehicle_activity_runs_of,
 )
 from roadwatch.operators.validation import failed_readings
-from roadwatch.plans import stores, traffic
+from roadwatch.plans import quality, stores, traffic
 from roadwatch.schema import DEFAULT_POI_LAT, DEFAULT_POI_LNG, MESSAGE_ORDER
 from roadwatch.sources import avro
 from roadwatch.sources.tables import (
@@ -107,6 +107,11 @@ def readings_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failed_readings(read_readings(spark, tables_dir))
 
 
+def key_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of route and vehicle type as sent, with its canonical form and volume."""
+    return quality.key_spellings(read_readings(spark, tables_dir))
+
+
 # Positions and geofences
 
 

@@ -54,5 +54,6 @@ __all__ = [
     "total_runs",
     "vehicle_activity_runs",
     "window_counts",
+    "within_radius",
     "with_expiry",
 ]

@@ -150,3 +150,21 @@ def test_poi_visits_equal_a_brute_force_walk(spark):
     got = traffic.poi_visits(readings, pois).collect()
     assert sorted((r.poi_id, r.vehicleid, r.visit_start, r.visit_end, r.hits) for r in got) == sorted(want)
     assert all(r.dwell_s == int((r.visit_end - r.visit_start).total_seconds()) for r in got)
+
+
+def test_key_spellings_account_for_every_reading(spark):
+    from roadwatch.plans.quality import key_spellings
+
+    # Made-up spellings: case and space variants, an unknown word and nulls.
+    data = [
+        (1, "V1", "Bus", "Route-1", "-96.5", "34.0", T0_MS, 1.0, 1.0),
+        (2, "V1", "bus ", "Route-1 ", "-96.5", "34.0", T0_MS, 1.0, 1.0),
+        (3, "V2", "Hovercraft", None, "-96.5", "34.0", T0_MS, 1.0, 1.0),
+        (4, "V3", None, "route-7", "-96.5", "34.0", T0_MS, 1.0, 1.0),
+    ]
+    out = {(r.field, r.value): r for r in key_spellings(spark.createDataFrame(data, READINGS)).collect()}
+    assert out[("vehicle_type", "bus ")].canonical == "Bus" and out[("vehicle_type", "bus ")].known
+    assert not out[("vehicle_type", "Hovercraft")].known
+    assert not out[("vehicle_type", None)].known
+    assert out[("route_id", "Route-1 ")].known and not out[("route_id", "route-7")].known
+    assert sum(r.readings for r in out.values()) == 2 * len(data)
