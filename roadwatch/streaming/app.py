@@ -74,12 +74,15 @@ def start_application(
     root: str,
     trigger: dict | None = None,
     start_timeout_s: float = 600.0,
+    dedup_s: int | None = None,
 ) -> Application:
-    """Start ingest, sightings, totals, windows and POI queries on a stream of raw messages.
+    """Start ingest, buckets, sightings, totals, windows and POI queries on a stream of raw messages.
 
     ``messages`` is a streaming DataFrame with the message-log columns (for
     example ``read_message_stream(spark, brokers)``). ``root`` must be on
-    storage shared by the cluster.
+    storage shared by the cluster. ``dedup_s`` collapses redelivered copies
+    of a message position within that span, for sources that redeliver; a
+    Kafka source does not, so it is off by default.
     """
     trig = trigger or LIVE_TRIGGER
     app = Application(root)
@@ -87,7 +90,7 @@ def start_application(
     log, staged = app.table("decoded"), app.table("first_sightings")
 
     ingest = Q.start_file_sink(
-        Q.decoded_stream(messages), log, posixpath.join(chk, "ingest"), trig, "ingest"
+        Q.decoded_stream(messages, dedup_s), log, posixpath.join(chk, "ingest"), trig, "ingest"
     )
     app.queries["ingest"] = ingest
     _wait_for_log(spark, log, ingest, start_timeout_s)

@@ -165,14 +165,19 @@ def poi_multi_stream(readings: DataFrame, pois: DataFrame) -> DataFrame:
     return match_pois(readings, pois)
 
 
-def decoded_stream(messages: DataFrame, watermark_s: int = 3600) -> DataFrame:
-    """The decoded message log: one row per message position within the dedup horizon.
-
-    Redelivered copies of a position within ``watermark_s`` of the append
-    time collapse to one; rows that do not decode keep their reason and bytes.
+def decoded_stream(messages: DataFrame, dedup_s: int | None = 3600) -> DataFrame:
+    """The decoded message log: one row per message; bad ones keep their reason and bytes.
+
+    With ``dedup_s`` set, redelivered copies of a position that arrive within
+    ``dedup_s`` of append time collapse to one; the state then holds the
+    positions of that span. A Kafka source delivers each offset once per
+    query, so ``dedup_s=None`` (no state) suits it; replays of landed logs
+    that hold redelivered copies need the horizon.
     """
-    m = messages.withWatermark("timestamp", f"{int(watermark_s)} seconds")
-    m = m.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    m = messages
+    if dedup_s is not None:
+        m = m.withWatermark("timestamp", f"{int(dedup_s)} seconds")
+        m = m.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     d = with_decoded(m)
     value = F.when(F.col("reason").isNotNull(), F.col("value"))
     return d.select(

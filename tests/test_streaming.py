@@ -82,7 +82,9 @@ def test_live_application_equals_the_batch_jobs(spark):
     )
     replay.land()
     source = read_file_stream(spark, replay.folder, MESSAGES)
-    app = start_application(spark, source, run, trigger={"processingTime": "1 second"})
+    app = start_application(
+        spark, source, run, trigger={"processingTime": "1 second"}, dedup_s=3600
+    )
     try:
         app.await_caught_up()
     finally:
