@@ -73,9 +73,9 @@ def flag_new_buckets(
 
     idle_ms = int(idle_s) * 1000
     b = F.unix_millis(F.col(ts))
-    x = buckets.withColumn("_b", b).withColumn(
-        "_slot", F.floor(F.col("_b") / F.lit(idle_ms)).cast("long")
-    )
+    x = buckets.withColumn("_b", b)
+    # Floor of _b / idle in integers: the numerator is a multiple of idle, so div is exact.
+    x = x.withColumn("_slot", F.expr(f"(_b - pmod(_b, {idle_ms}L)) div {idle_ms}L"))
     # Each bucket is a member of its own slot's group and the predecessor
     # candidate of the next slot's group; predecessors carry only their time.
     x = x.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("_member"))
