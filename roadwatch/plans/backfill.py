@@ -2,9 +2,10 @@
 
 First sightings are computed once and written to a table; both count stores
 are computed from that table, so the per-vehicle deduplication, the widest
-step, runs once and its lineage is cut before the counts. Each store is
-written as the partition of one backfill batch id, so running the same
-backfill again leaves the stores as they were.
+step, runs once and its lineage is cut before the counts. Readings that
+break the wire schema or carry unreadable coordinates go to a quarantine
+table. Each table is written as the partition of one backfill batch id, so
+running the same backfill again leaves the tables as they were.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame
 from roadwatch.operators.counts import batch_counts, running_totals, to_count_rows, window_counts
 from roadwatch.operators.geofence import poi_hits
 from roadwatch.operators.tables import with_expiry
+from roadwatch.operators.validation import failed_readings
 from roadwatch.plans.traffic import count_sightings
 from roadwatch.schema import POI_TTL_S, READING_ORDER
 from roadwatch.streaming.sinks import batch_writer
 
 STORES = ("total_traffic", "window_traffic", "poi_traffic")
+QUARANTINE = "readings_quarantine"
 
 
 def backfill_stores(
@@ -34,7 +37,8 @@ def backfill_stores(
 ) -> dict[str, str]:
     """Write total_traffic, window_traffic and poi_traffic for ``readings`` under ``out_root``.
 
-    Returns the path of each store and of the staged first sightings.
+    Returns the path of each store, of the readings quarantine and of the
+    staged first sightings.
     """
     spark = readings.sparkSession
     staged_path = posixpath.join(out_root, f"first_sightings-{uuid.uuid4().hex[:12]}")
@@ -49,5 +53,7 @@ def backfill_stores(
     batch_writer(paths["total_traffic"])(totals, batch_id)
     batch_writer(paths["window_traffic"])(windows, batch_id)
     batch_writer(paths["poi_traffic"])(poi, batch_id)
+    paths[QUARANTINE] = posixpath.join(out_root, QUARANTINE)
+    batch_writer(paths[QUARANTINE])(failed_readings(readings), batch_id)
     paths["first_sightings"] = staged_path
     return paths

@@ -65,6 +65,34 @@ POIS = T.StructType(
     ]
 )
 
+# Write histories of the keyed stores, as landed.
+POI_WRITES = T.StructType(
+    [
+        T.StructField("vehicleid", T.StringType()),
+        T.StructField("poi_id", T.StringType()),
+        T.StructField("distance", T.DoubleType()),
+        T.StructField("vehicletype", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lng", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
+TOTAL_WRITES = T.StructType(
+    [
+        T.StructField("target", T.StringType()),
+        T.StructField("routeid", T.StringType()),
+        T.StructField("vehicletype", T.StringType()),
+        T.StructField("totalcount", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("recorddate", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
 # Stored columns of the three output tables.
 COUNT_TABLE_COLUMNS = ("routeid", "vehicletype", "totalcount", "timestamp", "recorddate")
 POI_TABLE_COLUMNS = ("vehicleid", "distance", "vehicletype", "timestamp", "lat", "lng")

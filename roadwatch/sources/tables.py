@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roadwatch.schema import READING_COLUMNS
+from roadwatch.schema import MESSAGES, POIS, READINGS
+from roadwatch.schema import POI_WRITES as POI_WRITES_SCHEMA
+from roadwatch.schema import TOTAL_WRITES as TOTAL_WRITES_SCHEMA
 
 SENSOR_READINGS = "sensor_readings"
 SENSOR_MESSAGES = "sensor_messages"
@@ -26,41 +28,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one parquet table of the folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read one parquet table of the folder, with ``schema`` when given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded sensor readings in the wire schema: seq, vehicle_id, ..., fuel_level."""
-    df = read_table(spark, tables_dir, SENSOR_READINGS)
-    return df.select(*READING_COLUMNS)
+    return read_table(spark, tables_dir, SENSOR_READINGS, READINGS)
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw framed messages as a message-log source delivers them."""
-    df = read_table(spark, tables_dir, SENSOR_MESSAGES)
-    return df.select(
-        "key",
-        "value",
-        "topic",
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("long").alias("offset"),
-        "timestamp",
-    )
+    return read_table(spark, tables_dir, SENSOR_MESSAGES, MESSAGES)
 
 
 def read_pois(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fence table: poi_id, poi_lat, poi_lng, radius_km, poi_route, poi_type."""
-    df = read_table(spark, tables_dir, POINTS_OF_INTEREST)
-    return df.select("poi_id", "poi_lat", "poi_lng", "radius_km", "poi_route", "poi_type")
+    return read_table(spark, tables_dir, POINTS_OF_INTEREST, POIS)
 
 
 def read_poi_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write history of the keyed POI-hit store."""
-    return read_table(spark, tables_dir, POI_WRITES)
+    return read_table(spark, tables_dir, POI_WRITES, POI_WRITES_SCHEMA)
 
 
 def read_total_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write history of the two keyed count stores."""
-    return read_table(spark, tables_dir, TOTAL_WRITES)
+    return read_table(spark, tables_dir, TOTAL_WRITES, TOTAL_WRITES_SCHEMA)

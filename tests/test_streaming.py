@@ -145,3 +145,13 @@ def test_processing_clock_stamps_with_the_time_of_the_run(spark):
 
     out = stamp(drive_df(spark), clock="processing").select("timestamp", "recorddate").first()
     assert out.recorddate == dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
+
+
+def test_backfill_quarantines_failing_readings(spark):
+    from roadwatch.operators.validation import failed_readings
+    from roadwatch.plans.backfill import QUARANTINE, backfill_stores
+
+    readings = read_readings(spark, tables_dir("odd"))
+    paths = backfill_stores(readings, new_run_dir(spark, "quarantine"))
+    got = spark.read.parquet(paths[QUARANTINE]).drop("batch_id")
+    _same(got, failed_readings(readings))
