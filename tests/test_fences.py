@@ -1,12 +1,13 @@
 """The grid-cell fence join returns exactly the pairs a test of every pair returns."""
 
+import math
 import random
 
 from compare import rows
 from pyspark.sql import functions as F
 
-from roadwatch.functions.geo import haversine_km, parse_coordinates
-from roadwatch.operators.geofence import match_pois, route_type_match
+from roadwatch.functions.geo import parse_coordinates
+from roadwatch.operators.geofence import match_pois
 from roadwatch.schema import POIS, READINGS
 
 # Made-up fences: ordinary ones, at and near both poles, across the antimeridian,
@@ -47,20 +48,43 @@ def _readings(spark, n=1500, seed=7):
     return spark.createDataFrame(data, READINGS)
 
 
+def _distance_km(lat1, lng1, lat2, lng2):
+    a = math.sin(math.radians(lat2 - lat1) / 2) ** 2 + math.cos(math.radians(lat1)) * math.cos(
+        math.radians(lat2)
+    ) * math.sin(math.radians(lng2 - lng1) / 2) ** 2
+    a = min(a, 1.0)
+    return 6371.0 * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+
+
+def _every_pair(parsed_rows):
+    """Pairs within range by testing every reading against every fence, in plain Python."""
+    sure, unsure = set(), set()
+    for r in parsed_rows:
+        for poi_id, plat, plng, radius, proute, ptype in FENCES:
+            if proute is not None and r.route_id != proute:
+                continue
+            if ptype is not None and (r.vehicle_type is None or ptype not in r.vehicle_type):
+                continue
+            d = _distance_km(r.lat, r.lng, plat, plng)
+            if abs(d - radius) <= 1e-6:
+                unsure.add((poi_id, r.seq))
+            elif d <= radius:
+                sure.add((poi_id, r.seq))
+    return sure, unsure
+
+
 def test_grid_join_equals_every_pair(spark):
     readings = _readings(spark)
     pois = spark.createDataFrame(FENCES, POIS)
-    got = match_pois(readings, pois, keep=("seq",)).select("poi_id", "seq", "distance")
-
-    r = parse_coordinates(readings).filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    pairs = r.crossJoin(F.broadcast(pois))
-    d = haversine_km("lat", "lng", "poi_lat", "poi_lng")
-    want = pairs.filter(
-        (d <= F.col("radius_km"))
-        & route_type_match(F.col("route_id"), F.col("vehicle_type"), F.col("poi_route"), F.col("poi_type"))
-    ).select("poi_id", "seq", d.alias("distance"))
-    assert rows(got.toPandas()) == rows(want.toPandas())
-    hits = {r.poi_id: r["count"] for r in got.groupBy("poi_id").count().collect()}
+    got_rows = match_pois(readings, pois, keep=("seq",)).select("poi_id", "seq").collect()
+    got = {(r.poi_id, r.seq) for r in got_rows}
+    assert len(got) == len(got_rows)
+    parsed = parse_coordinates(readings).filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    sure, unsure = _every_pair(parsed.select("seq", "route_id", "vehicle_type", "lat", "lng").collect())
+    assert sure <= got <= sure | unsure
+    hits = {}
+    for poi_id, _ in got:
+        hits[poi_id] = hits.get(poi_id, 0) + 1
     assert hits["F-zero"] == 1
     assert "F-neg" not in hits
     for edge in ("F-north", "F-pole", "F-south", "F-date", "F-west", "F-huge"):
