@@ -51,8 +51,10 @@ POI_MULTI_SCHEMA = (
 
 
 def _run(query) -> None:
-    if not query.awaitTermination(RUN_TIMEOUT_S):
-        query.stop()
+    """Wait for a query to reach the end of its input, then release it (checkpoint and paths)."""
+    finished = query.awaitTermination(RUN_TIMEOUT_S)
+    query.stop()
+    if not finished:
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     if query.exception() is not None:
         raise query.exception()

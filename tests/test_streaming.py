@@ -155,3 +155,34 @@ def test_backfill_quarantines_failing_readings(spark):
     paths = backfill_stores(readings, new_run_dir(spark, "quarantine"))
     got = spark.read.parquet(paths[QUARANTINE]).drop("batch_id")
     _same(got, failed_readings(readings))
+
+
+def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark):
+    import os
+    import posixpath
+
+    from roadwatch.streaming import queries as Q
+    from roadwatch.streaming.sources import read_file_stream
+
+    readings = drive_df(spark)
+    paths = stream_jobs.replay_counts(spark, readings, "crash", ("total_traffic",), slices=4)
+    before = sorted(map(tuple, stream_jobs.count_rows_by_key(spark, paths["total_traffic"]).collect()))
+    run = posixpath.dirname(paths["total_traffic"])
+    commits = posixpath.join(run, "checkpoints", "totals", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Lose the commit of the last micro-batch (and its checksum), as if the process
+    # died after writing the batch and before committing it.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(posixpath.join(commits, name)):
+            os.remove(posixpath.join(commits, name))
+    staged_schema = spark.read.parquet(paths["first_sightings"]).schema
+    staged = read_file_stream(spark, paths["first_sightings"], staged_schema, None)
+    rerun = Q.start_table_sink(
+        Q.totals_stream(staged), paths["total_traffic"], posixpath.join(run, "checkpoints", "totals")
+    )
+    stream_jobs._run(rerun)
+    assert str(last) in os.listdir(commits)
+    after = sorted(map(tuple, stream_jobs.count_rows_by_key(spark, paths["total_traffic"]).collect()))
+    assert after == before
+    written = spark.read.parquet(paths["total_traffic"]).groupBy("batch_id").count().collect()
+    assert len({r.batch_id for r in written}) == len(written)
