@@ -4,8 +4,9 @@ First sightings are computed once and written to a table; both count stores
 are computed from that table, so the per-vehicle deduplication, the widest
 step, runs once and its lineage is cut before the counts. Readings that
 break the wire schema or carry unreadable coordinates go to a quarantine
-table. Each table is written as the partition of one backfill batch id, so
-running the same backfill again leaves the tables as they were.
+table. Each table is written as a new attempt of one backfill batch id and
+readers see the latest attempt, so running the same backfill again leaves
+what the tables show as it was.
 """
 
 from __future__ import annotations

@@ -1,8 +1,10 @@
 """Idempotent micro-batch sinks and readers of the tables they write.
 
-A store table is a parquet folder partitioned by the micro-batch id. Each
-micro-batch replaces only its own partition (dynamic partition overwrite),
-so a batch that Spark runs again after a failure leaves the table as it was.
+A store table is a parquet folder partitioned by micro-batch id and write
+attempt. Writes only ever add files: each write of a micro-batch lands as a
+new attempt whose id orders by write time, and readers see only the latest
+attempt of each batch. A batch that Spark runs again after a failure
+therefore leaves what readers see as it was, and no write removes anything.
 The current contents of a keyed store are the last write per key, with the
 batch id ordering writes; ``roadwatch.operators.tables.latest_by_key``
 computes them on read.
@@ -10,6 +12,8 @@ computes them on read.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +24,21 @@ from pyspark.sql.utils import AnalysisException
 from roadwatch.operators.tables import latest_by_key
 
 BATCH_ID = "batch_id"
+ATTEMPT = "attempt"
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that writes each micro-batch as the partition of its batch id."""
+    """``foreachBatch`` function that adds each micro-batch as a new attempt of its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         (
             batch.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_ID)
+            .withColumn(ATTEMPT, F.lit(attempt))
+            .write.mode("append")
+            .partitionBy(BATCH_ID, ATTEMPT)
             .parquet(path)
         )
 
@@ -59,12 +65,20 @@ def cassandra_writer(
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row written to a batch-partitioned table, with its ``batch_id``."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    """Every row of the latest attempt of each batch written to a table, with its ``batch_id``."""
+    full = T.StructType(
+        [
+            *schema.fields,
+            T.StructField(BATCH_ID, T.LongType()),
+            T.StructField(ATTEMPT, T.StringType()),
+        ]
+    )
     try:
-        return spark.read.schema(full).parquet(path)
+        writes = spark.read.schema(full).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], T.StructType([*schema.fields, full[BATCH_ID]]))
+    last = writes.groupBy(BATCH_ID).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return writes.join(last, [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def current_rows(

@@ -61,7 +61,7 @@ def test_a_replayed_micro_batch_leaves_the_table_unchanged(spark):
 def test_poi_stream_writes_every_hit_once_in_any_order(spark):
     readings = read_readings(spark, tables_dir("sf0.001"))
     table = stream_jobs.replay_poi(spark, readings, "poi", slices=3, stop_after=1)
-    got = read_batches(spark, table, spark.read.parquet(table).drop("batch_id").schema)
+    got = read_batches(spark, table, spark.read.parquet(table).drop("batch_id", "attempt").schema)
     _same(got.drop("batch_id", "expires_at"), traffic.poi_traffic(readings))
 
 
@@ -97,7 +97,7 @@ def test_live_application_equals_the_batch_jobs(spark):
         stream_jobs.count_rows_by_key(spark, app.table("window_traffic")),
         jobs.window_traffic_from_messages(spark, folder),
     )
-    poi_schema = spark.read.parquet(app.table("poi_traffic")).drop("batch_id").schema
+    poi_schema = spark.read.parquet(app.table("poi_traffic")).drop("batch_id", "attempt").schema
     poi = read_batches(spark, app.table("poi_traffic"), poi_schema)
     _same(poi.drop("batch_id", "expires_at"), traffic.poi_traffic(jobs.ingest_messages(spark, folder)))
 
@@ -112,7 +112,8 @@ def test_backfill_writes_the_three_stores_idempotently(spark):
     assert again["total_traffic"] == paths["total_traffic"]
     _same(stream_jobs.count_rows_by_key(spark, paths["total_traffic"]), traffic.total_traffic(readings))
     _same(stream_jobs.count_rows_by_key(spark, paths["window_traffic"]), traffic.window_traffic(readings))
-    poi = spark.read.parquet(paths["poi_traffic"])
+    poi_schema = traffic.poi_traffic_expiring(readings).schema
+    poi = read_batches(spark, paths["poi_traffic"], poi_schema)
     assert poi.count() == traffic.poi_traffic(readings).count()
 
 
@@ -153,8 +154,9 @@ def test_backfill_quarantines_failing_readings(spark):
 
     readings = read_readings(spark, tables_dir("odd"))
     paths = backfill_stores(readings, new_run_dir(spark, "quarantine"))
-    got = spark.read.parquet(paths[QUARANTINE]).drop("batch_id")
-    _same(got, failed_readings(readings))
+    expected = failed_readings(readings)
+    got = read_batches(spark, paths[QUARANTINE], expected.schema).drop("batch_id")
+    _same(got, expected)
 
 
 def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark):
@@ -165,7 +167,12 @@ def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark
     from roadwatch.streaming.sources import read_file_stream
 
     readings = drive_df(spark)
-    paths = stream_jobs.replay_counts(spark, readings, "crash", ("total_traffic",), slices=4)
+    # Without trailing no-data micro-batches the last batch is one that wrote rows.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        paths = stream_jobs.replay_counts(spark, readings, "crash", ("total_traffic",), slices=4)
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
     before = sorted(map(tuple, stream_jobs.count_rows_by_key(spark, paths["total_traffic"]).collect()))
     run = posixpath.dirname(paths["total_traffic"])
     commits = posixpath.join(run, "checkpoints", "totals", "commits")
@@ -177,12 +184,16 @@ def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark
             os.remove(posixpath.join(commits, name))
     staged_schema = spark.read.parquet(paths["first_sightings"]).schema
     staged = read_file_stream(spark, paths["first_sightings"], staged_schema, None)
-    rerun = Q.start_table_sink(
-        Q.totals_stream(staged), paths["total_traffic"], posixpath.join(run, "checkpoints", "totals")
-    )
-    stream_jobs._run(rerun)
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        rerun = Q.start_table_sink(
+            Q.totals_stream(staged), paths["total_traffic"], posixpath.join(run, "checkpoints", "totals")
+        )
+        stream_jobs._run(rerun)
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
     assert str(last) in os.listdir(commits)
     after = sorted(map(tuple, stream_jobs.count_rows_by_key(spark, paths["total_traffic"]).collect()))
     assert after == before
-    written = spark.read.parquet(paths["total_traffic"]).groupBy("batch_id").count().collect()
-    assert len({r.batch_id for r in written}) == len(written)
+    attempts = spark.read.parquet(paths["total_traffic"]).filter(f"batch_id = {last}")
+    assert attempts.select("attempt").distinct().count() == 2
