@@ -1,6 +1,6 @@
 """Run one job over a folder of landed tables and write its result as parquet.
 
-    python -m roadwatch JOB TABLES_DIR OUT_PATH [--mode errorifexists|append|overwrite]
+    python -m roadwatch JOB TABLES_DIR OUT_PATH [--mode errorifexists|append]
     python -m roadwatch --list
 
 Batch jobs come from ``roadwatch.jobs`` and streaming replays from
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("out_path", nargs="?")
-    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "overwrite"])
+    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()

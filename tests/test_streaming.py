@@ -27,7 +27,7 @@ def test_drive_through_the_stream_in_several_triggers(spark):
 
 
 def test_resume_after_a_stop_keeps_vehicle_and_total_state(spark):
-    # The drive repeated a day later, so state must carry across the stop.
+    # The made-up drive repeated a day later, so state must carry across the stop.
     later = [(s + 100, t + 86400, *rest) for s, t, *rest in DRIVE]
     readings = drive_df(spark, DRIVE + later)
     paths = stream_jobs.replay_counts(
@@ -118,7 +118,7 @@ def test_backfill_writes_the_three_stores_idempotently(spark):
 
 
 def test_readings_later_than_the_watermark_are_dropped_from_the_counts(spark):
-    # Arrival order is seq, one reading per trigger. C arrives after E and F although it is
+    # Made-up readings. Arrival order is seq, one reading per trigger. C arrives after E and F although it is
     # about 1000 s older than them; D is only 20 s older. Late rows are tested against the
     # watermark of the trigger before, so C is dropped and D is counted.
     late = [
