@@ -75,6 +75,7 @@ def start_application(
     trigger: dict | None = None,
     start_timeout_s: float = 600.0,
     dedup_s: int | None = None,
+    shards: int = Q.DEFAULT_VEHICLE_SHARDS,
 ) -> Application:
     """Start ingest, buckets, sightings, totals, windows and POI queries on a stream of raw messages.
 
@@ -82,7 +83,8 @@ def start_application(
     example ``read_message_stream(spark, brokers)``). ``root`` must be on
     storage shared by the cluster. ``dedup_s`` collapses redelivered copies
     of a message position within that span, for sources that redeliver; a
-    Kafka source does not, so it is off by default.
+    Kafka source does not, so it is off by default. ``shards`` is the number
+    of hash shards of vehicle state; it is fixed by the first checkpoint.
     """
     trig = trigger or LIVE_TRIGGER
     app = Application(root)
@@ -102,7 +104,7 @@ def start_application(
     )
     _wait_for_files(spark, bucket_path, app.queries["buckets"], start_timeout_s)
     buckets = read_file_stream(spark, bucket_path, readings.schema, None)
-    firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER)
+    firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER, shards=shards)
     sightings = Q.start_file_sink(firsts, staged, posixpath.join(chk, "sightings"), trig, "sightings")
     app.queries["sightings"] = sightings
     _wait_for_log(spark, staged, sightings, start_timeout_s)
