@@ -76,6 +76,7 @@ def start_application(
     start_timeout_s: float = 600.0,
     dedup_s: int | None = None,
     shards: int = Q.DEFAULT_VEHICLE_SHARDS,
+    state_partitions: int | None = None,
 ) -> Application:
     """Start ingest, buckets, sightings, totals, windows and POI queries on a stream of raw messages.
 
@@ -84,53 +85,56 @@ def start_application(
     storage shared by the cluster. ``dedup_s`` collapses redelivered copies
     of a message position within that span, for sources that redeliver; a
     Kafka source does not, so it is off by default. ``shards`` is the number
-    of hash shards of vehicle state; it is fixed by the first checkpoint.
+    of hash shards of vehicle state and ``state_partitions`` the number of
+    shuffle and state partitions of every query (the session's setting when
+    None); both are fixed by each query's first checkpoint.
     """
     trig = trigger or LIVE_TRIGGER
     app = Application(root)
     chk = posixpath.join(root, "checkpoints")
-    log, staged = app.table("decoded"), app.table("first_sightings")
-
-    ingest = Q.start_file_sink(
-        Q.decoded_stream(messages, dedup_s), log, posixpath.join(chk, "ingest"), trig, "ingest"
-    )
-    app.queries["ingest"] = ingest
-    _wait_for_log(spark, log, ingest, start_timeout_s)
-
-    readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-    bucket_path = app.table("buckets")
-    app.queries["buckets"] = Q.start_bucket_stage(
-        readings, bucket_path, posixpath.join(chk, "buckets"), MESSAGE_ORDER, trig, "buckets"
-    )
-    _wait_for_files(spark, bucket_path, app.queries["buckets"], start_timeout_s)
-    buckets = read_file_stream(spark, bucket_path, readings.schema, None)
-    firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER, shards=shards)
-    sightings = Q.start_file_sink(firsts, staged, posixpath.join(chk, "sightings"), trig, "sightings")
-    app.queries["sightings"] = sightings
-    _wait_for_log(spark, staged, sightings, start_timeout_s)
-
-    staged_stream = read_file_stream(spark, staged, firsts.schema, None)
-    app.queries["totals"] = Q.start_table_sink(
-        Q.totals_stream(staged_stream),
-        app.table("total_traffic"),
-        posixpath.join(chk, "totals"),
-        trigger=trig,
-        name="totals",
-    )
-    app.queries["windows"] = Q.start_table_sink(
-        Q.windows_stream(staged_stream),
-        app.table("window_traffic"),
-        posixpath.join(chk, "windows"),
-        mode="update",
-        trigger=trig,
-        name="windows",
-    )
-    log_readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-    app.queries["poi"] = Q.start_table_sink(
-        Q.poi_stream(log_readings),
-        app.table("poi_traffic"),
-        posixpath.join(chk, "poi"),
-        trigger=trig,
-        name="poi",
-    )
+    with Q.shuffle_partitions(spark, state_partitions):
+        log, staged = app.table("decoded"), app.table("first_sightings")
+
+        ingest = Q.start_file_sink(
+            Q.decoded_stream(messages, dedup_s), log, posixpath.join(chk, "ingest"), trig, "ingest"
+        )
+        app.queries["ingest"] = ingest
+        _wait_for_log(spark, log, ingest, start_timeout_s)
+
+        readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
+        bucket_path = app.table("buckets")
+        app.queries["buckets"] = Q.start_bucket_stage(
+            readings, bucket_path, posixpath.join(chk, "buckets"), MESSAGE_ORDER, trig, "buckets"
+        )
+        _wait_for_files(spark, bucket_path, app.queries["buckets"], start_timeout_s)
+        buckets = read_file_stream(spark, bucket_path, readings.schema, None)
+        firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER, shards=shards)
+        sightings = Q.start_file_sink(firsts, staged, posixpath.join(chk, "sightings"), trig, "sightings")
+        app.queries["sightings"] = sightings
+        _wait_for_log(spark, staged, sightings, start_timeout_s)
+
+        staged_stream = read_file_stream(spark, staged, firsts.schema, None)
+        app.queries["totals"] = Q.start_table_sink(
+            Q.totals_stream(staged_stream),
+            app.table("total_traffic"),
+            posixpath.join(chk, "totals"),
+            trigger=trig,
+            name="totals",
+        )
+        app.queries["windows"] = Q.start_table_sink(
+            Q.windows_stream(staged_stream),
+            app.table("window_traffic"),
+            posixpath.join(chk, "windows"),
+            mode="update",
+            trigger=trig,
+            name="windows",
+        )
+        log_readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
+        app.queries["poi"] = Q.start_table_sink(
+            Q.poi_stream(log_readings),
+            app.table("poi_traffic"),
+            posixpath.join(chk, "poi"),
+            trigger=trig,
+            name="poi",
+        )
     return app

@@ -64,6 +64,11 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """Shuffle and state partitions for replays: one per task slot of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 class HistoryReplay:
     """Landed history cut into time slices that are appended to a stream folder on demand."""
 
@@ -129,27 +134,37 @@ def replay_counts(
     chk = posixpath.join(run, "checkpoints")
     for upto in _phases(replay, stop_after):
         replay.land(upto)
-        src = Q.with_clock(read_file_stream(spark, replay.folder, READINGS), clock)
-        _run(Q.start_bucket_stage(src, paths["buckets"], posixpath.join(chk, "buckets")))
-        buckets = read_file_stream(spark, paths["buckets"], src.schema, max_files_per_trigger=1)
-        firsts = Q.sightings_stream(buckets, watermark_s=watermark_s)
-        _run(Q.start_file_sink(firsts, paths["first_sightings"], posixpath.join(chk, "sightings")))
-        staged = read_file_stream(
-            spark, paths["first_sightings"], firsts.schema, max_files_per_trigger=None
-        )
-        if "total_traffic" in want:
-            rows = Q.totals_stream(staged, watermark_s=watermark_s)
-            _run(Q.start_table_sink(rows, paths["total_traffic"], posixpath.join(chk, "totals")))
-        if "window_traffic" in want:
-            rows = Q.windows_stream(staged, *window, watermark_s=watermark_s)
-            _run(
-                Q.start_table_sink(
-                    rows, paths["window_traffic"], posixpath.join(chk, "windows"), mode="update"
-                )
-            )
+        with Q.shuffle_partitions(spark, _parallelism(spark)):
+            _count_phase(spark, replay, paths, chk, want, clock, window, watermark_s)
     return paths
 
 
+def _count_phase(
+    spark: SparkSession,
+    replay: HistoryReplay,
+    paths: dict[str, str],
+    chk: str,
+    want: tuple[str, ...],
+    clock: str,
+    window: tuple[int, int],
+    watermark_s: int,
+) -> None:
+    """Run the bucket, sightings and wanted count queries over what has landed so far."""
+    src = Q.with_clock(read_file_stream(spark, replay.folder, READINGS), clock)
+    _run(Q.start_bucket_stage(src, paths["buckets"], posixpath.join(chk, "buckets")))
+    buckets = read_file_stream(spark, paths["buckets"], src.schema, max_files_per_trigger=1)
+    firsts = Q.sightings_stream(buckets, watermark_s=watermark_s)
+    _run(Q.start_file_sink(firsts, paths["first_sightings"], posixpath.join(chk, "sightings")))
+    staged = read_file_stream(spark, paths["first_sightings"], firsts.schema, None)
+    if "total_traffic" in want:
+        rows = Q.totals_stream(staged, watermark_s=watermark_s)
+        _run(Q.start_table_sink(rows, paths["total_traffic"], posixpath.join(chk, "totals")))
+    if "window_traffic" in want:
+        rows = Q.windows_stream(staged, *window, watermark_s=watermark_s)
+        table, query_chk = paths["window_traffic"], posixpath.join(chk, "windows")
+        _run(Q.start_table_sink(rows, table, query_chk, mode="update"))
+
+
 def stream_first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sightings emitted by the reading stream and staged as a table."""
     paths = replay_counts(
@@ -254,7 +269,10 @@ def replay_poi(
         replay.land(upto)
         src = read_file_stream(spark, replay.folder, READINGS)
         rows = Q.poi_stream(src) if pois is None else Q.poi_multi_stream(src, pois)
-        _run(Q.start_table_sink(rows, table, posixpath.join(run, "checkpoints", "poi")))
+        query = Q.start_table_sink(
+            rows, table, posixpath.join(run, "checkpoints", "poi"), partitions=_parallelism(spark)
+        )
+        _run(query)
     return table
 
 
@@ -339,10 +357,39 @@ def restart_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     for upto in _phases(replay, stop_after=2):
         replay.land(upto)
         src = read_file_stream(spark, replay.folder, MESSAGES)
-        _run(Q.start_file_sink(Q.decoded_stream(src), log, posixpath.join(run, "checkpoints", "ingest")))
+        ingest_chk = posixpath.join(run, "checkpoints", "ingest")
+        _run(Q.start_file_sink(Q.decoded_stream(src), log, ingest_chk, partitions=_parallelism(spark)))
     return landed_from_log(spark, log)
 
 
+def _app_phase(spark: SparkSession, replay: HistoryReplay, path: dict[str, str], chk: str) -> None:
+    """Run ingest, buckets, sightings, totals, windows and POI over the messages landed so far."""
+    src = read_file_stream(spark, replay.folder, MESSAGES)
+    _run(Q.start_file_sink(Q.decoded_stream(src), path["decoded"], posixpath.join(chk, "ingest")))
+
+    readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
+    stage = Q.start_bucket_stage(
+        readings, path["buckets"], posixpath.join(chk, "buckets"), order=MESSAGE_ORDER
+    )
+    _run(stage)
+    buckets = read_file_stream(spark, path["buckets"], readings.schema, max_files_per_trigger=1)
+    firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER)
+    _run(Q.start_file_sink(firsts, path["first_sightings"], posixpath.join(chk, "sightings")))
+
+    staged = read_file_stream(spark, path["first_sightings"], firsts.schema, None)
+    totals = Q.totals_stream(staged)
+    _run(Q.start_table_sink(totals, path["total_traffic"], posixpath.join(chk, "totals")))
+    windows = Q.windows_stream(staged)
+    _run(
+        Q.start_table_sink(
+            windows, path["window_traffic"], posixpath.join(chk, "windows"), mode="update"
+        )
+    )
+    log_readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
+    poi = Q.poi_stream(log_readings)
+    _run(Q.start_table_sink(poi, path["poi_traffic"], posixpath.join(chk, "poi")))
+
+
 def traffic_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole application on the message stream; returns the rows each store ends up with.
 
@@ -360,30 +407,8 @@ def traffic_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     for upto in _phases(replay, stop_after=2):
         replay.land(upto)
-        src = read_file_stream(spark, replay.folder, MESSAGES)
-        _run(Q.start_file_sink(Q.decoded_stream(src), path["decoded"], posixpath.join(chk, "ingest")))
-
-        readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
-        stage = Q.start_bucket_stage(
-            readings, path["buckets"], posixpath.join(chk, "buckets"), order=MESSAGE_ORDER
-        )
-        _run(stage)
-        buckets = read_file_stream(spark, path["buckets"], readings.schema, max_files_per_trigger=1)
-        firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER)
-        _run(Q.start_file_sink(firsts, path["first_sightings"], posixpath.join(chk, "sightings")))
-
-        staged = read_file_stream(spark, path["first_sightings"], firsts.schema, None)
-        totals = Q.totals_stream(staged)
-        _run(Q.start_table_sink(totals, path["total_traffic"], posixpath.join(chk, "totals")))
-        windows = Q.windows_stream(staged)
-        _run(
-            Q.start_table_sink(
-                windows, path["window_traffic"], posixpath.join(chk, "windows"), mode="update"
-            )
-        )
-        log_readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
-        poi = Q.poi_stream(log_readings)
-        _run(Q.start_table_sink(poi, path["poi_traffic"], posixpath.join(chk, "poi")))
+        with Q.shuffle_partitions(spark, _parallelism(spark)):
+            _app_phase(spark, replay, path, chk)
     return store_rows(spark, path)
 
 

@@ -22,7 +22,8 @@ store tables are written per micro-batch by ``roadwatch.streaming.sinks``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +86,34 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+@contextmanager
+def shuffle_partitions(spark, partitions: int | None) -> Iterator[None]:
+    """Use ``partitions`` shuffle (and state) partitions for queries started inside the block.
+
+    A streaming query copies the session's settings when it starts and its
+    first checkpoint fixes the number of state partitions, so the setting is
+    only needed while starting; the session's own value is restored after.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def _start(writer, df: DataFrame, trigger: dict | None, partitions: int | None) -> StreamingQuery:
+    with shuffle_partitions(df.sparkSession, partitions):
+        return _trigger(writer, trigger).start()
+
+
 def with_clock(readings: DataFrame, clock: str = "event") -> DataFrame:
     """Event time as sent (``"event"``), or the time each micro-batch runs (``"processing"``)."""
     if clock == "event":
@@ -227,24 +256,30 @@ def start_bucket_stage(
     order: Sequence[str] = READING_ORDER,
     trigger: dict | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Reduce a reading stream to one row per (vehicle, bucket) per micro-batch, landing in ``path``."""
     w = readings.writeStream.foreachBatch(bucket_firsts_writer(path, order))
     w = w.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return _trigger(w, trigger).start()
+    return _start(w, readings, trigger, partitions)
 
 
 def start_file_sink(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to a parquet table with Spark's exactly-once file sink."""
     w = df.writeStream.format("parquet").option("path", path)
     w = w.option("checkpointLocation", checkpoint).outputMode("append")
     if name:
         w = w.queryName(name)
-    return _trigger(w, trigger).start()
+    return _start(w, df, trigger, partitions)
 
 
 def start_table_sink(
@@ -254,10 +289,11 @@ def start_table_sink(
     mode: str = "append",
     trigger: dict | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Write a stream to a store table, one idempotent partition per micro-batch."""
+    """Write a stream to a store table, one idempotent attempt per micro-batch write."""
     w = df.writeStream.foreachBatch(batch_writer(path)).option("checkpointLocation", checkpoint)
     w = w.outputMode(mode)
     if name:
         w = w.queryName(name)
-    return _trigger(w, trigger).start()
+    return _start(w, df, trigger, partitions)

@@ -197,3 +197,13 @@ def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark
     assert after == before
     attempts = spark.read.parquet(paths["total_traffic"]).filter(f"batch_id = {last}")
     assert attempts.select("attempt").distinct().count() == 2
+
+
+def test_partition_setting_applies_only_while_queries_start(spark):
+    from roadwatch.streaming import queries as Q
+
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with Q.shuffle_partitions(spark, 3):
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key) == before
