@@ -227,3 +227,24 @@ def test_current_rows_from_a_snapshot_equal_the_whole_history(spark):
     fast = current_rows_from_snapshot(spark, table, s, ["k", "day"], ["ts"], snapshot, upto)
     _same(fast, whole)
     assert sorted((r.k, r.total) for r in fast.collect()) == [("a", 3), ("b", 5), ("c", 7)]
+
+
+def test_message_stream_from_a_folder_decodes_like_the_batch_job(spark):
+    import posixpath
+
+    from roadwatch import jobs
+    from roadwatch.sources.tables import read_messages
+    from roadwatch.streaming import queries as Q
+    from roadwatch.streaming.sources import read_message_stream
+
+    folder = tables_dir("sf0.001")
+    run = new_run_dir(spark, "messages")
+    replay = stream_jobs.HistoryReplay(
+        read_messages(spark, folder), posixpath.join(run, "messages"), stream_jobs.message_event_time(), 2
+    )
+    replay.land()
+    source = read_message_stream(spark, replay.folder, fmt="parquet", maxFilesPerTrigger="1")
+    log = posixpath.join(run, "decoded")
+    stream_jobs._run(Q.start_file_sink(Q.decoded_stream(source), log, posixpath.join(run, "chk")))
+    _same(stream_jobs.landed_from_log(spark, log), jobs.ingest_messages(spark, folder))
+    _same(stream_jobs.quarantine_from_log(spark, log), jobs.message_quarantine(spark, folder))
