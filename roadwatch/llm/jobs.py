@@ -6,10 +6,14 @@ the operators themselves return texts, spans and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.bpe import decoded, encoded, token_counts
 from roadwatch.llm.line_frequency import line_rules
+from roadwatch.llm.near_duplicates import near_duplicate_groups
 from roadwatch.llm.repeats import repeated_passages
 from roadwatch.sources.tables import read_table
 
@@ -28,3 +32,27 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that repeat a passage of an earlier one, as counts and a digest of what is left."""
     found = repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with a multilingual vocabulary and decoded again, as digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = decoded(encoded(read_documents(spark, tables_dir).select("doc_id", "text"), ranks), ranks)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a 512-token context."""
+    documents = read_documents(spark, tables_dir).select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    found = token_counts(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether the document stands for its group."""
+    return near_duplicate_groups(read_documents(spark, tables_dir).select("doc_id", "text"))

@@ -21,8 +21,13 @@ ANSWER = "share int, key_range int, facts binary"
 
 
 def share_count(frame: DataFrame) -> int:
-    """Shares for the session's number of shuffle partitions, which is sized for the input."""
-    return 2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One share for each of the session's shuffle partitions, whose number is sized for the input."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def range_count(shares: int) -> int:
+    """Key ranges for so many shares: few, as each share sends a packet to each, yet a range still fits a task."""
+    return shares // 2 + 1
 
 
 def in_shares(frame: DataFrame, shares: int, text: str = "text") -> DataFrame:

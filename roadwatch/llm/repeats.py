@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.lookup import PACKET, answered, distinct, facts_of, in_shares, packets, share_count
+from roadwatch.llm.lookup import PACKET, answered, distinct, facts_of, in_shares, packets, range_count, share_count
 from roadwatch.llm.words import Texts, mix, slices, totals, window_hashes
 
 WIDTH = 13
@@ -163,14 +163,15 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", width: in
     by one space).
     """
     dealt = in_shares(documents, shares := share_count(documents))
+    ranges = range_count(shares)
     names = documents.columns
 
     def ask_symbols(key: tuple, table: pa.Table) -> pa.Table:
-        return packets(key[0].as_py(), *_symbols(table, width), shares)
+        return packets(key[0].as_py(), *_symbols(table, width), ranges)
 
     def ask_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         shared = facts_of(answers, np.uint8, 1)[:, 0] > 0
-        return packets(key[0].as_py(), *_earliest(_windows(table, width, id_column, shared)), shares)
+        return packets(key[0].as_py(), *_earliest(_windows(table, width, id_column, shared)), ranges)
 
     def remove(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         of_symbols = pc.equal(answers.column("about"), 0)
