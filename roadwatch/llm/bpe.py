@@ -265,6 +265,7 @@ def _pieces(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
 
 def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``documents`` with ``n_tokens``: tokens of ``text`` by a byte-level JSON tokenizer file, none added."""
+    documents = documents.drop("n_tokens")
     definition = _shared(documents, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,6 +279,7 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 def encoded(documents: DataFrame, ranks: str) -> DataFrame:
     """``documents`` with ``ids`` in place of ``text``, by a file of tokens and ranks, without special tokens."""
+    documents = documents.drop("ids")
     definition = _shared(documents, ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,6 +296,7 @@ def encoded(documents: DataFrame, ranks: str) -> DataFrame:
 
 def decoded(tokens: DataFrame, ranks: str) -> DataFrame:
     """``tokens`` with ``decoded``: the bytes that the column ``ids`` stands for."""
+    tokens = tokens.drop("decoded")
     definition = _shared(tokens, ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

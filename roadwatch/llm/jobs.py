@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from roadwatch.llm.bpe import decoded, encoded, token_counts
 from roadwatch.llm.line_frequency import line_rules
 from roadwatch.llm.near_duplicates import near_duplicate_groups
+from roadwatch.llm.packing import measured, packed
+from roadwatch.llm.personal_data import personal_data
 from roadwatch.llm.repeats import repeated_passages
 from roadwatch.sources.tables import read_table
 
@@ -56,3 +58,15 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether the document stands for its group."""
     return near_duplicate_groups(read_documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 words."""
+    return packed(measured(read_documents(spark, tables_dir))).withColumnRenamed("id", "doc_id")
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the fixed forms, and all spans."""
+    found = personal_data(read_documents(spark, tables_dir).select("doc_id", "text"))
+    counts = ["n_email", "n_ip", "n_card", "n_phone"]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PACKET = "share int, key_range int, keys binary, facts binary"
-ANSWER = "share int, key_range int, facts binary"
+#: Column that names a row's share.
+SHARE = "text_share"
+PACKET = f"{SHARE} int, key_range int, keys binary, facts binary"
+ANSWER = f"{SHARE} int, key_range int, facts binary"
 
 
 def share_count(frame: DataFrame) -> int:
@@ -31,9 +33,9 @@ def range_count(shares: int) -> int:
 
 
 def in_shares(frame: DataFrame, shares: int, text: str = "text") -> DataFrame:
-    """``frame`` with a column ``share``, rows of one share in one partition."""
+    """``frame`` with a column ``SHARE``, rows of one share in one partition."""
     share = F.pmod(F.xxhash64(*[c for c in frame.columns if c != text], text), F.lit(shares)).cast("int")
-    return frame.withColumn("share", share).repartition(shares, "share")
+    return frame.withColumn(SHARE, share).repartition(shares, SHARE)
 
 
 def distinct(keys: np.ndarray, facts: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +55,7 @@ def packets(share: int, keys: np.ndarray, facts: np.ndarray, ranges: int) -> pa.
     full = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     return pa.table(
         {
-            "share": pa.array([share] * len(full), pa.int32()),
+            SHARE: pa.array([share] * len(full), pa.int32()),
             "key_range": pa.array([r for r, _, _ in full], pa.int32()),
             "keys": pa.array([keys[a:b].tobytes() for _, a, b in full], pa.binary()),
             "facts": pa.array([facts[a:b].tobytes() for _, a, b in full], pa.binary()),
@@ -78,7 +80,7 @@ def answered(asked: DataFrame, dtype: type, width: int, combine: np.ufunc, reply
         found = found if reply is None else reply(own, found)
         cuts = np.cumsum([0, *map(len, parts)])
         out = [found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-        return pa.table([table.column("share"), table.column("key_range"), pa.array(out, pa.binary())], ["share", "key_range", "facts"])
+        return pa.table([table.column(SHARE), table.column("key_range"), pa.array(out, pa.binary())], [SHARE, "key_range", "facts"])
 
     return asked.groupBy("key_range").applyInArrow(meet, ANSWER)
 

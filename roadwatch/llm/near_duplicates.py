@@ -68,12 +68,12 @@ def set_keys(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The smallest element's hash under each of ``SKETCH`` hash functions, per set."""
-    out = np.zeros((len(offsets) - 1, SKETCH), dtype=np.uint32)
+def sketch(elements: np.ndarray, offsets: np.ndarray, size: int = SKETCH) -> np.ndarray:
+    """The smallest element's hash under each of ``size`` hash functions, per set."""
+    out = np.zeros((len(offsets) - 1, size), dtype=np.uint32)
     filled = np.flatnonzero(np.diff(offsets) > 0)
     spread = mix(elements)
-    for k in range(SKETCH if len(filled) else 0):
+    for k in range(size if len(filled) else 0):
         out[filled, k] = np.minimum.reduceat((spread * _HASHES[k]) >> np.uint64(32), offsets[filled])
     return out
 

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.lookup import PACKET, answered, distinct, facts_of, in_shares, packets, range_count, share_count
+from roadwatch.llm.lookup import PACKET, SHARE, answered, distinct, facts_of, in_shares, packets, range_count, share_count
 from roadwatch.llm.words import Texts, mix, slices, totals, window_hashes
 
 WIDTH = 13
@@ -160,8 +160,9 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", width: in
     A word goes when a window of ``width`` words over it also starts in a document with a
     smaller id; windows are judged on the input. Returns the input columns, with ``text`` less
     the removed words, and ``n_words``, ``n_removed`` and ``kept_text`` (the kept words joined
-    by one space).
+    by one space). Input columns of these names are replaced.
     """
+    documents = documents.drop("n_words", "n_removed", "kept_text")
     dealt = in_shares(documents, shares := share_count(documents))
     ranges = range_count(shares)
     names = documents.columns
@@ -194,12 +195,12 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", width: in
             out.append(pa.table(columns | {"kept_text": kept}))
         return pa.concat_tables(out)
 
-    shared = answered(dealt.groupBy("share").applyInArrow(ask_symbols, PACKET), np.uint8, 1, np.add, lambda _, n: (n > 1).astype(np.uint8))
+    shared = answered(dealt.groupBy(SHARE).applyInArrow(ask_symbols, PACKET), np.uint8, 1, np.add, lambda _, n: (n > 1).astype(np.uint8))
     first = answered(
-        dealt.groupBy("share").cogroup(shared.groupBy("share")).applyInArrow(ask_windows, PACKET),
+        dealt.groupBy(SHARE).cogroup(shared.groupBy(SHARE)).applyInArrow(ask_windows, PACKET),
         np.int64, 1, np.minimum, lambda own, whole: own - whole,
     )
     both = shared.withColumn("about", F.lit(0)).unionByName(first.withColumn("about", F.lit(1)))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
     schema = ", ".join([*fields, "n_words long, n_removed long, kept_text string"])
-    return dealt.groupBy("share").cogroup(both.groupBy("share")).applyInArrow(remove, schema)
+    return dealt.groupBy(SHARE).cogroup(both.groupBy(SHARE)).applyInArrow(remove, schema)
