@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.bpe import decoded, encoded, token_counts
+from roadwatch.llm.language_model import language_scores
 from roadwatch.llm.line_frequency import line_rules
 from roadwatch.llm.near_duplicates import near_duplicate_groups
+from roadwatch.llm.nearest import nearest
 from roadwatch.llm.packing import measured, packed
+from roadwatch.llm.page_text import page_texts
 from roadwatch.llm.personal_data import personal_data
 from roadwatch.llm.repeats import repeated_passages
 from roadwatch.sources.tables import read_table
@@ -70,3 +73,20 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data(read_documents(spark, tables_dir).select("doc_id", "text"))
     counts = ["n_email", "n_ip", "n_card", "n_phone"]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def learned_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance under a language model of the documents; one in seven is held out from learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    return language_scores(read_documents(spark, tables_dir).select("doc_id", "text"), held_out)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.filter("vec_id % 100 = 0"))

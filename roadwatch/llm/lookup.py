@@ -63,11 +63,14 @@ def packets(share: int, keys: np.ndarray, facts: np.ndarray, ranges: int) -> pa.
     )
 
 
-def answered(asked: DataFrame, dtype: type, width: int, combine: np.ufunc, reply: Callable | None = None) -> DataFrame:
+def answered(
+    asked: DataFrame, dtype: type, width: int, combine: np.ufunc, reply: Callable | None = None, summary: Callable | None = None
+) -> DataFrame:
     """For each packet the combined facts of its keys over all packets.
 
     ``reply(own, whole)`` turns a packet's own and the combined facts into what is sent
-    back; by default that is the combined facts.
+    back; by default that is the combined facts. ``summary(keys, whole)``, whole numbers that
+    describe all distinct keys of one range, adds a column ``summary`` that one packet a range fills.
     """
 
     def meet(table: pa.Table) -> pa.Table:
@@ -80,9 +83,12 @@ def answered(asked: DataFrame, dtype: type, width: int, combine: np.ufunc, reply
         found = found if reply is None else reply(own, found)
         cuts = np.cumsum([0, *map(len, parts)])
         out = [found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-        return pa.table([table.column(SHARE), table.column("key_range"), pa.array(out, pa.binary())], [SHARE, "key_range", "facts"])
+        columns = {SHARE: table.column(SHARE), "key_range": table.column("key_range"), "facts": pa.array(out, pa.binary())}
+        if summary is not None:
+            columns["summary"] = pa.array([summary(known, whole)] + [None] * (len(out) - 1), pa.list_(pa.int64()))
+        return pa.table(columns)
 
-    return asked.groupBy("key_range").applyInArrow(meet, ANSWER)
+    return asked.groupBy("key_range").applyInArrow(meet, ANSWER + ", summary array<long>" * (summary is not None))
 
 
 def facts_of(answers: pa.Table, dtype: type, width: int) -> np.ndarray:
