@@ -38,6 +38,20 @@ def in_shares(frame: DataFrame, shares: int, text: str = "text") -> DataFrame:
     return frame.withColumn(SHARE, share).repartition(shares, SHARE)
 
 
+def planes(facts: np.ndarray) -> bytes:
+    """Rows of whole numbers written byte by byte: all first bytes, all second ones, and so on.
+
+    Most numbers here are small, so the higher bytes are long runs of zeros, which shuffles compress away.
+    """
+    return np.ascontiguousarray(facts).view(np.uint8).reshape(len(facts), -1).T.tobytes()
+
+
+def from_planes(data: bytes, dtype: type, width: int) -> np.ndarray:
+    """Rows that ``planes`` wrote."""
+    size = np.dtype(dtype).itemsize * width
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).reshape(-1, width)
+
+
 def distinct(keys: np.ndarray, facts: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys, and the combined facts (one row per key) of each."""
     if not len(keys):
@@ -58,7 +72,7 @@ def packets(share: int, keys: np.ndarray, facts: np.ndarray, ranges: int) -> pa.
             SHARE: pa.array([share] * len(full), pa.int32()),
             "key_range": pa.array([r for r, _, _ in full], pa.int32()),
             "keys": pa.array([keys[a:b].tobytes() for _, a, b in full], pa.binary()),
-            "facts": pa.array([facts[a:b].tobytes() for _, a, b in full], pa.binary()),
+            "facts": pa.array([planes(facts[a:b]) for _, a, b in full], pa.binary()),
         }
     )
 
@@ -75,14 +89,13 @@ def answered(
 
     def meet(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-        own = np.concatenate([np.frombuffer(x, dtype) for x in table.column("facts").to_pylist()])
-        own = own.astype(np.int64).reshape(-1, width)
+        own = np.concatenate([from_planes(x, dtype, width) for x in table.column("facts").to_pylist()]).astype(np.int64)
         keys = np.concatenate(parts)
         known, whole = distinct(keys, own, combine)
         found = whole[np.searchsorted(known, keys)]
         found = found if reply is None else reply(own, found)
         cuts = np.cumsum([0, *map(len, parts)])
-        out = [found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        out = [planes(found[a:b]) for a, b in zip(cuts, cuts[1:])]
         columns = {SHARE: table.column(SHARE), "key_range": table.column("key_range"), "facts": pa.array(out, pa.binary())}
         if summary is not None:
             columns["summary"] = pa.array([summary(known, whole)] + [None] * (len(out) - 1), pa.list_(pa.int64()))
@@ -94,5 +107,5 @@ def answered(
 def facts_of(answers: pa.Table, dtype: type, width: int) -> np.ndarray:
     """Facts of all keys of one share, in the order of its sorted distinct keys."""
     ranges, facts = answers.column("key_range").to_pylist(), answers.column("facts").to_pylist()
-    parts = [np.frombuffer(facts[i], dtype) for i in sorted(range(len(ranges)), key=ranges.__getitem__)]
-    return np.concatenate(parts or [np.zeros(0, dtype)]).reshape(-1, width)
+    parts = [from_planes(facts[i], dtype, width) for i in sorted(range(len(ranges)), key=ranges.__getitem__)]
+    return np.concatenate([np.zeros((0, width), dtype), *parts])
