@@ -2,9 +2,9 @@
 
 The queries are chained through tables in one work folder:
 
-    messages ─ ingest ─ decoded log ─┬─ buckets ─ bucket firsts ─ sightings ─ first sightings ─┬─ totals  ─ total_traffic
-                                     │                                                          └─ windows ─ window_traffic
-                                     └─ poi ────────────────────────────────────────────────────────────── poi_traffic
+    messages ─ ingest ─ decoded log ─┬─ sightings ─ first sightings ─┬─ totals  ─ total_traffic
+                                     │                               └─ windows ─ window_traffic
+                                     └─ poi ─ poi_traffic
 
 Every query has its own checkpoint under ``root/checkpoints``; starting again
 with the same ``root`` resumes each where it stopped. A downstream query is
@@ -25,6 +25,8 @@ from roadwatch.schema import MESSAGE_ORDER
 from roadwatch.streaming import queries as Q
 from roadwatch.streaming.sources import read_file_stream
 
+#: Columns that name a message's place in the log; copies of one message share them.
+POSITION = ("topic", "partition", "offset")
 # Trigger interval of the live application: the batch interval of the counts.
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -49,22 +51,19 @@ class Application:
             q.processAllAvailable()
 
 
-def _wait_for_log(spark: SparkSession, path: str, query: StreamingQuery, timeout_s: float) -> None:
+def _wait_for_log(spark: SparkSession, path: str, query: StreamingQuery) -> None:
     """Wait until a file-sink table has its log, so readers see whole micro-batches."""
-    _wait_for_files(spark, posixpath.join(path, "_spark_metadata"), query, timeout_s)
+    _wait_for_files(spark, posixpath.join(path, "_spark_metadata"), query)
 
 
-def _wait_for_files(spark: SparkSession, path: str, query: StreamingQuery, timeout_s: float) -> None:
+def _wait_for_files(spark: SparkSession, path: str, query: StreamingQuery) -> None:
     """Wait until ``path`` exists, so a file-stream reader can be started on it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    deadline = time.monotonic() + timeout_s
     while not fs.exists(hadoop_path):
         if query.exception() is not None:
             raise query.exception()
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"{path} has no file-sink log yet")
         time.sleep(0.5)
 
 
@@ -73,18 +72,16 @@ def start_application(
     messages: DataFrame,
     root: str,
     trigger: dict | None = None,
-    start_timeout_s: float = 600.0,
-    dedup_s: int | None = None,
+    watermark_s: int = Q.DEFAULT_WATERMARK_S,
     shards: int = Q.DEFAULT_VEHICLE_SHARDS,
     state_partitions: int | None = None,
 ) -> Application:
-    """Start ingest, buckets, sightings, totals, windows and POI queries on a stream of raw messages.
+    """Start ingest, sightings, totals, windows and POI queries on a stream of raw messages.
 
     ``messages`` is a streaming DataFrame with the message-log columns (for
     example ``read_message_stream(spark, brokers)``). ``root`` must be on
-    storage shared by the cluster. ``dedup_s`` collapses redelivered copies
-    of a message position within that span, for sources that redeliver; a
-    Kafka source does not, so it is off by default. ``shards`` is the number
+    storage shared by the cluster. Readings more than ``watermark_s`` behind
+    the newest are not counted. ``shards`` is the number
     of hash shards of vehicle state and ``state_partitions`` the number of
     shuffle and state partitions of every query (the session's setting when
     None); both are fixed by each query's first checkpoint.
@@ -96,33 +93,27 @@ def start_application(
         log, staged = app.table("decoded"), app.table("first_sightings")
 
         ingest = Q.start_file_sink(
-            Q.decoded_stream(messages, dedup_s), log, posixpath.join(chk, "ingest"), trig, "ingest"
+            Q.decoded_stream(messages), log, posixpath.join(chk, "ingest"), trig, "ingest"
         )
         app.queries["ingest"] = ingest
-        _wait_for_log(spark, log, ingest, start_timeout_s)
+        _wait_for_log(spark, log, ingest)
 
         readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-        bucket_path = app.table("buckets")
-        app.queries["buckets"] = Q.start_bucket_stage(
-            readings, bucket_path, posixpath.join(chk, "buckets"), MESSAGE_ORDER, trig, "buckets"
-        )
-        _wait_for_files(spark, bucket_path, app.queries["buckets"], start_timeout_s)
-        buckets = read_file_stream(spark, bucket_path, readings.schema, None)
-        firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER, shards=shards)
+        firsts = Q.sightings_stream(Q.bucket_firsts(readings, MESSAGE_ORDER), order=MESSAGE_ORDER, shards=shards, watermark_s=watermark_s)
         sightings = Q.start_file_sink(firsts, staged, posixpath.join(chk, "sightings"), trig, "sightings")
         app.queries["sightings"] = sightings
-        _wait_for_log(spark, staged, sightings, start_timeout_s)
+        _wait_for_log(spark, staged, sightings)
 
         staged_stream = read_file_stream(spark, staged, firsts.schema, None)
         app.queries["totals"] = Q.start_table_sink(
-            Q.totals_stream(staged_stream),
+            Q.totals_stream(staged_stream, watermark_s=watermark_s),
             app.table("total_traffic"),
             posixpath.join(chk, "totals"),
             trigger=trig,
             name="totals",
         )
         app.queries["windows"] = Q.start_table_sink(
-            Q.windows_stream(staged_stream),
+            Q.windows_stream(staged_stream, watermark_s=watermark_s),
             app.table("window_traffic"),
             posixpath.join(chk, "windows"),
             mode="update",
@@ -131,7 +122,7 @@ def start_application(
         )
         log_readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
         app.queries["poi"] = Q.start_table_sink(
-            Q.poi_stream(log_readings),
+            Q.poi_stream(log_readings, keep=POSITION),
             app.table("poi_traffic"),
             posixpath.join(chk, "poi"),
             trigger=trig,

@@ -5,14 +5,14 @@ replays the tables through the streaming queries of
 ``roadwatch.streaming.queries`` (as time-ordered file slices, one per
 trigger), runs them to the end of the input, and returns the resulting store
 contents as a DataFrame. The work folder comes from ``spark.checkpoint.dir``;
-every run takes a fresh subfolder. ``stop_after`` splits a run in two: the
-queries stop once the first part of the history is processed and resume
-from their checkpoints when the rest lands, as after a restart.
+every run takes a fresh subfolder. A slice lands only when the queries have finished
+the one before; they stop then, and resume from their checkpoints, as after a restart.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +30,13 @@ from roadwatch.schema import (
 from roadwatch.sources.avro import decoded_record
 from roadwatch.sources.tables import read_messages, read_pois, read_readings
 from roadwatch.streaming import queries as Q
+from roadwatch.streaming.app import POSITION
 from roadwatch.streaming.sinks import BATCH_ID, current_rows, read_batches
-from roadwatch.streaming.sources import read_file_stream, replay_slices, slice_bounds
+from roadwatch.streaming.sources import land_slice, read_file_stream, slice_bounds, stage_slices
 from roadwatch.streaming.workdir import new_run_dir
 
 # Triggers a replay is cut into.
 DEFAULT_SLICES = 4
-# Longest wait for one streaming run to reach the end of its input, in seconds.
-RUN_TIMEOUT_S = 1800
 
 COUNT_SCHEMA = "routeid string, vehicletype string, totalcount long, timestamp timestamp, recorddate string"
 POI_SCHEMA = (
@@ -52,10 +51,8 @@ POI_MULTI_SCHEMA = (
 
 def _run(query) -> None:
     """Wait for a query to reach the end of its input, then release it (checkpoint and paths)."""
-    finished = query.awaitTermination(RUN_TIMEOUT_S)
+    query.awaitTermination()
     query.stop()
-    if not finished:
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     if query.exception() is not None:
         raise query.exception()
 
@@ -75,22 +72,26 @@ class HistoryReplay:
     def __init__(self, df: DataFrame, folder: str, order: Column, slices: int):
         self.df = df
         self.folder = folder
+        self.staged = f"{folder}-staged"
         self.order = order
         self.bounds = slice_bounds(df, order, slices)
         self.count = len(self.bounds) + 1
         self.done = 0
 
     def land(self, upto: int | None = None) -> None:
+        """Append the slices before number ``upto`` (all by default) that have not landed yet."""
         upto = self.count if upto is None else min(upto, self.count)
-        if upto > self.done:
-            replay_slices(self.df, self.folder, self.order, self.bounds, range(self.done, upto))
-            self.done = upto
+        if self.done == 0:
+            stage_slices(self.df, self.staged, self.order, self.bounds)
+        for number in range(self.done, upto):
+            land_slice(self.df.sparkSession, self.staged, number, self.df.schema, self.folder)
+        self.done = max(self.done, upto)
 
-
-def _phases(replay: HistoryReplay, stop_after: int | None = None) -> list[int | None]:
-    if stop_after is None or stop_after >= replay.count:
-        return [None]
-    return [stop_after, None]
+    def phases(self) -> Iterator[int]:
+        """Land one slice after the other, for queries that run to the end of each before the next lands."""
+        while self.done < self.count:
+            self.land(self.done + 1)
+            yield self.done
 
 
 def count_rows_by_key(spark: SparkSession, table: str) -> DataFrame:
@@ -111,7 +112,6 @@ def replay_counts(
     name: str,
     want: tuple[str, ...],
     slices: int = DEFAULT_SLICES,
-    stop_after: int | None = None,
     arrival_order: bool = False,
     clock: str = "event",
     window: tuple[int, int] = (60, 60),
@@ -126,14 +126,12 @@ def replay_counts(
     order = F.col("seq") if arrival_order else F.col("ts_ms")
     replay = HistoryReplay(readings, posixpath.join(run, "readings"), order, slices)
     paths = {
-        "buckets": posixpath.join(run, "buckets"),
         "first_sightings": posixpath.join(run, "first_sightings"),
         "total_traffic": posixpath.join(run, "total_traffic"),
         "window_traffic": posixpath.join(run, "window_traffic"),
     }
     chk = posixpath.join(run, "checkpoints")
-    for upto in _phases(replay, stop_after):
-        replay.land(upto)
+    for _ in replay.phases():
         with Q.shuffle_partitions(spark, _parallelism(spark)):
             _count_phase(spark, replay, paths, chk, want, clock, window, watermark_s)
     return paths
@@ -149,11 +147,9 @@ def _count_phase(
     window: tuple[int, int],
     watermark_s: int,
 ) -> None:
-    """Run the bucket, sightings and wanted count queries over what has landed so far."""
+    """Run the sightings and wanted count queries over what has landed so far."""
     src = Q.with_clock(read_file_stream(spark, replay.folder, READINGS), clock)
-    _run(Q.start_bucket_stage(src, paths["buckets"], posixpath.join(chk, "buckets")))
-    buckets = read_file_stream(spark, paths["buckets"], src.schema, max_files_per_trigger=1)
-    firsts = Q.sightings_stream(buckets, watermark_s=watermark_s)
+    firsts = Q.sightings_stream(Q.bucket_firsts(src), watermark_s=watermark_s)
     _run(Q.start_file_sink(firsts, paths["first_sightings"], posixpath.join(chk, "sightings")))
     staged = read_file_stream(spark, paths["first_sightings"], firsts.schema, None)
     if "total_traffic" in want:
@@ -214,7 +210,7 @@ def stream_window_traffic_current(spark: SparkSession, tables_dir: str) -> DataF
 def restart_total_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals from a stream stopped midway and resumed from its checkpoints."""
     paths = replay_counts(
-        spark, read_readings(spark, tables_dir), "restart_total_traffic", ("total_traffic",), stop_after=2
+        spark, read_readings(spark, tables_dir), "restart_total_traffic", ("total_traffic",)
     )
     return count_rows_by_key(spark, paths["total_traffic"])
 
@@ -222,7 +218,7 @@ def restart_total_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restart_window_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts from a stream stopped midway and resumed from its checkpoints."""
     paths = replay_counts(
-        spark, read_readings(spark, tables_dir), "restart_window_traffic", ("window_traffic",), stop_after=2
+        spark, read_readings(spark, tables_dir), "restart_window_traffic", ("window_traffic",)
     )
     return count_rows_by_key(spark, paths["window_traffic"])
 
@@ -258,15 +254,13 @@ def replay_poi(
     readings: DataFrame,
     name: str,
     pois: DataFrame | None = None,
-    stop_after: int | None = None,
     slices: int = DEFAULT_SLICES,
 ) -> str:
     """Replay landed readings in arrival order through the POI query; return the table path."""
     run = new_run_dir(spark, name)
     replay = HistoryReplay(readings, posixpath.join(run, "readings"), F.col("seq"), slices)
     table = posixpath.join(run, "poi_traffic")
-    for upto in _phases(replay, stop_after):
-        replay.land(upto)
+    for _ in replay.phases():
         src = read_file_stream(spark, replay.folder, READINGS)
         rows = Q.poi_stream(src) if pois is None else Q.poi_multi_stream(src, pois)
         query = Q.start_table_sink(
@@ -296,7 +290,7 @@ def stream_poi_traffic_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restart_poi_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POI rows from a stream stopped midway and resumed: every hit written once."""
     table = replay_poi(
-        spark, read_readings(spark, tables_dir), "restart_poi_traffic", stop_after=2
+        spark, read_readings(spark, tables_dir), "restart_poi_traffic"
     )
     return read_batches(spark, table, _schema(spark, POI_SCHEMA)).select(*POI_TABLE_COLUMNS)
 
@@ -336,14 +330,20 @@ def quarantine_from_log(spark: SparkSession, log: str) -> DataFrame:
     return one_per_key(bad, ["topic", "partition", "offset"])
 
 
+def poi_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of a POI store; of a redelivered message's copies, one."""
+    schema = _schema(spark, f"{POI_SCHEMA}, topic string, partition int, offset long")
+    rows = read_batches(spark, table, schema)
+    positioned = one_per_key(rows.filter("topic is not null"), list(POSITION))
+    return rows.filter("topic is null").unionByName(positioned)
+
+
 def store_rows(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Rows each store shows: one per key of the count stores, every write of the POI store."""
     parts = [
         count_rows_by_key(spark, tables["total_traffic"]).select(F.lit("total_traffic").alias("target")),
         count_rows_by_key(spark, tables["window_traffic"]).select(F.lit("window_traffic").alias("target")),
-        read_batches(spark, tables["poi_traffic"], _schema(spark, POI_SCHEMA)).select(
-            F.lit("poi_traffic").alias("target")
-        ),
+        poi_rows(spark, tables["poi_traffic"]).select(F.lit("poi_traffic").alias("target")),
     ]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return union.groupBy("target").agg(F.count(F.lit(1)).alias("rows"))
@@ -354,8 +354,7 @@ def restart_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "restart_ingest_messages")
     replay = _message_replay(spark, tables_dir, run)
     log = posixpath.join(run, "decoded")
-    for upto in _phases(replay, stop_after=2):
-        replay.land(upto)
+    for _ in replay.phases():
         src = read_file_stream(spark, replay.folder, MESSAGES)
         ingest_chk = posixpath.join(run, "checkpoints", "ingest")
         _run(Q.start_file_sink(Q.decoded_stream(src), log, ingest_chk, partitions=_parallelism(spark)))
@@ -363,17 +362,12 @@ def restart_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _app_phase(spark: SparkSession, replay: HistoryReplay, path: dict[str, str], chk: str) -> None:
-    """Run ingest, buckets, sightings, totals, windows and POI over the messages landed so far."""
+    """Run ingest, sightings, totals, windows and POI over the messages landed so far."""
     src = read_file_stream(spark, replay.folder, MESSAGES)
     _run(Q.start_file_sink(Q.decoded_stream(src), path["decoded"], posixpath.join(chk, "ingest")))
 
     readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
-    stage = Q.start_bucket_stage(
-        readings, path["buckets"], posixpath.join(chk, "buckets"), order=MESSAGE_ORDER
-    )
-    _run(stage)
-    buckets = read_file_stream(spark, path["buckets"], readings.schema, max_files_per_trigger=1)
-    firsts = Q.sightings_stream(buckets, order=MESSAGE_ORDER)
+    firsts = Q.sightings_stream(Q.bucket_firsts(readings, MESSAGE_ORDER), order=MESSAGE_ORDER)
     _run(Q.start_file_sink(firsts, path["first_sightings"], posixpath.join(chk, "sightings")))
 
     staged = read_file_stream(spark, path["first_sightings"], firsts.schema, None)
@@ -386,11 +380,11 @@ def _app_phase(spark: SparkSession, replay: HistoryReplay, path: dict[str, str],
         )
     )
     log_readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
-    poi = Q.poi_stream(log_readings)
+    poi = Q.poi_stream(log_readings, keep=POSITION)
     _run(Q.start_table_sink(poi, path["poi_traffic"], posixpath.join(chk, "poi")))
 
 
-def traffic_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+def traffic_app(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
     """The whole application on the message stream; returns the rows each store ends up with.
 
     Messages are decoded once into a log (bad ones quarantined there), first
@@ -399,14 +393,13 @@ def traffic_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     run stops midway and resumes, as after a restart.
     """
     run = new_run_dir(spark, "traffic_app")
-    replay = _message_replay(spark, tables_dir, run, event_order=True)
+    replay = _message_replay(spark, tables_dir, run, event_order=True, slices=slices)
     chk = posixpath.join(run, "checkpoints")
     path = {
         t: posixpath.join(run, t)
-        for t in ("decoded", "buckets", "first_sightings", "total_traffic", "window_traffic", "poi_traffic")
+        for t in ("decoded", "first_sightings", "total_traffic", "window_traffic", "poi_traffic")
     }
-    for upto in _phases(replay, stop_after=2):
-        replay.land(upto)
+    for _ in replay.phases():
         with Q.shuffle_partitions(spark, _parallelism(spark)):
             _app_phase(spark, replay, path, chk)
     return store_rows(spark, path)

@@ -5,11 +5,8 @@ application is several queries connected by tables:
 
 * ingest: messages -> decoded log (file sink, exactly once); bad messages keep
   their reason and bytes, and the quarantine is a view of the log;
-* buckets: readings -> one row per (vehicle, 5 s bucket) of each micro-batch
-  (a batch aggregation inside ``foreachBatch``, combined map-side), so a
-  vehicle that sends a third of the readings reaches the state step as at
-  most one row per bucket;
-* sightings: bucket rows -> first sightings (per-vehicle state) -> staged
+* sightings: readings, cut to one per vehicle and 5 s bucket in each task ->
+  first sightings (per-vehicle state) -> staged
   table (file sink), read by both count queries, so vehicles are
   deduplicated once;
 * totals: staged sightings -> running totals per route and type (state);
@@ -25,16 +22,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from roadwatch.functions.time import bucket_ms, with_batch_time
+from roadwatch.functions.time import bucket_ms
 from roadwatch.operators.counts import COUNT_KEYS, to_count_rows, window_counts
 from roadwatch.operators.geofence import match_pois, poi_hits
-from roadwatch.operators.sightings import dedup_per_batch
 from roadwatch.operators.tables import with_expiry
 from roadwatch.schema import (
     BATCH_INTERVAL_S,
@@ -194,20 +191,13 @@ def poi_multi_stream(readings: DataFrame, pois: DataFrame) -> DataFrame:
     return match_pois(readings, pois)
 
 
-def decoded_stream(messages: DataFrame, dedup_s: int | None = 3600) -> DataFrame:
-    """The decoded message log: one row per message; bad ones keep their reason and bytes.
+def decoded_stream(messages: DataFrame) -> DataFrame:
+    """The decoded message log: one row per delivered message; bad ones keep their reason and bytes.
 
-    With ``dedup_s`` set, redelivered copies of a position that arrive within
-    ``dedup_s`` of append time collapse to one; the state then holds the
-    positions of that span. A Kafka source delivers each offset once per
-    query, so ``dedup_s=None`` (no state) suits it; replays of landed logs
-    that hold redelivered copies need the horizon.
+    Redelivered copies stay in the log, however late they or other messages arrive: the counts
+    ignore them, and the views of landed, quarantined and POI rows keep one row per position.
     """
-    m = messages
-    if dedup_s is not None:
-        m = m.withWatermark("timestamp", f"{int(dedup_s)} seconds")
-        m = m.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    d = with_decoded(m)
+    d = with_decoded(messages)
     value = F.when(F.col("reason").isNotNull(), F.col("value"))
     return d.select(
         "topic",
@@ -227,43 +217,25 @@ def readings_of_log(log: DataFrame) -> DataFrame:
     )
 
 
-def bucket_firsts_writer(
-    path: str,
-    order: Sequence[str] = READING_ORDER,
-    interval_s: int = BATCH_INTERVAL_S,
-):
-    """``foreachBatch`` function keeping one reading per (vehicle, bucket) of each micro-batch.
-
-    Only the first reading of a vehicle's bucket can be new, so this loses
-    nothing the sightings step needs. Each micro-batch lands as one file, so
-    a reader of ``path`` sees whole micro-batches in the order they were
-    written; a micro-batch that Spark reruns lands again as identical rows,
-    which the sightings step treats as repeats.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        cols = batch.columns
-        firsts = dedup_per_batch(with_batch_time(batch, interval_s), order=order)
-        firsts.select(*cols).coalesce(1).write.mode("append").parquet(path)
+def bucket_firsts(
+    readings: DataFrame, order: Sequence[str] = READING_ORDER, interval_s: int = BATCH_INTERVAL_S
+) -> DataFrame:
+    """One reading per (vehicle, bucket) of each Arrow batch: a stateless reduction before the vehicle state.
 
-    return write
+    Only the first reading of a vehicle's bucket can be new, so this loses nothing that the
+    sightings step needs, and a vehicle that sends a third of all readings reaches its state
+    as a few rows per task and bucket.
+    """
+    columns = list(dict.fromkeys(["vehicle_id", "ts_ms", *order]))
 
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.select(columns).to_pandas()
+            keys["_bucket"] = keys["ts_ms"] // (interval_s * 1000)
+            firsts = keys.sort_values(list(order), kind="stable").drop_duplicates(["vehicle_id", "_bucket"])
+            yield batch.take(pa.array(firsts.index.sort_values()))
 
-def start_bucket_stage(
-    readings: DataFrame,
-    path: str,
-    checkpoint: str,
-    order: Sequence[str] = READING_ORDER,
-    trigger: dict | None = None,
-    name: str | None = None,
-    partitions: int | None = None,
-) -> StreamingQuery:
-    """Reduce a reading stream to one row per (vehicle, bucket) per micro-batch, landing in ``path``."""
-    w = readings.writeStream.foreachBatch(bucket_firsts_writer(path, order))
-    w = w.option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    return _start(w, readings, trigger, partitions)
+    return readings.mapInArrow(reduce, readings.schema)
 
 
 def start_file_sink(

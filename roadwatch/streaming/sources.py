@@ -8,7 +8,6 @@ file source takes one slice per trigger in the order they were written.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +46,7 @@ def read_file_stream(
     spark: SparkSession,
     path: str,
     schema: T.StructType = READINGS,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream of the parquet files landing in ``path``, oldest first."""
     reader = spark.readStream.schema(schema)
@@ -56,6 +55,10 @@ def read_file_stream(
     return reader.parquet(path)
 
 
+#: Partition column of staged slices.
+SLICE = "_replay_slice"
+
+
 def slice_bounds(df: DataFrame, order: Column, slices: int) -> list[float]:
     """Values of ``order`` that cut ``df`` into ``slices`` parts of about equal size."""
     if slices <= 1:
@@ -65,29 +68,17 @@ def slice_bounds(df: DataFrame, order: Column, slices: int) -> list[float]:
     return sorted(set(keyed.approxQuantile("_order", probs, 0.001)))
 
 
-def replay_slices(
-    df: DataFrame,
-    out_dir: str,
-    order: Column,
-    bounds: list[float],
-    which: Iterable[int] | None = None,
-) -> None:
-    """Append the slices ``which`` of ``df`` (cut at ``bounds`` of ``order``) to ``out_dir``, in order.
+def stage_slices(df: DataFrame, path: str, order: Column, bounds: list[float]) -> None:
+    """Write ``df`` once, partitioned by the slice (cut at ``bounds`` of ``order``) that each row belongs to."""
+    key = order.cast("double")
+    number = F.lit(0)
+    for bound in bounds:
+        number = number + F.coalesce(key >= bound, F.lit(False)).cast("int")
+    df.withColumn(SLICE, number).write.partitionBy(SLICE).parquet(path)
 
-    Each slice is one file written by its own job, so the file source meets
-    them in time order; rows with equal ``order`` stay in one slice.
-    """
-    keyed = df.withColumn("_order", order.cast("double"))
-    edges = [None, *bounds, None]
-    indices = range(len(edges) - 1) if which is None else which
-    for i in indices:
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_order") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("_order") < hi)
-        if i == 0:
-            cond = cond | F.col("_order").isNull()
-        part = keyed.filter(cond).drop("_order")
-        part.coalesce(1).write.mode("append").parquet(out_dir)
+
+def land_slice(spark: SparkSession, staged: str, number: int, schema: T.StructType, folder: str) -> None:
+    """Append one staged slice to the folder that a stream reads."""
+    kept = T.StructType([*schema.fields, T.StructField(SLICE, T.IntegerType())])
+    rows = spark.read.schema(kept).parquet(staged).filter(F.col(SLICE) == number).drop(SLICE)
+    rows.write.mode("append").parquet(folder)

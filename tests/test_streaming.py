@@ -1,3 +1,4 @@
+import pytest
 """Stream equals batch, across triggers, stops and replayed micro-batches."""
 
 from compare import rows
@@ -31,7 +32,7 @@ def test_resume_after_a_stop_keeps_vehicle_and_total_state(spark):
     later = [(s + 100, t + 86400, *rest) for s, t, *rest in DRIVE]
     readings = drive_df(spark, DRIVE + later)
     paths = stream_jobs.replay_counts(
-        spark, readings, "drive-restart", ("total_traffic",), slices=6, stop_after=3
+        spark, readings, "drive-restart", ("total_traffic",), slices=6
     )
     _same(stream_jobs.count_rows_by_key(spark, paths["total_traffic"]), traffic.total_traffic(readings))
 
@@ -60,7 +61,7 @@ def test_a_replayed_micro_batch_leaves_the_table_unchanged(spark):
 
 def test_poi_stream_writes_every_hit_once_in_any_order(spark):
     readings = read_readings(spark, tables_dir("sf0.001"))
-    table = stream_jobs.replay_poi(spark, readings, "poi", slices=3, stop_after=1)
+    table = stream_jobs.replay_poi(spark, readings, "poi", slices=3)
     got = read_batches(spark, table, spark.read.parquet(table).drop("batch_id", "attempt").schema)
     _same(got.drop("batch_id", "expires_at"), traffic.poi_traffic(readings))
 
@@ -83,7 +84,7 @@ def test_live_application_equals_the_batch_jobs(spark):
     replay.land()
     source = read_file_stream(spark, replay.folder, MESSAGES)
     app = start_application(
-        spark, source, run, trigger={"processingTime": "1 second"}, dedup_s=3600
+        spark, source, run, trigger={"processingTime": "1 second"}
     )
     try:
         app.await_caught_up()
@@ -98,8 +99,9 @@ def test_live_application_equals_the_batch_jobs(spark):
         jobs.window_traffic_from_messages(spark, folder),
     )
     poi_schema = spark.read.parquet(app.table("poi_traffic")).drop("batch_id", "attempt").schema
-    poi = read_batches(spark, app.table("poi_traffic"), poi_schema)
-    _same(poi.drop("batch_id", "expires_at"), traffic.poi_traffic(jobs.ingest_messages(spark, folder)))
+    assert {"topic", "partition", "offset"} <= set(poi_schema.fieldNames())
+    poi = stream_jobs.poi_rows(spark, app.table("poi_traffic"))
+    _same(poi.drop("batch_id", "expires_at", "topic", "partition", "offset"), traffic.poi_traffic(jobs.ingest_messages(spark, folder)))
 
 
 def test_backfill_writes_the_three_stores_idempotently(spark):
@@ -248,3 +250,15 @@ def test_message_stream_from_a_folder_decodes_like_the_batch_job(spark):
     stream_jobs._run(Q.start_file_sink(Q.decoded_stream(source), log, posixpath.join(run, "chk")))
     _same(stream_jobs.landed_from_log(spark, log), jobs.ingest_messages(spark, folder))
     _same(stream_jobs.quarantine_from_log(spark, log), jobs.message_quarantine(spark, folder))
+
+
+@pytest.mark.parametrize("slices", [1, 4, 12])
+def test_no_message_is_lost_whatever_the_trigger_size(spark, slices):
+    """Every position is landed or quarantined, and the stores hold what the batch jobs count."""
+    from roadwatch import jobs
+
+    folder = tables_dir("sf0.001")
+    got = {r.target: r["rows"] for r in stream_jobs.traffic_app(spark, folder, slices=slices).collect()}
+    assert got["total_traffic"] == jobs.total_traffic_from_messages(spark, folder).count()
+    assert got["window_traffic"] == jobs.window_traffic_from_messages(spark, folder).count()
+    assert got["poi_traffic"] == jobs.poi_traffic_from_messages(spark, folder).count()
