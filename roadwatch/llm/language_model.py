@@ -63,8 +63,9 @@ def language_scores(documents: DataFrame, held_out: Column, id_column: str = "do
     part = F.pmod(F.xxhash64("text"), F.lit(DELETED_PART)) == 0
     role = F.when(F.coalesce(held_out, F.lit(False)), 2).when(part, 1).otherwise(0)
     rows = documents.select(F.col(id_column).alias("id"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    dealt = in_shares(rows, shares := share_count(documents))
-    ranges = range_count(shares)
+    # Words and pairs make twice as many keys as other lookups have, so shares are half as large.
+    ranges = range_count(share_count(documents))
+    dealt = in_shares(rows, shares := 2 * share_count(documents))
 
     def counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, facts = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int32)]
