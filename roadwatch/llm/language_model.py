@@ -17,17 +17,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadwatch.llm.lookup import PACKET, SHARE, answered, distinct, facts_of, in_shares, packets, range_count, share_count
+from roadwatch.llm.lookup import PACKET, SHARE, answered, distinct, facts_of, packets, share_count
 from roadwatch.llm.words import LOWER, Texts, mix, slices
 
 #: Contexts are told apart by the octave of their count; estimates are tallied in eighths of one.
 BUCKETS, FINENESS = 40, 8
 DELETED_PART = 10
 _END = np.uint64(0x5851F42D4C957F2D)
+SCORES = pa.schema(
+    [("held_out", pa.bool_()), *((n, pa.int64()) for n in ("n_tokens", "n_known", "train_tokens")), ("base_score", pa.float64()), ("score", pa.float64())]
+)
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,47 +67,54 @@ def language_scores(documents: DataFrame, held_out: Column, id_column: str = "do
     part = F.pmod(F.xxhash64("text"), F.lit(DELETED_PART)) == 0
     role = F.when(F.coalesce(held_out, F.lit(False)), 2).when(part, 1).otherwise(0)
     rows = documents.select(F.col(id_column).alias("id"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    ranges = share_count(documents)
     # Words and pairs make twice as many keys as other lookups have, so shares are half as large.
-    ranges = range_count(share_count(documents))
-    dealt = in_shares(rows, shares := 2 * share_count(documents))
-
-    def counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, facts = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int32)]
+    # Deleted texts have shares of their own, as only they are read to learn the weights. There are
+    # more of these than a tenth, so that one text with very many copies does not overfill them.
+    shares = 2 * share_count(documents)
+    every = shares + shares // 4
+    place = F.xxhash64("id", "text")
+    share = F.when(F.col("role") == 1, shares + F.pmod(place, F.lit(every - shares))).otherwise(F.pmod(place, F.lit(shares)))
+    dealt = rows.withColumn(SHARE, share.cast("int")).repartition(every, SHARE)
+
+    def keyed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of all tokens of a share, then those of all pairs, and the token offsets of its texts."""
+        words, pairs, lengths = [], [], []
         for part in slices(table):
-            words, pairs, offsets = _tokens(Texts.of(part.column("text")))
-            role = np.repeat(np.asarray(part.column("role")), np.diff(offsets))
-            own = np.stack([role < 2, role == 1], 1).astype(np.int32)
-            one = distinct(np.concatenate([words, pairs]), np.concatenate([own, own]), np.add)
-            keys.append(one[0])
-            facts.append(one[1].astype(np.int32))
-        keys, facts = distinct(np.concatenate(keys), np.concatenate(facts), np.add)
-        return keys, facts.astype(np.int32)
+            of_words, of_pairs, offsets = _tokens(Texts.of(part.column("text")))
+            words.append(of_words)
+            pairs.append(of_pairs)
+            lengths.append(np.diff(offsets))
+        return np.concatenate(words + pairs), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        return packets(key[0].as_py(), *counted(table), ranges)
-
-    def looked_up(table: pa.Table, answers: pa.Table):
-        """For each part of a share: its columns, and counts (in all, deleted) of words, contexts and pairs."""
-        known, facts = counted(table)[0], facts_of(answers, np.int32, 2).astype(np.float64)
-        for part in slices(table):
-            words, pairs, offsets = _tokens(Texts.of(part.column("text")))
-            one, places = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-            both = facts[np.searchsorted(known, one)][places]
-            word, pair = both[: len(words)], both[len(words) :]
-            # The first word's context is the end mark, which closes every text.
-            context = np.concatenate([word[offsets[1] - 1 : offsets[1]], word[:-1]])
-            yield part, offsets, word, context, pair
+        keys, offsets = keyed(table)
+        role = np.tile(np.repeat(np.asarray(table.column("role")), np.diff(offsets)), 2)
+        return packets(key[0].as_py(), *distinct(keys, np.stack([role < 2, role == 1], 1).astype(np.int32), np.add), ranges)
+
+    def looked_up(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
+        """Token offsets of a share's texts, and counts (in all, deleted) of each token, its context and the pair."""
+        keys, offsets = keyed(table)
+        places = np.unique(keys, return_inverse=True)[1]
+        word, pair = np.split(facts_of(answers, np.int32, 2)[places], 2)
+        # The first word's context is the end mark, which closes every text.
+        return offsets, word, np.concatenate([word[offsets[1] - 1 : offsets[1]], word[:-1]]), pair
 
     def tally(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        """How often deleted texts show each combination of estimates, rounded to fractions of an octave."""
-        seen = [np.zeros((0, 3), np.int64)]
-        for part, offsets, word, context, pair in looked_up(table, answers) if answers.num_rows else ():
-            own = np.repeat(np.asarray(part.column("role")) == 1, np.diff(offsets))
-            word, context, pair = ((x[:, 0] - x[:, 1])[own] for x in (word, context, pair))
-            fine = [np.where(x > 0, np.round(FINENESS * np.log2(np.maximum(x, 1e-9))), -9999) for x in (pair / np.maximum(context, 1), word)]
-            seen.append(np.stack([_bucket(context), *fine], 1).astype(np.int64))
-        cells, times = np.unique(np.concatenate(seen), axis=0, return_counts=True)
-        return pa.table([*cells.T, times], ["bucket", "pair", "word", "times"])
+        """How often deleted texts show each combination of estimates, rounded to fractions of an octave.
+
+        Share -1 has the sizes of the vocabulary, whose sums become a row of bucket -1.
+        """
+        names = ["bucket", "pair", "word", "times"]
+        if key[0].as_py() < 0:
+            sizes = sum(np.frombuffer(x.as_py(), np.int64) for x in answers.column("facts"))
+            return pa.table([[-1], *sizes[:, None]], names)
+        if key[0].as_py() < shares:
+            return pa.table([np.zeros(0, np.int64)] * 4, names)
+        word, context, pair = (x[:, 0] - x[:, 1] for x in looked_up(table, answers)[1:])
+        fine = [np.where(x > 0, np.round(FINENESS * np.log2(np.maximum(x, 1e-9))), -9999) for x in (pair / np.maximum(context, 1), word)]
+        cells, times = np.unique(np.stack([_bucket(context), *fine], 1).astype(np.int64), axis=0, return_counts=True)
+        return pa.table([*cells.T, times], names)
 
     def model(key: tuple, table: pa.Table) -> pa.Table:
         data = {n: np.asarray(table.column(n)) for n in ("bucket", "pair", "word", "times")}
@@ -112,37 +123,35 @@ def language_scores(documents: DataFrame, held_out: Column, id_column: str = "do
         value = lambda x: np.where(x == -9999, 0, 2.0 ** (x / FINENESS))
         rows = np.stack([data["bucket"], value(data["pair"]), value(data["word"]), data["times"]], 1)[~sums]
         out = np.concatenate([[tokens, words], learn(rows, tokens - deleted, words).ravel()])
-        return pa.table({"facts": pa.array([out.tobytes()], pa.binary())})
+        return pa.table({"model": pa.array([out.tobytes()], pa.binary())})
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        ours = pc.less(answers.column("key_range"), 0)
-        learned = np.frombuffer(answers.filter(ours).column("facts")[0].as_py(), np.float64)
+        if not table.num_rows:
+            return SCORES.empty_table().add_column(0, "id", table.column("id"))
+        learned = np.frombuffer(answers.column("model")[0].as_py(), np.float64)
         tokens, words, weights = learned[0], learned[1], learned[2:].reshape(BUCKETS, 3)
-        out = []
-        for part, offsets, word, context, pair in looked_up(table, answers.filter(pc.invert(ours))):
-            word, context, pair = word[:, 0], context[:, 0], pair[:, 0]
-            mixed = weights[_bucket(context)]
-            chance = mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(tokens, 1) + mixed[:, 2] / (words + 1)
-            sums = lambda x: np.add.reduceat(x, offsets[:-1])
-            role = np.asarray(part.column("role"))
-            out.append(pa.table({
-                "id": part.column("id"), "held_out": role == 2, "n_tokens": np.diff(offsets), "n_known": sums((word > 0).astype(np.int64)),
-                "train_tokens": np.full(len(role), int(tokens)), "base_score": sums(np.log10((word + 1) / (tokens + words + 1))), "score": sums(np.log10(chance)),
-            }))
-        return pa.concat_tables(out)
+        offsets, *counts = looked_up(table, answers)
+        word, context, pair = (x[:, 0] for x in counts)
+        bucket = _bucket(context)
+        chance = weights[bucket, 0] * pair / np.maximum(context, 1)
+        chance += weights[bucket, 1] * word / max(tokens, 1)
+        chance += weights[bucket, 2] / (words + 1)
+        sums = lambda x: np.add.reduceat(x, offsets[:-1])
+        role = np.asarray(table.column("role"))
+        return pa.table({
+            "id": table.column("id"), "held_out": role == 2, "n_tokens": np.diff(offsets), "n_known": sums((word > 0).astype(np.int64)),
+            "train_tokens": np.full(len(role), int(tokens)), "base_score": sums(np.log10((word + 1) / (tokens + words + 1))), "score": sums(np.log10(chance)),
+        })
 
     asked = dealt.groupBy(SHARE).applyInArrow(ask, PACKET)
-    counts = answered(asked, np.int32, 2, np.add, lambda _, whole: whole.astype(np.int32), summary=_vocabulary)
+    # Dealt once here; both steps below read the same shuffle.
+    counts = answered(asked, np.int32, 2, np.add, lambda _, whole: whole.astype(np.int32), summary=_vocabulary).repartition(every, SHARE)
     cells = "bucket long, pair long, word long, times long"
     tallied = dealt.groupBy(SHARE).cogroup(counts.groupBy(SHARE)).applyInArrow(tally, cells)
     tallied = tallied.groupBy("bucket", "pair", "word").agg(F.sum("times").alias("times"))
-    sizes = counts.filter("summary is not null").select(F.lit(-1).cast("long").alias("bucket"), *(F.col("summary")[i].alias(n) for i, n in enumerate(("pair", "word", "times"))))
-    sizes = sizes.groupBy("bucket").agg(*(F.sum(n).alias(n) for n in ("pair", "word", "times")))
-    learned = tallied.union(sizes).groupBy(F.lit(0).alias("one")).applyInArrow(model, "facts binary")
-    to_all = learned.select(F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias(SHARE), F.lit(-1).alias("key_range"), "facts")
-    given = counts.drop("summary").unionByName(to_all)
-    kind = dict(rows.dtypes)["id"]
-    schema = f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    learned = tallied.groupBy(F.lit(0).alias("one")).applyInArrow(model, "model binary")
+    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), *from_arrow_schema(SCORES)])
+    given = counts.withColumn("model", learned.scalar())
     scored = dealt.groupBy(SHARE).cogroup(given.groupBy(SHARE)).applyInArrow(score, schema)
     return scored.withColumnRenamed("id", id_column)
 

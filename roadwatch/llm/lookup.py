@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Column that names a row's share.
 SHARE = "text_share"
+#: Keys that one step of a lookup combines; more are taken in several steps, which bounds a task's memory.
+STEP_KEYS = 1 << 19
 PACKET = f"{SHARE} int, key_range int, keys binary, facts binary"
 ANSWER = f"{SHARE} int, key_range int, facts binary"
 
@@ -52,11 +54,21 @@ def from_planes(data: bytes, dtype: type, width: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).reshape(-1, width)
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, which have fewer bytes that are not zero."""
+    return planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _from_steps(data: bytes) -> np.ndarray:
+    """Keys that ``_steps`` wrote."""
+    return np.cumsum(from_planes(data, np.uint64, 1)[:, 0], dtype=np.uint64)
+
+
 def distinct(keys: np.ndarray, facts: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys, and the combined facts (one row per key) of each."""
     if not len(keys):
         return keys, facts
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[first], combine.reduceat(facts[order], first, axis=0)
@@ -71,7 +83,7 @@ def packets(share: int, keys: np.ndarray, facts: np.ndarray, ranges: int) -> pa.
         {
             SHARE: pa.array([share] * len(full), pa.int32()),
             "key_range": pa.array([r for r, _, _ in full], pa.int32()),
-            "keys": pa.array([keys[a:b].tobytes() for _, a, b in full], pa.binary()),
+            "keys": pa.array([_steps(keys[a:b]) for _, a, b in full], pa.binary()),
             "facts": pa.array([planes(facts[a:b]) for _, a, b in full], pa.binary()),
         }
     )
@@ -83,25 +95,35 @@ def answered(
     """For each packet the combined facts of its keys over all packets.
 
     ``reply(own, whole)`` turns a packet's own and the combined facts into what is sent
-    back; by default that is the combined facts. ``summary(keys, whole)``, whole numbers that
-    describe all distinct keys of one range, adds a column ``summary`` that one packet a range fills.
+    back; by default that is the combined facts. ``summary(keys, whole)`` gives whole numbers
+    that describe distinct keys; their sums over each range are sent to share -1.
     """
 
     def meet(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-        own = np.concatenate([from_planes(x, dtype, width) for x in table.column("facts").to_pylist()]).astype(np.int64)
-        keys = np.concatenate(parts)
-        known, whole = distinct(keys, own, combine)
-        found = whole[np.searchsorted(known, keys)]
-        found = found if reply is None else reply(own, found)
-        cuts = np.cumsum([0, *map(len, parts)])
-        out = [planes(found[a:b]) for a, b in zip(cuts, cuts[1:])]
-        columns = {SHARE: table.column(SHARE), "key_range": table.column("key_range"), "facts": pa.array(out, pa.binary())}
+        keys = [_from_steps(x.as_py()) for x in table.column("keys")]
+        facts = [from_planes(x.as_py(), dtype, width) for x in table.column("facts")]
+        longest, steps = max(keys, key=len), sum(map(len, keys)) // STEP_KEYS + 1
+        edges = longest[np.arange(1, steps) * len(longest) // steps]
+        cuts = [[0, *np.searchsorted(x, edges).tolist(), len(x)] for x in keys]
+        found, sums = [[] for _ in keys], []
+        for step in range(steps):
+            ours = [slice(c[step], c[step + 1]) for c in cuts]
+            asked_for = np.concatenate([x[at] for x, at in zip(keys, ours)])
+            own = np.concatenate([x[at] for x, at in zip(facts, ours)]).astype(np.int64)
+            known, whole = distinct(asked_for, own, combine)
+            answer = whole[np.searchsorted(known, asked_for)]
+            answer = answer if reply is None else reply(own, answer)
+            for parts, part in zip(found, np.split(answer, np.cumsum([at.stop - at.start for at in ours])[:-1])):
+                parts.append(part.copy())
+            if summary is not None:
+                sums.append(summary(known, whole))
+        shares, out = table.column(SHARE).to_pylist(), [planes(np.concatenate(parts)) for parts in found]
         if summary is not None:
-            columns["summary"] = pa.array([summary(known, whole)] + [None] * (len(out) - 1), pa.list_(pa.int64()))
-        return pa.table(columns)
+            shares, out = [*shares, -1], [*out, np.sum(sums, 0, dtype=np.int64).tobytes()]
+        key_range = pa.array([table.column("key_range")[0].as_py()] * len(out), pa.int32())
+        return pa.table({SHARE: pa.array(shares, pa.int32()), "key_range": key_range, "facts": pa.array(out, pa.binary())})
 
-    return asked.groupBy("key_range").applyInArrow(meet, ANSWER + ", summary array<long>" * (summary is not None))
+    return asked.groupBy("key_range").applyInArrow(meet, ANSWER)
 
 
 def facts_of(answers: pa.Table, dtype: type, width: int) -> np.ndarray:
