@@ -1,31 +1 @@
-"""Scalar column functions: event time, stamps, coordinates and distance."""
-
-from roadwatch.functions.geo import (
-    haversine_km,
-    may_be_within,
-    parse_coordinate,
-    parse_coordinates,
-    with_distance,
-)
-from roadwatch.functions.time import (
-    bucket_ms,
-    bucket_ts,
-    ceil_to_grid,
-    stamp,
-    utc_day,
-    with_batch_time,
-)
-
-__all__ = [
-    "bucket_ms",
-    "bucket_ts",
-    "ceil_to_grid",
-    "haversine_km",
-    "may_be_within",
-    "parse_coordinate",
-    "parse_coordinates",
-    "stamp",
-    "utc_day",
-    "with_batch_time",
-    "with_distance",
-]
+"""Column expressions of the telemetry application."""

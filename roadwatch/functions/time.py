@@ -50,11 +50,3 @@ def stamp(df: DataFrame, ts: str = "batch_ts", clock: str = "event") -> DataFram
     else:
         raise ValueError(f"clock must be 'event' or 'processing', not {clock!r}")
     return df.withColumn("timestamp", t).withColumn("recorddate", utc_day(F.col("timestamp")))
-
-
-def ceil_to_grid(ts: Column, every_s: int) -> Column:
-    """The first instant at or after ``ts`` on a grid of ``every_s`` seconds since the epoch."""
-    step = int(every_s) * 1_000_000
-    us = F.unix_micros(ts)
-    up = us + F.pmod(F.lit(step) - F.pmod(us, F.lit(step)), F.lit(step))
-    return F.timestamp_micros(up)

@@ -218,12 +218,15 @@ def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_traffic_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals of newly seen vehicles computed from the raw message log."""
-    return traffic.total_traffic(ingest_messages(spark, tables_dir), order=MESSAGE_ORDER)
+    # Copies of a message share its bucket, so the counts need no pass to remove them.
+    readings = avro.landed_readings(read_messages(spark, tables_dir), dedup=False)
+    return traffic.total_traffic(readings, order=MESSAGE_ORDER)
 
 
 def window_traffic_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts of newly seen vehicles computed from the raw message log."""
-    return traffic.window_traffic(ingest_messages(spark, tables_dir), order=MESSAGE_ORDER)
+    readings = avro.landed_readings(read_messages(spark, tables_dir), dedup=False)
+    return traffic.window_traffic(readings, order=MESSAGE_ORDER)
 
 
 def poi_traffic_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,59 +1 @@
 """DataFrame operators of the telemetry application."""
-
-from roadwatch.operators.counts import (
-    batch_counts,
-    running_totals,
-    to_count_rows,
-    total_runs,
-    window_counts,
-)
-from roadwatch.operators.expand import repeat_rows
-from roadwatch.operators.geofence import (
-    fence_cells,
-    match_pois,
-    poi_hits,
-    route_type_match,
-    within_radius,
-)
-from roadwatch.operators.sightings import (
-    dedup_per_batch,
-    first_sightings,
-    flag_new_buckets,
-    seen_flags,
-    vehicle_activity_runs,
-)
-from roadwatch.operators.tables import (
-    latest_by_key,
-    live_instants,
-    live_rows,
-    live_rows_at,
-    one_per_key,
-    with_expiry,
-)
-from roadwatch.operators.validation import failed_readings
-
-__all__ = [
-    "batch_counts",
-    "dedup_per_batch",
-    "failed_readings",
-    "fence_cells",
-    "first_sightings",
-    "flag_new_buckets",
-    "latest_by_key",
-    "live_instants",
-    "live_rows",
-    "live_rows_at",
-    "match_pois",
-    "one_per_key",
-    "poi_hits",
-    "repeat_rows",
-    "route_type_match",
-    "running_totals",
-    "seen_flags",
-    "to_count_rows",
-    "total_runs",
-    "vehicle_activity_runs",
-    "window_counts",
-    "within_radius",
-    "with_expiry",
-]

@@ -124,36 +124,23 @@ def seen_flags(
 ) -> DataFrame:
     """Every reading with ``batch_ts`` and ``seen`` (not new); repeats are kept.
 
-    Of identical repeated rows at most one is new. Copies are first counted per
-    distinct row, the new row of each new bucket is found on those distinct
-    rows, and the copies are emitted again at the end, so a row delivered many
-    times is never sorted or buffered as a group.
+    Of identical repeated rows at most one is new. Readings are matched with the
+    first sightings on vehicle and bucket. All others are seen as they stand; the
+    few that match are counted, and their copies emitted again in chunks.
     """
     r = with_batch_time(readings, interval_s)
     cols = list(r.columns)
-    distinct = r.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = dedup_per_batch(distinct, order=order, columns=cols)
-    new_rows = (
-        flag_new_buckets(buckets, idle_s=idle_s)
-        .filter(F.col("is_new"))
-        .select(
-            F.col("vehicle_id").alias("_vid"),
-            F.col("batch_ts").alias("_bts"),
-            F.struct(*cols).alias("_first"),
-        )
+    firsts = first_sightings(r, idle_s=idle_s, order=order, columns=cols).select(
+        F.col("vehicle_id").alias("_vid"), F.col("batch_ts").alias("_bts"), F.struct(*cols).alias("_first")
     )
-    joined = distinct.join(
-        new_rows,
-        distinct["vehicle_id"].eqNullSafe(new_rows["_vid"])
-        & (distinct["batch_ts"] == new_rows["_bts"]),
-        "left",
+    same_bucket = F.col("vehicle_id").eqNullSafe(F.col("_vid")) & (F.col("batch_ts") == F.col("_bts"))
+    matched = r.join(firsts, same_bucket, "left").withColumn(
+        "_is_first", F.coalesce(F.struct(*cols) == F.col("_first"), F.lit(False))
     )
-    joined = joined.withColumn(
-        "_is_new", F.coalesce(F.struct(*cols) == F.col("_first"), F.lit(False))
-    ).select(*cols, "_n", "_is_new")
-    out = repeat_rows(joined, "_n", copy_col="_copy", spread=["vehicle_id", "batch_ts", "seq"])
-    seen = ~(F.col("_is_new") & (F.col("_copy") == 0))
-    return out.select(*cols, seen.alias("seen"))
+    others = matched.filter(~F.col("_is_first")).select(*cols, F.lit(True).alias("seen"))
+    copies = matched.filter("_is_first").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    copies = repeat_rows(copies, "_n", copy_col="_copy", spread=["vehicle_id", "batch_ts"])
+    return others.unionByName(copies.select(*cols, (F.col("_copy") > 0).alias("seen")))
 
 
 def vehicle_activity_runs(

@@ -4,8 +4,8 @@ A message value is one zero byte, a 4-byte big-endian schema id, and one
 binary-encoded Avro record of the wire schema (``roadwatch.schema.WIRE_FIELDS``):
 five strings, a long and two doubles. The frame checks (null value, magic
 byte, header length) are Spark expressions; only the record body goes to an
-Arrow-batched pandas UDF, which reads the eight fields of this one fixed
-schema. Decoding is stateless, so it runs the same on a table and a stream.
+Arrow UDF, which reads each of the eight fields of this one fixed schema
+for a whole batch of records at once. Decoding is stateless, so it runs the same on a table and a stream.
 
 When the cluster has the ``spark-avro`` package, ``from_avro`` over
 ``substring(value, 6)`` does the same job on the JVM; the UDF keeps the
@@ -17,7 +17,9 @@ from __future__ import annotations
 import struct
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,79 +48,87 @@ _DECODED = T.StructType(
     ]
 )
 
-_DOUBLE = "<d"
-
-
-class _Malformed(ValueError):
-    pass
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    """Zig-zag varint of at most 10 bytes."""
-    n = 0
-    shift = 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise _Malformed("bad varint")
-        b = buf[pos]
-        pos += 1
-        n |= (b & 0x7F) << shift
-        shift += 7
-        if not b & 0x80:
-            break
-    if n >> 64:
-        raise _Malformed("varint overflow")
-    return (n >> 1) ^ -(n & 1), pos
-
-
-def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
-    size, pos = _read_long(buf, pos)
-    end = pos + size
-    if size < 0 or end > len(buf):
-        raise _Malformed("bad string length")
-    try:
-        return buf[pos:end].decode("utf-8"), end
-    except UnicodeDecodeError as exc:
-        raise _Malformed("bad utf-8") from exc
-
-
-def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
-    if pos + 8 > len(buf):
-        raise _Malformed("short double")
-    return struct.unpack_from(_DOUBLE, buf, pos)[0], pos + 8
-
-
-def decode_record(body: bytes) -> tuple | None:
-    """One wire record from exactly ``body``; None if it is not exactly one record."""
-    try:
-        pos = 0
-        strings = []
-        for _ in range(5):
-            s, pos = _read_string(body, pos)
-            strings.append(s)
-        ts, pos = _read_long(body, pos)
-        speed, pos = _read_double(body, pos)
-        fuel, pos = _read_double(body, pos)
-    except _Malformed:
-        return None
-    if pos != len(body):
-        return None
-    return (*strings, ts, speed, fuel)
-
-
-def _decode_series(bodies: pd.Series) -> pd.DataFrame:
-    rows = []
-    empty = (False, None, None, None, None, None, None, None, None)
-    for body in bodies:
-        rec = decode_record(bytes(body)) if body is not None else None
-        rows.append(empty if rec is None else (True, *rec))
-    return pd.DataFrame(rows, columns=_DECODED.fieldNames())
+_TYPES = {T.StringType(): pa.string(), T.LongType(): pa.int64(), T.DoubleType(): pa.float64()}
+
+
+class _Records:
+    """Reads the same field of many records at a time; ``ok`` marks those that are well-formed so far."""
+
+    def __init__(self, bodies: pa.Array):
+        given = bodies.is_valid()
+        bodies = bodies.cast(pa.large_binary()).fill_null(b"")
+        _, ends, data = bodies.buffers()
+        offsets = np.frombuffer(ends, np.int64)[bodies.offset : bodies.offset + len(bodies) + 1] if len(bodies) else np.zeros(1, np.int64)
+        raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None else np.zeros(0, np.uint8)
+        # Spare bytes, so that a record which has dropped out can be read as if it lay at the start.
+        self.raw = np.append(raw, np.zeros(8, np.uint8))
+        self.at, self.end = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
+        self.ok = given.to_numpy(zero_copy_only=False).astype(bool)
+
+    def long(self) -> np.ndarray:
+        """Zig-zag varints of at most 10 bytes and 64 bits."""
+        bits, unread = np.zeros(len(self.ok), np.uint64), self.ok.copy()
+        for shift in range(0, 70, 7):
+            self.ok &= ~unread | (self.at < self.end)
+            unread &= self.ok
+            byte = np.where(unread, self.raw[np.where(unread, self.at, 0)], 0).astype(np.uint64)
+            if shift == 63:
+                self.ok &= byte <= 1
+            bits |= (byte & np.uint64(127)) << np.uint64(shift)
+            self.at = self.at + unread
+            unread &= byte > 127
+            if not unread.any():
+                break
+        return (bits >> np.uint64(1)).view(np.int64) ^ -(bits & np.uint64(1)).view(np.int64)
+
+    def double(self) -> np.ndarray:
+        self.ok &= self.at + 8 <= self.end
+        start = np.where(self.ok, self.at, 0)
+        self.at = self.at + 8
+        return self.raw[start[:, None] + np.arange(8)].view("<f8")[:, 0]
+
+    def string(self) -> pa.Array:
+        size = self.long()
+        self.ok &= (size >= 0) & (size <= self.end - self.at)
+        size = np.where(self.ok, size, 0)
+        ends = np.append(0, np.cumsum(size))
+        data = self.raw[np.arange(ends[-1]) + np.repeat(self.at - ends[:-1], size)]
+        self.at = self.at + size
+        buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]
+        values = pa.Array.from_buffers(pa.large_binary(), len(size), buffers)
+        try:
+            return values.cast(pa.string())
+        except pa.ArrowInvalid:
+            return self._readable(values)
+
+    def _readable(self, values: pa.Array) -> pa.Array:
+        """The values that are UTF-8, found by halves; the records of others drop out."""
+        keep, parts = np.ones(len(values), bool), [(0, len(values))]
+        while parts:
+            a, b = parts.pop()
+            try:
+                values[a:b].cast(pa.string())
+            except pa.ArrowInvalid:
+                keep[a] = b - a > 1
+                parts += [(a, (a + b) // 2), ((a + b) // 2, b)] if b - a > 1 else []
+        self.ok &= keep
+        return pc.if_else(pa.array(keep), values, pa.scalar(b"", pa.large_binary())).cast(pa.string())
+
+
+def decode_records(bodies: pa.Array) -> pa.Array:
+    """One wire record from each body; ``ok`` is false, and the rest null, where a body is not exactly one record."""
+    records = _Records(bodies)
+    read = {T.StringType(): records.string, T.LongType(): records.long, T.DoubleType(): records.double}
+    fields = [read[f.dataType]() for f in _DECODED.fields[1:]]
+    ok = pa.array(records.ok & (records.at == records.end))
+    columns = [pc.if_else(ok, pa.array(x), pa.scalar(None, _TYPES[f.dataType])) for x, f in zip(fields, _DECODED.fields[1:])]
+    return pa.StructArray.from_arrays([ok, *columns], _DECODED.fieldNames())
 
 
 # Marked non-deterministic only so that Catalyst keeps the decoded struct in
 # one projection: a filter on it is then not pushed below with a second copy
 # of the UDF, and each message is decoded once.
-_decode_bodies = F.pandas_udf(_decode_series, _DECODED).asNondeterministic()
+_decode_bodies = F.arrow_udf(decode_records, _DECODED).asNondeterministic()
 
 
 def frame_problem(value: Column) -> Column:
@@ -168,9 +178,9 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """Message positions that do not decode: topic, partition, offset, reason, value."""
-    m = distinct_positions(messages) if dedup else messages
-    x = with_decoded(m).filter(F.col("reason").isNotNull())
-    return x.select("topic", "partition", "offset", "reason", "value")
+    x = with_decoded(messages).filter(F.col("reason").isNotNull())
+    x = x.select("topic", "partition", "offset", "reason", "value")
+    return distinct_positions(x) if dedup else x
 
 
 def landed_readings(messages: DataFrame, dedup: bool = True) -> DataFrame:
@@ -183,7 +193,7 @@ def landed_readings(messages: DataFrame, dedup: bool = True) -> DataFrame:
 def encode_record(fields: tuple, schema_id: int = 1) -> bytes:
     """Frame one wire record: zero byte, big-endian schema id, binary Avro body.
 
-    The inverse of ``decode_record``; used to publish readings and in round-trip checks.
+    The inverse of ``decode_records``; used to publish readings and in round-trip checks.
     """
 
     def long_bytes(v: int) -> bytes:
@@ -204,5 +214,5 @@ def encode_record(fields: tuple, schema_id: int = 1) -> bytes:
         raw = s.encode("utf-8")
         body += long_bytes(len(raw)) + raw
     body += long_bytes(int(fields[5]))
-    body += struct.pack(_DOUBLE, float(fields[6])) + struct.pack(_DOUBLE, float(fields[7]))
+    body += struct.pack("<dd", float(fields[6]), float(fields[7]))
     return bytes(body)

@@ -1,8 +1,8 @@
 """Batch sources: the landed tables of the application, read with explicit schemas.
 
 Each reader takes the folder that holds the tables. Nothing is inferred:
-the columns and types are those of ``roadwatch.schema``, so a drifted file
-fails at read time instead of producing wrong counts.
+the columns and types are those of ``roadwatch.schema``, and a table that lacks
+one or holds another type raises instead of producing wrong counts.
 """
 
 from __future__ import annotations
@@ -31,9 +31,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read one parquet table of the folder, with ``schema`` when given."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    """Read one parquet table of the folder; with ``schema``, exactly its columns, which the table must have."""
+    path = table_path(tables_dir, name)
+    found = spark.read.parquet(path)
+    if schema is None:
+        return found
+    types = {f.name: f.dataType for f in found.schema}
+    drifted = [f"{f.name} {f.dataType.simpleString()}" for f in schema if types.get(f.name) != f.dataType]
+    if drifted:
+        raise ValueError(f"{path} does not have the columns {', '.join(drifted)}; it has {found.schema.simpleString()}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadwatch.schema import MESSAGE_ORDER
 from roadwatch.streaming import queries as Q
 from roadwatch.streaming.sources import read_file_stream
+from roadwatch.streaming.workdir import path_exists
 
 #: Columns that name a message's place in the log; copies of one message share them.
 POSITION = ("topic", "partition", "offset")
@@ -58,10 +59,7 @@ def _wait_for_log(spark: SparkSession, path: str, query: StreamingQuery) -> None
 
 def _wait_for_files(spark: SparkSession, path: str, query: StreamingQuery) -> None:
     """Wait until ``path`` exists, so a file-stream reader can be started on it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    while not fs.exists(hadoop_path):
+    while not path_exists(spark, path):
         if query.exception() is not None:
             raise query.exception()
         time.sleep(0.5)

@@ -19,9 +19,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from roadwatch.operators.tables import latest_by_key
+from roadwatch.streaming.workdir import path_exists
 
 BATCH_ID = "batch_id"
 ATTEMPT = "attempt"
@@ -65,7 +65,7 @@ def cassandra_writer(
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row of the latest attempt of each batch written to a table, with its ``batch_id``."""
+    """Every row of the latest attempt of each batch written to a table, with its ``batch_id``; none before the first write."""
     full = T.StructType(
         [
             *schema.fields,
@@ -73,10 +73,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             T.StructField(ATTEMPT, T.StringType()),
         ]
     )
-    try:
-        writes = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], T.StructType([*schema.fields, full[BATCH_ID]]))
+    writes = spark.read.schema(full).parquet(path)
     last = writes.groupBy(BATCH_ID).agg(F.max(ATTEMPT).alias(ATTEMPT))
     return writes.join(last, [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
 
@@ -91,48 +90,3 @@ def current_rows(
     """Last write per key of a batch-partitioned table: later batches win, then greater ``order``."""
     writes = read_batches(spark, path, schema)
     return latest_by_key(writes, keys, [BATCH_ID, *order], columns=schema.fieldNames())
-
-
-def snapshot_current(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    keys: Sequence[str],
-    order: Sequence[str],
-    snapshots: str,
-) -> tuple[str, int]:
-    """Write the current contents of a store as a snapshot covering every batch written so far.
-
-    Returns the snapshot folder and the last batch id it covers. The snapshot
-    is a new folder; nothing is overwritten.
-    """
-    writes = read_batches(spark, path, schema)
-    upto = writes.agg(F.max(BATCH_ID)).first()[0]
-    upto = -1 if upto is None else int(upto)
-    covered = writes.filter(F.col(BATCH_ID) <= upto)
-    current = latest_by_key(covered, keys, [BATCH_ID, *order], columns=[*schema.fieldNames(), BATCH_ID])
-    out = f"{snapshots.rstrip('/')}/upto={upto}-{uuid.uuid4().hex[:8]}"
-    current.write.mode("errorifexists").parquet(out)
-    return out, upto
-
-
-def current_rows_from_snapshot(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    keys: Sequence[str],
-    order: Sequence[str],
-    snapshot: str,
-    upto: int,
-) -> DataFrame:
-    """Current contents of a store from a snapshot and the batches written after it.
-
-    Equal to ``current_rows`` over the whole history; only the batches after
-    ``upto`` are read from the store, the filter on the batch partition
-    column pruning the rest.
-    """
-    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-    snap = spark.read.schema(full).parquet(snapshot)
-    newer = read_batches(spark, path, schema).filter(F.col(BATCH_ID) > upto)
-    both = snap.unionByName(newer)
-    return latest_by_key(both, keys, [BATCH_ID, *order], columns=schema.fieldNames())

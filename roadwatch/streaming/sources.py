@@ -8,13 +8,15 @@ file source takes one slice per trigger in the order they were written.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.schema import MESSAGES, READINGS, TOPIC
 
+#: Messages one trigger takes from the log unless the caller says otherwise.
+MAX_OFFSETS_PER_TRIGGER = 10_000_000
+
 
 def read_message_stream(
     spark: SparkSession,
@@ -27,7 +29,8 @@ def read_message_stream(
 
     ``fmt="kafka"`` subscribes to ``topic`` on the brokers named by ``source``
     (needs the Kafka connector on the cluster); ``fmt="parquet"`` reads a
-    folder of message files with the message-log columns.
+    folder of message files with the message-log columns. A trigger takes at most
+    ``maxOffsetsPerTrigger`` messages, so that a first start works through the backlog in steps.
     """
     if fmt == "kafka":
         reader = (
@@ -36,6 +39,7 @@ def read_message_stream(
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "true")
+            .option("maxOffsetsPerTrigger", str(MAX_OFFSETS_PER_TRIGGER))
         )
         df = reader.options(**options).load()
         return df.select(*MESSAGES.fieldNames())

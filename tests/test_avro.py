@@ -1,5 +1,8 @@
 """Framed-message decoding: the worked frame, round trips, broken frames, and the message table."""
 
+import math
+
+import pyarrow as pa
 import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from roadwatch.schema import MESSAGES
 from roadwatch.sources.avro import (
     decode_readings,
-    decode_record,
+    decode_records,
     encode_record,
     landed_readings,
     quarantine,
@@ -18,24 +21,44 @@ FRAME = bytes.fromhex(
     "00" "00000001" "0241" "06427573" "0e526f7574652d31" "142d39362e353934323135"
     "1033342e3036343534" "80d08fa59863" "0000000000004940" "0000000000003440"
 )
-RECORD = ("A", "Bus", "Route-1", "-96.594215", "34.06454", 1704067200000, 50.0, 20.0)
+RECORD = (True, "A", "Bus", "Route-1", "-96.594215", "34.06454", 1704067200000, 50.0, 20.0)
+
+
+def decode(*bodies):
+    return [tuple(r.values()) for r in decode_records(pa.array(bodies, pa.binary())).to_pylist()]
 
 
 def test_worked_frame():
-    assert decode_record(FRAME[5:]) == RECORD
-    assert encode_record(RECORD) == FRAME
+    assert decode(FRAME[5:]) == [RECORD]
+    assert encode_record(RECORD[1:]) == FRAME
 
 
 @pytest.mark.parametrize(
     "rec",
     [
-        RECORD,
+        RECORD[1:],
         ("VEH-Éx" + "j" * 300, "Car", "Route-9", "", "NaN", -5, -1.0, 255.0),
         ("v", "", "", "1e3", " 2 ", 2**62, float("inf"), 0.0),
     ],
 )
 def test_round_trip(rec):
-    assert decode_record(encode_record(rec)[5:]) == rec
+    assert decode(encode_record(rec)[5:]) == [(True, *rec)]
+
+
+def test_values_are_exact_beside_malformed_records():
+    # Made-up records: a long that no double holds, a speed that is no number, and broken bodies.
+    exact = ("v", "é", "", "", "", 2**53 + 1, math.nan, 1.0)
+    body = encode_record(exact)[5:]
+    long_end = b"\x00" * 5 + b"\xff" * 9
+    got = decode(
+        body, None, b"", body[:-1], body + b"\x00", body.replace("é".encode(), b"\xc3\xc3"), b"\x01" + body,
+        long_end + b"\x01" + bytes(16), long_end + b"\x02" + bytes(16), body,
+    )
+    for i in (0, 9):
+        assert got[i][:7] == (True, *exact[:6]) and math.isnan(got[i][7]) and got[i][8] == 1.0
+    assert got[7][:7] == (True, "", "", "", "", "", -(2**63))
+    assert [g for i, g in enumerate(got) if i not in (0, 7, 9)] == [(False, *[None] * 8)] * 7
+    assert decode() == []
 
 
 def _messages(spark, values):

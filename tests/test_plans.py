@@ -1,10 +1,12 @@
 """Shapes of the physical plans that the scale design relies on."""
 
+import pytest
 from conftest import tables_dir
 
 from roadwatch import jobs
 from roadwatch.plans.traffic import count_sightings
 from roadwatch.sources.tables import read_readings
+from roadwatch.streaming.workdir import new_run_dir
 
 
 def _plan(df) -> str:
@@ -45,3 +47,18 @@ def test_store_compaction_combines_map_side(spark):
     plan = _plan(jobs.total_writes_current(spark, tables_dir("sf0.001")))
     assert "partial_max_by" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_bad_messages_are_shuffled_and_counts_skip_the_position_dedup(spark):
+    plan = _plan(jobs.message_quarantine(spark, tables_dir("sf0.001")))
+    assert plan.index("Exchange") < plan.index("Filter") < plan.index("ArrowEvalPython"), "the filter runs before the shuffle"
+    assert _plan(jobs.total_traffic_from_messages(spark, tables_dir("sf0.001"))).count("any_value") == 0
+
+
+def test_a_drifted_table_raises(spark):
+    readings = read_readings(spark, tables_dir("sf0.001"))
+    for drifted in (readings.withColumnRenamed("vehicle_id", "vehicle"), readings.withColumn("seq", readings["seq"].cast("string"))):
+        folder = new_run_dir(spark, "drifted")
+        drifted.limit(5).write.parquet(f"{folder}/sensor_readings.parquet")
+        with pytest.raises(ValueError, match="vehicle_id|seq"):
+            read_readings(spark, folder)

@@ -211,24 +211,14 @@ def test_partition_setting_applies_only_while_queries_start(spark):
     assert spark.conf.get(key) == before
 
 
-def test_current_rows_from_a_snapshot_equal_the_whole_history(spark):
-    from roadwatch.streaming.sinks import current_rows, current_rows_from_snapshot, snapshot_current
-
-    # Made-up count rows written over three micro-batches, the same key updated twice.
-    schema = "k string, day string, total long, ts long"
-    root = new_run_dir(spark, "snapshot")
-    table = root + "/store"
-    write = batch_writer(table)
-    write(spark.createDataFrame([("a", "d1", 1, 10), ("b", "d1", 5, 11)], schema), 0)
-    write(spark.createDataFrame([("a", "d1", 2, 20)], schema), 1)
-    s = spark.createDataFrame([], schema).schema
-    snapshot, upto = snapshot_current(spark, table, s, ["k", "day"], ["ts"], root + "/snapshots")
-    assert upto == 1
-    write(spark.createDataFrame([("a", "d1", 3, 30), ("c", "d2", 7, 31)], schema), 2)
-    whole = current_rows(spark, table, s, ["k", "day"], ["ts"])
-    fast = current_rows_from_snapshot(spark, table, s, ["k", "day"], ["ts"], snapshot, upto)
-    _same(fast, whole)
-    assert sorted((r.k, r.total) for r in fast.collect()) == [("a", 3), ("b", 5), ("c", 7)]
+def test_a_store_is_empty_before_its_first_write_only(spark):
+    schema = spark.createDataFrame([], "k string").schema
+    root = new_run_dir(spark, "store")
+    assert read_batches(spark, root, schema).count() == 0
+    # Made-up broken store: a parquet file that is none.
+    spark.createDataFrame([("no parquet",)], "value string").write.text(root)
+    with pytest.raises(Exception):
+        read_batches(spark, root, schema).count()
 
 
 def test_message_stream_from_a_folder_decodes_like_the_batch_job(spark):
