@@ -28,8 +28,8 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "tables_dir"]:
+            params = inspect.signature(fn).parameters.values()
+            if [p.name for p in params if p.default is p.empty] == ["spark", "tables_dir"]:
                 found.setdefault(name, fn)
     return found
 
