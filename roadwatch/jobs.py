@@ -1,9 +1,9 @@
 """Batch jobs over a folder of landed tables.
 
 Every function takes a ``SparkSession`` and the folder that holds the
-application's parquet tables and returns the job's result as a lazy
-DataFrame; nothing is collected. They are the batch (backfill) forms of
-the live jobs in ``roadwatch.streaming``.
+application's parquet tables and returns the job's result as a
+DataFrame; nothing is collected. Jobs that keep a table write it first. They are the batch
+(backfill) forms of the live jobs in ``roadwatch.streaming``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from roadwatch.operators.sightings import (
     vehicle_activity_runs as vehicle_activity_runs_of,
 )
 from roadwatch.operators.validation import failed_readings
-from roadwatch.plans import quality, stores, traffic
+from roadwatch.plans import mobility, quality, stores, traffic
 from roadwatch.schema import DEFAULT_POI_LAT, DEFAULT_POI_LNG, MESSAGE_ORDER
 from roadwatch.sources import avro
 from roadwatch.sources.tables import (
@@ -29,14 +29,23 @@ from roadwatch.sources.tables import (
     read_readings,
     read_total_writes,
 )
+from roadwatch.streaming.sinks import BATCH_ID, batch_writer, read_batches
+from roadwatch.streaming.workdir import new_run_dir
+
+
+def _written(name: str, rows: DataFrame) -> DataFrame:
+    """Write a job's rows as a table in a fresh folder below ``spark.checkpoint.dir``; returns what the table shows."""
+    path = new_run_dir(rows.sparkSession, name)
+    batch_writer(path)(rows, 0)
+    return read_batches(rows.sparkSession, path, rows.schema).drop(BATCH_ID)
 
 
 # Counts of newly seen vehicles
 
 
 def total_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running totals of newly seen vehicles per route and type, restarting after an idle hour."""
-    return traffic.total_traffic(read_readings(spark, tables_dir))
+    """Running totals of newly seen vehicles per route and type, restarting after an idle hour; written as a table."""
+    return _written("total_traffic", traffic.total_traffic(read_readings(spark, tables_dir)))
 
 
 def total_traffic_no_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +59,8 @@ def total_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newly seen vehicles per route and type in each 60 s tumbling window."""
-    return traffic.window_traffic(read_readings(spark, tables_dir))
+    """Newly seen vehicles per route and type in each 60 s tumbling window; written as a table."""
+    return _written("window_traffic", traffic.window_traffic(read_readings(spark, tables_dir)))
 
 
 def window_traffic_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,12 +70,12 @@ def window_traffic_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_traffic_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contents of the total_traffic store after all writes."""
-    return traffic.current_counts(total_traffic(spark, tables_dir))
+    return traffic.current_counts(traffic.total_traffic(read_readings(spark, tables_dir)))
 
 
 def window_traffic_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contents of the window_traffic store after all writes."""
-    return traffic.current_counts(window_traffic(spark, tables_dir))
+    return traffic.current_counts(traffic.window_traffic(read_readings(spark, tables_dir)))
 
 
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +112,8 @@ def vehicle_activity_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed readings that break the wire schema or carry unreadable coordinates."""
-    return failed_readings(read_readings(spark, tables_dir))
+    """Landed readings that break the wire schema or carry unreadable coordinates; written as a quarantine table."""
+    return _written("readings_quarantine", failed_readings(read_readings(spark, tables_dir)))
 
 
 def key_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +138,8 @@ def reading_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poi_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every reading within 30 km of the default point of interest, with its distance."""
-    return traffic.poi_traffic(read_readings(spark, tables_dir))
+    """Every reading within 30 km of the default point of interest, with its distance; written with an expiry time."""
+    return poi_traffic_expiring(spark, tables_dir).drop("expires_at")
 
 
 def poi_traffic_route_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +148,8 @@ def poi_traffic_route_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poi_traffic_expiring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """POI hits with the instant each stops being visible."""
-    return traffic.poi_traffic_expiring(read_readings(spark, tables_dir))
+    """POI hits with the instant each stops being visible; written as a table."""
+    return _written("poi_traffic", traffic.poi_traffic_expiring(read_readings(spark, tables_dir)))
 
 
 def poi_traffic_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,6 +184,24 @@ def poi_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.poi_visits(read_readings(spark, tables_dir), read_pois(spark, tables_dir))
 
 
+# Traffic analysis
+
+
+def route_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly speed on each route against its free-flow speed."""
+    return mobility.route_congestion(read_readings(spark, tables_dir))
+
+
+def traffic_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and vehicles per map tile and hour."""
+    return mobility.traffic_heatmap(read_readings(spark, tables_dir))
+
+
+def poi_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journeys of vehicles between the fences of the fence table, with their duration."""
+    return mobility.poi_journeys(read_readings(spark, tables_dir), read_pois(spark, tables_dir))
+
+
 # Store histories
 
 
@@ -212,8 +239,10 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded readings landed once per message position."""
-    return avro.landed_readings(read_messages(spark, tables_dir))
+    """Decoded readings landed once per message position as a table; messages that do not decode go to another."""
+    messages = read_messages(spark, tables_dir)
+    _written("messages_quarantine", avro.quarantine(messages))
+    return _written("landed_readings", avro.landed_readings(messages))
 
 
 def total_traffic_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

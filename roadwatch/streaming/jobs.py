@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.tables import one_per_key
+from roadwatch.operators.validation import failed_readings
 from roadwatch.plans.backfill import backfill_stores
+from roadwatch.plans.lateness import count_corrections, count_rows, on_time_readings, with_lateness
+from roadwatch.plans.traffic import count_sightings, current_counts
 from roadwatch.schema import (
-    COUNT_TABLE_KEY,
     MESSAGE_ORDER,
     MESSAGES,
     POI_TABLE_COLUMNS,
@@ -28,10 +30,12 @@ from roadwatch.schema import (
     READINGS,
 )
 from roadwatch.sources.avro import decoded_record
+from roadwatch.sources.avro_writer import complete, to_messages
 from roadwatch.sources.tables import read_messages, read_pois, read_readings
 from roadwatch.streaming import queries as Q
 from roadwatch.streaming.app import POSITION
-from roadwatch.streaming.sinks import BATCH_ID, current_rows, read_batches
+from roadwatch.streaming.lateness import ARRIVALS, DROPPED, lateness_writer
+from roadwatch.streaming.sinks import BATCH_ID, batch_writer, current_rows, read_batches
 from roadwatch.streaming.sources import land_slice, read_file_stream, slice_bounds, stage_slices
 from roadwatch.streaming.workdir import new_run_dir
 
@@ -95,15 +99,14 @@ class HistoryReplay:
 
 
 def count_rows_by_key(spark: SparkSession, table: str) -> DataFrame:
-    """Last write per (routeid, vehicletype, timestamp) of a count table."""
-    return current_rows(
-        spark, table, _schema(spark, COUNT_SCHEMA), ["routeid", "vehicletype", "timestamp"]
-    )
+    """Last write per (routeid, vehicletype, timestamp) of a count table; a null count removes the row."""
+    rows = current_rows(spark, table, _schema(spark, COUNT_SCHEMA), ["routeid", "vehicletype", "timestamp"])
+    return rows.filter(F.col("totalcount").isNotNull())
 
 
 def count_rows_current(spark: SparkSession, table: str) -> DataFrame:
     """Current contents of a count store keyed by (routeid, recorddate, vehicletype)."""
-    return current_rows(spark, table, _schema(spark, COUNT_SCHEMA), COUNT_TABLE_KEY, ["timestamp"])
+    return current_counts(count_rows_by_key(spark, table))
 
 
 def replay_counts(
@@ -120,7 +123,8 @@ def replay_counts(
     """Replay landed readings through the sightings query and the wanted count queries.
 
     ``want`` names the count tables to keep (``total_traffic``, ``window_traffic``).
-    Returns the paths of the staged sightings and the count tables.
+    With ``arrival_order``, readings over ``watermark_s`` late are set apart first and not counted.
+    Returns the paths of the staged sightings, the count tables and the readings set apart.
     """
     run = new_run_dir(spark, name)
     order = F.col("seq") if arrival_order else F.col("ts_ms")
@@ -129,17 +133,30 @@ def replay_counts(
         "first_sightings": posixpath.join(run, "first_sightings"),
         "total_traffic": posixpath.join(run, "total_traffic"),
         "window_traffic": posixpath.join(run, "window_traffic"),
+        "dropped": posixpath.join(run, "dropped"),
     }
     chk = posixpath.join(run, "checkpoints")
     for _ in replay.phases():
         with Q.shuffle_partitions(spark, _parallelism(spark)):
-            _count_phase(spark, replay, paths, chk, want, clock, window, watermark_s)
+            readings_now = read_file_stream(spark, replay.folder, READINGS)
+            if arrival_order:
+                _lateness_phase(spark, replay, run, watermark_s)
+                arrived = read_file_stream(spark, posixpath.join(run, "arrivals"), ARRIVALS)
+                readings_now = on_time_readings(arrived, watermark_s).select(*READING_COLUMNS)
+            _count_phase(spark, readings_now, paths, chk, want, clock, window, watermark_s)
     return paths
 
 
+def _lateness_phase(spark: SparkSession, replay: HistoryReplay, run: str, bound_s: int) -> None:
+    """Tell late readings from others among those that have landed since the phase before."""
+    arriving = read_file_stream(spark, replay.folder, READINGS).writeStream.foreachBatch(lateness_writer(run, bound_s))
+    arriving = arriving.option("checkpointLocation", posixpath.join(run, "checkpoints", "lateness"))
+    _run(arriving.trigger(availableNow=True).start())
+
+
 def _count_phase(
     spark: SparkSession,
-    replay: HistoryReplay,
+    readings: DataFrame,
     paths: dict[str, str],
     chk: str,
     want: tuple[str, ...],
@@ -148,7 +165,7 @@ def _count_phase(
     watermark_s: int,
 ) -> None:
     """Run the sightings and wanted count queries over what has landed so far."""
-    src = Q.with_clock(read_file_stream(spark, replay.folder, READINGS), clock)
+    src = Q.with_clock(readings, clock)
     firsts = Q.sightings_stream(Q.bucket_firsts(src), watermark_s=watermark_s)
     _run(Q.start_file_sink(firsts, paths["first_sightings"], posixpath.join(chk, "sightings")))
     staged = read_file_stream(spark, paths["first_sightings"], firsts.schema, None)
@@ -226,10 +243,9 @@ def restart_window_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts from readings replayed in arrival order, out of event-time order.
 
-    Readings later than the watermark (60 s behind the latest bucket seen,
-    as of the trigger before the one that delivers them) are dropped from the
-    counts; within it an out-of-order reading counts as seen and never
-    retracts a written count.
+    Readings over 60 s behind the latest bucket that arrived before them are dropped from the
+    counts (``stream_late_traffic_dropped`` lists them); within that bound an out-of-order
+    reading counts as seen and never retracts a written count.
     """
     paths = replay_counts(
         spark, read_readings(spark, tables_dir), "stream_late_traffic", ("window_traffic",), arrival_order=True
@@ -237,6 +253,55 @@ def stream_late_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_rows_by_key(spark, paths["window_traffic"])
 
 
+def stream_late_traffic_dropped(
+    spark: SparkSession, tables_dir: str, bound_s: int = Q.DEFAULT_WATERMARK_S, slices: int = DEFAULT_SLICES
+) -> DataFrame:
+    """Readings that a lateness bound drops from the counts, with how late each arrived."""
+    run = new_run_dir(spark, "stream_late_traffic_dropped")
+    replay = HistoryReplay(read_readings(spark, tables_dir), posixpath.join(run, "readings"), F.col("seq"), slices)
+    for _ in replay.phases():
+        with Q.shuffle_partitions(spark, _parallelism(spark)):
+            _lateness_phase(spark, replay, run, bound_s)
+    return read_batches(spark, posixpath.join(run, "dropped"), DROPPED).drop(BATCH_ID)
+
+
+def late_corrections(spark: SparkSession, tables_dir: str, bound_s: int = Q.DEFAULT_WATERMARK_S) -> DataFrame:
+    """Corrects both count tables for the readings dropped as late; returns every count changed, added or removed.
+
+    The tables first hold the counts without late readings. The corrections follow as one more
+    batch, in which a null count removes a row, so writing them again changes nothing.
+    """
+    run = new_run_dir(spark, "late_corrections")
+
+    def staged(name: str, rows: DataFrame) -> DataFrame:
+        path = posixpath.join(run, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    needed = read_readings(spark, tables_dir).select("seq", "vehicle_id", "vehicle_type", "route_id", "ts_ms")
+    arrived = staged("arrivals", with_lateness(needed))
+    old = staged("old_counts", count_rows(staged("on_time_sightings", count_sightings(on_time_readings(arrived, bound_s)))))
+    new = count_rows(staged("all_sightings", count_sightings(arrived)))
+    corrections = staged("corrections", count_corrections(old, new))
+    corrected = corrections.withColumnRenamed("new_count", "totalcount").drop("old_count")
+    for target in ("total_traffic", "window_traffic"):
+        write = batch_writer(posixpath.join(run, target))
+        write(old.filter(F.col("target") == target).drop("target"), 0)
+        write(corrected.filter(F.col("target") == target).drop("target"), 1)
+    return corrections
+
+
+def republish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed readings as wire messages, ready to be sent to the topic and replayed; incomplete ones are quarantined."""
+    run = new_run_dir(spark, "republish_readings")
+    readings = one_per_key(read_readings(spark, tables_dir), ["seq"])
+    messages, table = to_messages(complete(readings)), posixpath.join(run, "messages")
+    batch_writer(table)(messages, 0)
+    incomplete = failed_readings(read_readings(spark, tables_dir)).filter("reason = 'null_field'")
+    batch_writer(posixpath.join(run, "quarantine"))(incomplete, 0)
+    return read_batches(spark, table, messages.schema).drop(BATCH_ID)
+
+
 def processing_clock_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts with buckets and stamps taken from the wall clock of each micro-batch.
 
@@ -417,14 +482,17 @@ def traffic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "landed_from_log",
+    "late_corrections",
     "processing_clock_traffic",
     "quarantine_from_log",
+    "republish_readings",
     "restart_ingest_messages",
     "restart_poi_traffic",
     "restart_total_traffic",
     "restart_window_traffic",
     "stream_first_sightings",
     "stream_late_traffic",
+    "stream_late_traffic_dropped",
     "stream_poi_traffic",
     "stream_poi_traffic_multi",
     "stream_total_traffic",

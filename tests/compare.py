@@ -22,6 +22,8 @@ def normalize(df: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in df.columns:
         s = df[c].reset_index(drop=True)
+        if pd.api.types.is_integer_dtype(s) and s.isna().any():
+            s = s.astype("float64")
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
