@@ -4,7 +4,7 @@ import pytest
 from conftest import tables_dir
 
 from roadwatch import jobs
-from roadwatch.plans.traffic import count_sightings
+from roadwatch.plans.traffic import count_sightings, poi_traffic
 from roadwatch.sources.tables import read_readings
 from roadwatch.streaming.workdir import new_run_dir
 
@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_point_geofence_is_one_stage_that_parses_once(spark):
-    plan = _plan(jobs.poi_traffic(spark, tables_dir("sf0.001")))
+    plan = _plan(poi_traffic(read_readings(spark, tables_dir("sf0.001"))))
     assert "Exchange" not in plan
     assert "Generate inline" in plan
     assert plan.count("translate(latitude") == 1
