@@ -3,10 +3,10 @@
 Lines are compared after normalising (A-Z as a-z, every digit alike, white space as
 one space). A line is boilerplate of its host when more than ``max_documents``
 distinct documents hold it. Copies of one document must not make its own lines
-look like boilerplate, so documents count as distinct by their smallest word-triple
-hash, which copies and near copies mostly share; a line whose documents are mostly
-versions of a few texts is left to deduplication. Boilerplate lines are removed, and
-a document that keeps less than ``min_left`` of its words is depleted and rejected.
+look like boilerplate, so a group of near-duplicates, confirmed on whole texts, counts
+as one document; all others are distinct, however much boilerplate they hold.
+Boilerplate lines are removed, and a document that keeps less than ``min_left`` of its
+words is depleted and rejected.
 
 Defined results for odd rows: a null text is an empty one and fails the basic rules;
 documents with a null host form a host of their own; repeated rows and ids each keep
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.near_duplicates import near_duplicate_groups
 from roadwatch.llm.stored import stored
 from roadwatch.llm.words import (
     EXACT,
@@ -42,7 +43,7 @@ MIN_LEFT = 0.3
 MIN_WORDS = 50
 MAX_REPEATED = 50
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-LINES = "version long, content long, lines array<long>, line_words array<int>, line_numbers array<int>"
+LINES = "lines array<long>, line_words array<int>, line_numbers array<int>"
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
@@ -63,7 +64,7 @@ def repeated_words(words: np.ndarray, owner: np.ndarray, width: int = 3) -> np.n
 
 
 def line_statistics(part: pa.RecordBatch, carried: tuple[str, ...]) -> pa.RecordBatch:
-    """For each text its statistics, a mark of its version group, and its lines' hashes and word counts."""
+    """For each text its statistics, and its lines' hashes and word counts."""
     texts = Texts.of(part.column("text"))
     n, raw, starts = len(texts), texts.raw, texts.starts
 
@@ -90,28 +91,12 @@ def line_statistics(part: pa.RecordBatch, carried: tuple[str, ...]) -> pa.Record
     duplicate[earliest] = False
     line_offsets = np.searchsorted(line_owner, np.arange(n + 1))
 
-    # The text's smallest triple of words marks its version group.
-    triples = window_hashes(loose, 3)
-    whole = texts.owner[: len(triples)] == texts.owner[2:] if len(triples) else np.zeros(0, bool)
-    version = np.zeros(n, dtype=np.uint64)
-    kept = np.flatnonzero(whole)
-    if len(kept):
-        owners = texts.owner[kept]
-        firsts = np.flatnonzero(np.append(True, np.diff(owners) > 0))
-        version[owners[firsts]] = np.minimum.reduceat(triples[kept], firsts)
-    content = np.zeros(n, dtype=np.uint64)
-    filled = np.flatnonzero(np.diff(line_offsets) > 0)
-    content[filled] = run_hashes(normal, line_offsets[filled])
-    version = np.where(version == 0, content, version)
-
-    columns = {name: part.column(name) for name in part.schema.names if name in carried or name == "line_host"} | {
+    columns = {name: part.column(name) for name in part.schema.names if name in carried or name in ("line_host", "line_text")} | {
         "n_words": pa.array(np.diff(texts.first).astype(np.int64)),
         "word_chars": pa.array(totals(texts.ends - starts, texts.first) - texts.count((raw & 0xC0) == 0x80)),
         "n_symbols": pa.array(texts.count(_SYMBOL[raw])),
         "n_dup_lines": pa.array(totals(duplicate, line_offsets)),
         "n_repeat_words": pa.array(totals(repeated_words(range_hashes(weighted, starts, texts.ends), texts.owner), texts.first)),
-        "version": pa.array(version.view(np.int64)),
-        "content": pa.array(content.view(np.int64)),
         "lines": lists(normal.view(np.int64), line_offsets),
         "line_words": lists(sizes.astype(np.int32), line_offsets),
         "line_numbers": lists(
@@ -122,12 +107,9 @@ def line_statistics(part: pa.RecordBatch, carried: tuple[str, ...]) -> pa.Record
 
 
 def frequent_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Boilerplate of each host, from rows of (host, line, version, content): columns host, line, documents."""
-    texts = lines.select("host", "line", "version", "content").distinct()
-    versions = texts.groupBy("host", "line", "version").agg(F.count("*").alias("texts"))
-    per_line = versions.groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("texts").alias("texts"))
-    wide = (F.col("documents") > max_documents) & (2 * F.col("documents") >= F.col("texts"))
-    return per_line.filter(wide).select("host", "line", "documents")
+    """Boilerplate of each host, from rows of (host, line, document): columns host, line, documents."""
+    held = lines.select("host", "line", "document").distinct()
+    return held.groupBy("host", "line").agg(F.count("*").alias("documents")).filter(F.col("documents") > max_documents)
 
 
 def line_rules(
@@ -147,7 +129,10 @@ def line_rules(
     types = dict(documents.dtypes)
     passed = [c for c in carried if c != "text"]
     narrow = documents.select(*passed, F.coalesce(F.col(host).cast("string"), F.lit("")).alias("line_host"), "text")
-    order = [*passed, "line_host", *["text"] * ("text" in carried)]
+    # Names a row by its values, since ids can be null or repeated.
+    narrow = narrow.select(*passed, "line_host", F.xxhash64(*passed, "line_host", "text").alias("line_text"), "text")
+    order = [*passed, "line_host", "line_text", *["text"] * ("text" in carried)]
+    types["line_text"] = "bigint"
     schema = ", ".join([f"`{c}` {types.get(c, 'string')}" for c in order] + [STATISTICS, LINES])
 
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,10 +144,11 @@ def line_rules(
         narrow.mapInArrow(statistics, schema).withColumn("line_row", F.monotonically_increasing_id()),
         "line-statistics",
     )
-    lines = found.select(
-        "line_row", F.col("line_host").alias("host"), "version", "content",
+    copies = near_duplicate_groups(narrow.select("line_text", "text"), "line_text").filter("not kept")
+    lines = found.join(copies.select("line_text", "component_id").distinct(), "line_text", "left").select(
+        "line_row", F.col("line_host").alias("host"), F.coalesce("component_id", "line_text").alias("document"),
         F.explode(F.arrays_zip("lines", "line_words", "line_numbers")).alias("at"),
-    ).select("line_row", "host", "version", "content", F.col("at.lines").alias("line"), "at.line_words", "at.line_numbers")
+    ).select("line_row", "host", "document", F.col("at.lines").alias("line"), "at.line_words", "at.line_numbers")
     removed = (
         lines.select("line_row", "host", "line", "line_words", "line_numbers")
         .join(frequent_lines(lines, max_documents), ["host", "line"])

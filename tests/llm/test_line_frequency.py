@@ -53,6 +53,16 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert got[300].kept and got[301].kept, "another host has its own counts"
 
 
+def test_stub_pages_are_distinct_and_near_copies_are_one_document(spark):
+    # Made-up hosts: one of pages that are mostly the same notice, one of near copies of a single text.
+    notice, story = prose("notice", 60), prose("story", 200)
+    rows = [(i, f"{notice}\n{prose(i, 12)}", "stubs", "") for i in range(40)]
+    rows += [(100 + i, f"{story}\n{prose(100 + i, 4)}", "copies", "") for i in range(40)]
+    got = {r.doc_id: r for r in line_rules(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert all(got[i].removed_lines == [0] and not got[i].kept for i in range(40))
+    assert all(got[100 + i].removed_lines is None and got[100 + i].kept for i in range(40))
+
+
 def test_repeated_rows_and_empty_tables(spark):
     rows = [(1, prose(1, 60), "h", ""), (1, prose(1, 60), "h", ""), (None, prose(2, 60), "h", "")]
     assert line_rules(spark.createDataFrame(rows, COLUMNS)).filter("kept").count() == 3
