@@ -55,6 +55,18 @@ def test_large_clusters_are_compared_block_by_block(spark, monkeypatch):
     assert found(spark, rows) == by_hand(rows)
 
 
+def test_duplicates_among_many_pages_of_one_template_are_found(spark, monkeypatch):
+    # Made-up pages, about 0.82 alike through their template; every second one has a copy that is 0.9 alike.
+    monkeypatch.setattr(near, "LEAF", 2)
+    template, rows = [f"t{i}" for i in range(180)], []
+    for page in range(300):
+        own = [f"p{page}x{i}" for i in range(18)]
+        rows.append((len(rows), " ".join(template + own)))
+        if page % 2:
+            rows.append((len(rows), " ".join(template + own[:9] + [f"c{page}x{i}" for i in range(9)])))
+    assert found(spark, rows) == by_hand(rows)
+
+
 def test_empty_table(spark):
     assert found(spark, []) == []
 
