@@ -5,11 +5,13 @@ their sets' intersection is at least ``percent`` of the union, and a group is ev
 reachable over links.
 
 1. Documents with equal sets become one class, so exact copies cost one row.
-2. In each of ``TREES`` independent trees a class follows a path: at every level it goes to
+2. In each of several independent trees a class follows a path: at every level it goes to
    the node named by its smallest triple under that level's hash. Similar sets tend to go
-   the same way. Only nodes above ``LEAF`` classes branch again.
+   the same way. Only nodes above ``LEAF`` classes branch again. A last node that is still
+   large is dealt into random parts, other ones in each tree.
 3. Classes that meet in a node are compared exhaustively by sketches. Likely pairs join
-   loose clusters; a pair at the threshold is missed only when it meets in no tree.
+   loose clusters; a pair at the threshold is missed only when it meets in no tree and no
+   chain of likely pairs connects it. Pages of one template are such a chain across parts.
 4. Within a cluster, links are confirmed on the full sets, for all pairs that are not
    connected yet. A cluster too large for a task is compared block by block.
 
@@ -33,16 +35,28 @@ from roadwatch.llm.words import LOWER, Texts, mix, run_hashes, slices, window_ha
 
 PERCENT = 85
 WIDTH = 3
-TREES, LEVELS, LEAF = 10, 4, 256
+LEVELS, LEAF = 4, 256
 SKETCH = 64
-#: Share of equal sketch places from which two sets may reach the threshold: four standard deviations below it.
-LIKELY = 0.67
+#: Chance that a pair at the threshold meets in no tree.
+MISSED = 0.00065
 #: Set elements that one task compares at a time, and table bytes up to which classes are broadcast.
 BLOCK = 2_000_000
 SMALL = 32 << 20
 _HASHES = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def trees(percent: int) -> int:
+    """Trees in which all but ``MISSED`` of the pairs at the threshold meet, as far as the sketch has places for them."""
+    apart = 1 - (percent / 100) ** LEVELS
+    return SKETCH // LEVELS if apart >= 1 else max(1, min(SKETCH // LEVELS, int(np.ceil(np.log(MISSED) / np.log(max(apart, 1e-9))))))
+
+
+def likely_share(percent: int) -> float:
+    """Share of equal sketch places from which two sets may reach the threshold: four standard deviations below it."""
+    share = percent / 100
+    return share - 4 * (share * (1 - share) / SKETCH) ** 0.5
+
+
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted elements of every text's set, one text after the other, and the offsets between texts."""
     words, n = texts.words(LOWER), len(texts)
@@ -93,22 +107,26 @@ def _sketches(width: int):
     return run
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _paths(n_trees: int):
     """The node of each class at every level of every tree."""
-    for batch in batches:
-        mins = np.frombuffer(b"".join(batch.column("mins").to_pylist()), np.uint32).reshape(-1, SKETCH).astype(np.uint64)
-        for tree in range(TREES):
-            node, levels = np.full(len(mins), np.uint64(tree + 1)), []
-            for level in range(LEVELS):
-                node = mix(node * np.uint64(0x9E3779B97F4A7C15) + mins[:, tree * LEVELS + level])
-                levels.append(node.view(np.int64))
-            nodes = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(levels, 1).ravel()), LEVELS).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), nodes], ["set_key", "nodes"])
-
-
-def _meeting(classes: DataFrame) -> DataFrame:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mins = np.frombuffer(b"".join(batch.column("mins").to_pylist()), np.uint32).reshape(-1, SKETCH).astype(np.uint64)
+            for tree in range(n_trees):
+                node, levels = np.full(len(mins), np.uint64(tree + 1)), []
+                for level in range(LEVELS):
+                    node = mix(node * np.uint64(0x9E3779B97F4A7C15) + mins[:, tree * LEVELS + level])
+                    levels.append(node.view(np.int64))
+                nodes = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(levels, 1).ravel()), LEVELS).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column("set_key"), nodes], ["set_key", "nodes"])
+
+    return run
+
+
+def _meeting(classes: DataFrame, n_trees: int) -> DataFrame:
     """``(set_key, node)`` of classes that share a node: the first of their path that is small, or the last."""
-    active = classes.mapInArrow(_paths, "set_key long, nodes array<long>")
+    active = classes.mapInArrow(_paths(n_trees), "set_key long, nodes array<long>")
     found = []
     for level in range(LEVELS):
         at = active.withColumn("node", F.col("nodes")[level])
@@ -125,7 +143,7 @@ def _meeting(classes: DataFrame) -> DataFrame:
     return out
 
 
-def _likely_pairs(table: pa.Table) -> pa.Table:
+def _likely_pairs(table: pa.Table, percent: int) -> pa.Table:
     """For whole nodes: each class with the first one that it resembles, and the first with each other one it does."""
     node = np.asarray(table.column("node"))
     order = np.argsort(node, kind="stable")
@@ -138,10 +156,10 @@ def _likely_pairs(table: pa.Table) -> pa.Table:
     at = np.flatnonzero(node[1:] == node[:-1]) if len(node) > 1 else np.zeros(0, np.int64)
     while len(at):
         there = at + step
-        near = 100 * np.minimum(size[at], size[there]) >= 80 * np.maximum(size[at], size[there])
+        near = 100 * np.minimum(size[at], size[there]) >= percent * np.maximum(size[at], size[there])
         near &= root[at] != root[there]
         some = np.flatnonzero(near)
-        alike = (places[at[some]] == places[there[some]]).mean(axis=1) >= LIKELY
+        alike = (places[at[some]] == places[there[some]]).mean(axis=1) >= likely_share(percent)
         a, b = at[some[alike]], there[some[alike]]
         pairs.append(np.stack([keys[a], keys[b]], 1))
         np.minimum.at(root, b, root[a])
@@ -188,8 +206,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", perce
     firsts = classes.select("set_key", "first_id")
 
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meeting = _meeting(classes).join(classes, "set_key").withColumn("part", F.pmod("node", F.lit(parts)))
-    likely = meeting.groupBy("part").applyInArrow(_likely_pairs, "a long, b long")
+    meeting = _meeting(classes, trees(percent)).join(classes, "set_key").withColumn("part", F.pmod("node", F.lit(parts)))
+    likely = meeting.groupBy("part").applyInArrow(lambda table: _likely_pairs(table, percent), "a long, b long")
     clusters = stored(components(likely).toDF("set_key", "cluster").join(classes.drop("mins"), "set_key"), "clusters")
 
     # Whole sets go to their cluster once; a large cluster goes to every pair of its blocks.
