@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.bpe import decoded, encoded, token_counts
+from roadwatch.llm.fingerprints import fingerprint_groups
 from roadwatch.llm.language_model import language_scores
 from roadwatch.llm.line_frequency import line_rules
 from roadwatch.llm.near_duplicates import near_duplicate_groups
@@ -20,6 +21,7 @@ from roadwatch.llm.packing import measured, packed
 from roadwatch.llm.page_text import page_texts
 from roadwatch.llm.personal_data import personal_data
 from roadwatch.llm.repeats import repeated_passages
+from roadwatch.llm.source_divergence import source_divergence
 from roadwatch.sources.tables import read_table
 
 
@@ -90,3 +92,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The similarity fingerprint of every document and the smallest id that near fingerprints lead to."""
+    found = fingerprint_groups(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source lies from the others of its language, and its most typical terms."""
+    return source_divergence(read_documents(spark, tables_dir))
