@@ -19,7 +19,7 @@ from roadwatch.operators.sightings import (
     vehicle_activity_runs as vehicle_activity_runs_of,
 )
 from roadwatch.operators.validation import failed_readings
-from roadwatch.plans import mobility, quality, stores, traffic
+from roadwatch.plans import fleet, forecast, mobility, parking, quality, stores, traffic
 from roadwatch.schema import DEFAULT_POI_LAT, DEFAULT_POI_LNG, MESSAGE_ORDER
 from roadwatch.sources import avro
 from roadwatch.sources.tables import (
@@ -202,6 +202,34 @@ def poi_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mobility.poi_journeys(read_readings(spark, tables_dir), read_pois(spark, tables_dir))
 
 
+def route_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between successive vehicles of a route at each fence, with the mean wait."""
+    return mobility.route_headways(read_readings(spark, tables_dir), read_pois(spark, tables_dir))
+
+
+def suggested_pois(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten points where most vehicles park outside every fence of the fence table."""
+    return parking.suggested_pois(read_readings(spark, tables_dir), read_pois(spark, tables_dir))
+
+
+def traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected newly seen vehicles per route, type and hour of each next day, beside what came."""
+    return forecast.traffic_forecast(read_readings(spark, tables_dir))
+
+
+# Vehicles
+
+
+def duplicate_vehicle_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles sent under several spellings of their id, and how often the counts count them too much."""
+    return fleet.duplicate_vehicle_ids(read_readings(spark, tables_dir))
+
+
+def fleet_mileage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilometres driven, fuel used and fuel added per vehicle and day."""
+    return fleet.fleet_mileage(read_readings(spark, tables_dir))
+
+
 # Store histories
 
 
@@ -240,9 +268,9 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded readings landed once per message position as a table; messages that do not decode go to another."""
-    messages = read_messages(spark, tables_dir)
-    _written("messages_quarantine", avro.quarantine(messages))
-    return _written("landed_readings", avro.landed_readings(messages))
+    log = _written("decoded_messages", avro.decoded_log(read_messages(spark, tables_dir)))
+    _written("messages_quarantine", avro.log_quarantine(log))
+    return _written("landed_readings", avro.distinct_positions(avro.log_readings(log)))
 
 
 def total_traffic_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

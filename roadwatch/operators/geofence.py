@@ -4,9 +4,9 @@ One fixed point is a literal filter that Catalyst folds into the scan stage.
 A table of fences is matched with an equi-join on grid cells: each fence is
 expanded to the cells its circle can touch, each reading gets its own cell,
 and only the candidate pairs of a cell go to the exact distance test. The
-cell table is broadcast when its row count is checked to be small and joined
-by shuffle otherwise, so the cost grows with readings times fences per cell
-rather than readings times fences.
+cell table is broadcast when its size is checked to be small. Otherwise it is joined
+by shuffle, where cells that hold more than ``CROWDED_SHARE`` of the readings are dealt into parts. So the cost
+grows with readings times fences per cell rather than readings times fences, and no task gets a whole city.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ from roadwatch.schema import (
 
 # Edge of a grid cell in degrees.
 CELL_DEG = 0.25
-# Largest fence-cell table that is broadcast; beyond it the join shuffles.
-MAX_BROADCAST_CELLS = 2_000_000
+# Bytes of the fence-cell table up to which it is broadcast; beyond it the join shuffles.
+MAX_BROADCAST_BYTES = 64 << 20
+# Share of all readings that a cell may hold whole in a shuffle; at most 1 / share cells can hold more.
+CROWDED_SHARE = 0.001
 # Margin in degrees added around each fence's bounding box.
 _EPS_DEG = 1e-6
 
@@ -124,14 +126,19 @@ def _lng_cell(lng: Column) -> Column:
     return F.floor(F.pmod(lng + F.lit(180.0), F.lit(360.0)) / F.lit(CELL_DEG)).cast("int")
 
 
+def on_globe(lat: Column, lng: Column) -> tuple[Column, Column]:
+    """The same point with its latitude in [-90, 90]: one beyond a pole lies on the other side of the globe."""
+    turned = F.pmod(lat + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    beyond = F.abs(turned) > 90
+    return F.when(beyond, F.signum(turned) * 180.0 - turned).otherwise(turned), F.when(beyond, lng + 180.0).otherwise(lng)
+
+
 def fence_cells(pois: DataFrame) -> DataFrame:
-    """Expand each fence to the grid cells its circle can reach, plus one catch-all cell.
+    """Expand each fence to the grid cells its circle can reach.
 
     A fence's latitude band is ``radius / R`` radians; its longitude half-width
     is ``asin(sin(radius / R) / cos(lat))`` unless the circle reaches a pole,
-    in which case every longitude cell is taken. Cell ``(-1, -1)`` pairs every
-    fence with readings whose latitude lies outside [-90, 90], which the exact
-    test still has to see.
+    in which case every longitude cell is taken.
     """
     n_lng = int(round(360.0 / CELL_DEG))
     rho = F.col("radius_km") / F.lit(EARTH_RADIUS_KM)
@@ -158,12 +165,20 @@ def fence_cells(pois: DataFrame) -> DataFrame:
     lat_cells = F.when(valid, F.sequence(_lat_cell(lat_lo), _lat_cell(lat_hi))).otherwise(
         F.array().cast("array<int>")
     )
-    cells = (
-        pois.withColumn("_cell_lat", F.explode(lat_cells))
-        .withColumn("_cell_lng", F.explode(F.when(valid, lng_cells)))
-    )
-    catch_all = pois.withColumn("_cell_lat", F.lit(-1)).withColumn("_cell_lng", F.lit(-1))
-    return cells.unionByName(catch_all)
+    return pois.withColumn("_cell_lat", F.explode(lat_cells)).withColumn("_cell_lng", F.explode(F.when(valid, lng_cells)))
+
+
+def _dealt(readings: DataFrame, cells: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_part``: crowded cells are dealt into parts that hold up to ``share`` of the readings each."""
+    cell = ["_cell_lat", "_cell_lng"]
+    counts = readings.groupBy(*cell).count()
+    limit = max(1, int((counts.agg(F.sum("count")).first()[0] or 0) * share))
+    # Fewer than 1 / share cells can be over the limit, so this table is always small.
+    crowded = F.broadcast(counts.filter(F.col("count") > limit).select(*cell, F.ceil(F.col("count") / limit).alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    readings = readings.join(crowded, cell, "left").withColumn("_part", F.pmod(F.xxhash64("vehicle_id", "ts_ms"), parts))
+    cells = cells.join(crowded, cell, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return readings.drop("_parts"), cells.drop("_parts")
 
 
 def match_pois(
@@ -171,7 +186,8 @@ def match_pois(
     pois: DataFrame,
     interval_s: int = BATCH_INTERVAL_S,
     keep: tuple[str, ...] = (),
-    broadcast_limit: int = MAX_BROADCAST_CELLS,
+    broadcast_limit: int = MAX_BROADCAST_BYTES,
+    crowded_share: float = CROWDED_SHARE,
 ) -> DataFrame:
     """Match readings against a fence table: one row per (reading, fence) in range.
 
@@ -185,17 +201,20 @@ def match_pois(
         ]
     )
     r = parse_coordinates(r).filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    outside = F.abs(F.col("lat")) > 90
-    r = r.withColumn("_cell_lat", F.when(outside, F.lit(-1)).otherwise(_lat_cell(F.col("lat"))))
-    r = r.withColumn("_cell_lng", F.when(outside, F.lit(-1)).otherwise(_lng_cell(F.col("lng"))))
-    r = r.withColumn("batch_ts", bucket_ts("ts_ms", interval_s))
+    lat, lng = on_globe(F.col("lat"), F.col("lng"))
+    r = r.withColumn("_cell_lat", _lat_cell(lat)).withColumn("_cell_lng", _lng_cell(lng))
 
     cells = fence_cells(
         pois.select("poi_id", "poi_lat", "poi_lng", "radius_km", "poi_route", "poi_type")
     )
-    if cells.count() <= broadcast_limit:
+    texts = (F.coalesce(F.octet_length(c), F.lit(0)) for c in ("poi_id", "poi_route", "poi_type"))
+    on = ["_cell_lat", "_cell_lng"]
+    if (cells.agg(F.sum(sum(texts, F.lit(64)))).first()[0] or 0) <= broadcast_limit:
         cells = F.broadcast(cells)
-    joined = r.join(cells, ["_cell_lat", "_cell_lng"], "inner")
+    elif not readings.isStreaming:
+        r, cells = _dealt(r, cells, crowded_share)
+        on.append("_part")
+    joined = r.withColumn("batch_ts", bucket_ts("ts_ms", interval_s)).join(cells, on, "inner")
     d = haversine_km(F.col("lat"), F.col("lng"), F.col("poi_lat"), F.col("poi_lng"))
     cond = (d <= F.col("radius_km")) & route_type_match(
         F.col("route_id"), F.col("vehicle_type"), F.col("poi_route"), F.col("poi_type")

@@ -5,15 +5,11 @@ bucket lies more than ``idle_s`` after the bucket of the vehicle's previous
 reading (in ``(ts_ms, seq)`` order). Every reading extends the vehicle's idle
 period, seen or not, so a vehicle that keeps reporting counts once.
 
-Plan shape. Readings are first reduced to one row per (vehicle, bucket) by an
-aggregation with map-side combine, so neither a vehicle that sends a third of
-all rows nor a group of redelivered copies reaches one task whole. The gap
-test then runs over those bucket rows in groups of at most two idle periods
-of one vehicle: each bucket joins the group of its own idle-length slot as a
-member and the group of the next slot as a predecessor. A bucket's previous
-bucket, when it is less than an idle period back, is always in one of those
-two slots, so the window partitions stay bounded whatever the data size or
-time span.
+Plan shape. Time is cut into slots one idle period long. Two buckets of one slot are
+never more than an idle period apart, so only the first reading of a vehicle's slot can be
+new, and whether it is follows from the last bucket of the slot before. Readings are
+therefore reduced to one row per (vehicle, slot), with map-side combine, and the gap test
+runs over those rows: one per hour of a vehicle's activity, however often it reports.
 """
 
 from __future__ import annotations
@@ -25,6 +21,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.time import with_batch_time
 from roadwatch.operators.expand import repeat_rows
+from roadwatch.operators.sequences import over_gap, run_ends, time_slot
 from roadwatch.schema import BATCH_INTERVAL_S, READING_ORDER, VEHICLE_IDLE_S
 
 
@@ -49,51 +46,6 @@ def dedup_per_batch(
     return df.groupBy(key, ts).agg(first.alias("_first")).select("_first.*")
 
 
-def flag_new_buckets(
-    buckets: DataFrame,
-    idle_s: int | None = VEHICLE_IDLE_S,
-    key: str = "vehicle_id",
-    ts: str = "batch_ts",
-    out: str = "is_new",
-) -> DataFrame:
-    """Flag each (key, bucket) row: is it the key's first, or over ``idle_s`` after the previous one?
-
-    ``buckets`` must hold one row per (key, bucket). ``idle_s=None`` never
-    forgets a key, so only its first bucket is new.
-    """
-    cols = list(buckets.columns)
-    if idle_s is None:
-        firsts = buckets.groupBy(key).agg(F.min(ts).alias("_first_ts"))
-        joined = buckets.join(
-            firsts.withColumnRenamed(key, "_k"),
-            buckets[key].eqNullSafe(F.col("_k")),
-            "inner",
-        )
-        return joined.withColumn(out, F.col(ts) == F.col("_first_ts")).select(*cols, out)
-
-    idle_ms = int(idle_s) * 1000
-    b = F.unix_millis(F.col(ts))
-    x = buckets.withColumn("_b", b)
-    # Floor of _b / idle in integers: the numerator is a multiple of idle, so div is exact.
-    x = x.withColumn("_slot", F.expr(f"(_b - pmod(_b, {idle_ms}L)) div {idle_ms}L"))
-    # Each bucket is a member of its own slot's group and the predecessor
-    # candidate of the next slot's group; predecessors carry only their time.
-    x = x.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("_member"))
-    payload = [c for c in cols if c != key]
-    x = x.select(
-        F.col(key),
-        F.when(F.col("_member"), F.col("_slot")).otherwise(F.col("_slot") + 1).alias("_g"),
-        F.col("_b"),
-        F.col("_member"),
-        *[F.when(F.col("_member"), F.col(c)).alias(c) for c in payload],
-    )
-    w = Window.partitionBy(key, "_g").orderBy("_b")
-    prev = F.lag("_b").over(w)
-    x = x.withColumn("_prev", prev).filter(F.col("_member"))
-    is_new = F.col("_prev").isNull() | ((F.col("_b") - F.col("_prev")) > F.lit(idle_ms))
-    return x.withColumn(out, is_new).select(*cols, out)
-
-
 def first_sightings(
     readings: DataFrame,
     idle_s: int | None = VEHICLE_IDLE_S,
@@ -111,9 +63,7 @@ def first_sightings(
     keep = [c for c in keep if c != "batch_ts"] + ["batch_ts"]
     if "vehicle_id" not in keep:
         keep.insert(0, "vehicle_id")
-    buckets = dedup_per_batch(r, order=order, columns=keep)
-    flagged = flag_new_buckets(buckets, idle_s=idle_s)
-    return flagged.filter(F.col("is_new")).select(*keep)
+    return run_ends(r, ["vehicle_id"], order, idle_s, keep)
 
 
 def seen_flags(
@@ -152,23 +102,16 @@ def vehicle_activity_runs(
 
     One row per (vehicle_id, run) with ``run_start`` and ``run_end`` (first and
     last bucket) and ``readings``, the rows in the run with repeats counted.
-    Readings are counted per (vehicle, bucket) before any window, so a window
-    partition holds at most one row per 5 s bucket of one vehicle.
+    No run breaks within a slot, so the window holds one row per slot of a vehicle.
     """
-    r = with_batch_time(readings, interval_s)
-    per_bucket = r.groupBy("vehicle_id", "batch_ts").agg(F.count(F.lit(1)).alias("_n"))
-    idle_ms = int(idle_s) * 1000
-    w = Window.partitionBy("vehicle_id").orderBy("batch_ts")
-    b = F.unix_millis(F.col("batch_ts"))
-    gap = b - F.lag(b).over(w)
-    starts = per_bucket.withColumn(
-        "_start", F.when(gap.isNull() | (gap > F.lit(idle_ms)), F.col("batch_ts"))
-    )
-    run = starts.withColumn(
-        "run_start",
-        F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    bucket = F.unix_millis("batch_ts")
+    slots = with_batch_time(readings, interval_s).groupBy("vehicle_id", time_slot(bucket, idle_s).alias("_slot")).agg(
+        F.min("batch_ts").alias("_first"), F.max("batch_ts").alias("_last"), F.count(F.lit(1)).alias("_n")
     )
+    w = Window.partitionBy("vehicle_id").orderBy("_slot")
+    starts = over_gap(F.unix_millis("_first"), F.unix_millis(F.lag("_last").over(w)), idle_s)
+    run = slots.withColumn("_start", F.when(starts, F.col("_first")))
+    run = run.withColumn("run_start", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return run.groupBy("vehicle_id", "run_start").agg(
-        F.max("batch_ts").alias("run_end"),
-        F.sum("_n").cast("long").alias("readings"),
+        F.max("_last").alias("run_end"), F.sum("_n").cast("long").alias("readings")
     )

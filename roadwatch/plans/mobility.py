@@ -1,4 +1,4 @@
-"""Traffic analysis of landed readings: congestion, density maps and journeys between fences."""
+"""Traffic analysis of landed readings: congestion, density maps, journeys between fences and headways at them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from roadwatch.functions.geo import parse_coordinates
 from roadwatch.functions.time import bucket_ts
 from roadwatch.operators.geofence import match_pois
+from roadwatch.operators.sequences import run_ends, with_previous
+from roadwatch.schema import POI_TTL_S
 
 HOUR_S = 3600
 # Latitude at which the square web map ends.
@@ -122,3 +124,31 @@ def poi_journeys(readings: DataFrame, pois: DataFrame, max_s: int = 3600) -> Dat
         (F.sum("total_s") / F.sum("n")).alias("mean_s"),
         F.min("least_s").alias("shortest_s"),
     )
+
+
+def route_headways(readings: DataFrame, pois: DataFrame, gap_s: int = POI_TTL_S, break_s: int = HOUR_S) -> DataFrame:
+    """Time between successive vehicles of a route and type at each fence, and the wait of someone who comes at random.
+
+    A vehicle arrives at a fence when it was not there in the ``gap_s`` before. Headways over ``break_s`` are breaks in
+    service and left out. Arrivals are counted per 5 s bucket first; those of one bucket have headways of 0.
+    """
+    hits = match_pois(readings, pois, keep=("seq", "ts_ms", "route_id")).distinct()
+    group = ["poi_id", "route_id", "vehicletype"]
+    arrivals = run_ends(hits, ["poi_id", "vehicleid"], ["ts_ms", "seq"], gap_s, [*group, "timestamp"], "timestamp")
+    buckets = arrivals.groupBy(*group, F.unix_seconds("timestamp").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    buckets = with_previous(buckets.withColumn("ms", F.col("at") * 1000), group, ["at"], ["at"], ms="ms", slot_s=HOUR_S)
+    gap = F.col("at") - F.col("previous_at")
+    buckets = buckets.withColumn("gap", F.when(gap <= break_s, gap))
+    sums = buckets.groupBy(*group).agg(
+        (F.sum("n") - F.count(F.lit(1)) + F.count("gap")).alias("headways"),
+        F.coalesce(F.sum("gap"), F.lit(0)).alias("total"),
+        F.sum(F.col("gap") * F.col("gap")).alias("squares"),
+    )
+    return sums.filter("headways > 0").select(
+        "poi_id",
+        F.col("route_id").alias("routeid"),
+        "vehicletype",
+        "headways",
+        (F.col("total") / F.col("headways")).alias("mean_headway_s"),
+        F.when(F.col("total") > 0, F.col("squares") / (2 * F.col("total"))).alias("mean_wait_s"),
+    )

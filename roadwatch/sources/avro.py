@@ -171,6 +171,22 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     return x.select(F.col("offset").alias("seq"), *_reading_columns())
 
 
+def decoded_log(messages: DataFrame) -> DataFrame:
+    """Every delivered message decoded, each once: its position and reading, or the reason and bytes of one that does not decode."""
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return with_decoded(messages).select("topic", "partition", "offset", "timestamp", "reason", value, *_reading_columns())
+
+
+def log_readings(log: DataFrame) -> DataFrame:
+    """Readings of a decoded message log, keyed by message position; copies of a message stay."""
+    return log.filter(F.col("reason").isNull()).select("topic", "partition", "offset", *[c for c in READING_COLUMNS if c != "seq"])
+
+
+def log_quarantine(log: DataFrame) -> DataFrame:
+    """Positions of a decoded message log that hold no reading, once each, with reason and bytes."""
+    return distinct_positions(log.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value"))
+
+
 def distinct_positions(messages: DataFrame) -> DataFrame:
     """One message per (topic, partition, offset); redelivered copies are identical rows."""
     return one_per_key(messages, ["topic", "partition", "offset"])

@@ -2,11 +2,12 @@
 
 The queries are chained through tables in one work folder:
 
-    messages ─ ingest ─ decoded log ─┬─ sightings ─ first sightings ─┬─ totals  ─ total_traffic
-                                     │                               └─ windows ─ window_traffic
+    messages ─ ingest ─ decoded log ─┬─ sightings ─ changes to first sightings ─┬─ totals  ─ total_traffic
+                                     │                                          └─ windows ─ window_traffic
                                      └─ poi ─ poi_traffic
 
-Every query has its own checkpoint under ``root/checkpoints``; starting again
+No reading is too late: it counts at its own time, and counts that were written are changed, added
+or removed to match. Every query has its own checkpoint under ``root/checkpoints``; starting again
 with the same ``root`` resumes each where it stopped. A downstream query is
 started only after its upstream table exists, so it reads the table through
 the file sink's log (whole micro-batches, in order) from the beginning.
@@ -16,18 +17,23 @@ from __future__ import annotations
 
 import posixpath
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.schema import MESSAGE_ORDER
+from roadwatch.sources.avro import decoded_log, log_readings
 from roadwatch.streaming import queries as Q
 from roadwatch.streaming.sources import read_file_stream
+from roadwatch.streaming.tables import Writer, count_writer, default_paths, poi_writer, totals_writer
 from roadwatch.streaming.workdir import path_exists
 
 #: Columns that name a message's place in the log; copies of one message share them.
 POSITION = ("topic", "partition", "offset")
+#: Tables that can also be written to a store of the user's choice.
+STORES = ("total_traffic", "window_traffic", "poi_traffic")
 # Trigger interval of the live application: the batch interval of the counts.
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -70,60 +76,47 @@ def start_application(
     messages: DataFrame,
     root: str,
     trigger: dict | None = None,
-    watermark_s: int = Q.DEFAULT_WATERMARK_S,
-    shards: int = Q.DEFAULT_VEHICLE_SHARDS,
     state_partitions: int | None = None,
+    stores: dict[str, Writer] | None = None,
 ) -> Application:
     """Start ingest, sightings, totals, windows and POI queries on a stream of raw messages.
 
     ``messages`` is a streaming DataFrame with the message-log columns (for
     example ``read_message_stream(spark, brokers)``). ``root`` must be on
-    storage shared by the cluster. Readings more than ``watermark_s`` behind
-    the newest are not counted. ``shards`` is the number
-    of hash shards of vehicle state and ``state_partitions`` the number of
+    storage shared by the cluster. With the trigger ``{"availableNow": True}`` each query runs to the end of its
+    input before the next starts. ``state_partitions`` is the number of
     shuffle and state partitions of every query (the session's setting when
-    None); both are fixed by each query's first checkpoint.
+    None), fixed by each query's first checkpoint.
+
+    The tables are kept as files below ``root``. ``stores`` may name a writer for each of ``total_traffic``,
+    ``window_traffic`` and ``poi_traffic``, such as ``cassandra_writer``: it gets, after every trigger, the rows that
+    the changed keys of that table should show, with a null count for one that should show nothing.
     """
-    trig = trigger or LIVE_TRIGGER
-    app = Application(root)
-    chk = posixpath.join(root, "checkpoints")
+    trigger, stores = trigger or LIVE_TRIGGER, stores or {}
+    if unknown := set(stores) - set(STORES):
+        raise ValueError(f"no such table: {', '.join(sorted(unknown))}")
+    app, tables = Application(root), default_paths(root)
+
+    def started(name: str, start: Callable[..., StreamingQuery], rows: DataFrame, sink: str | Writer, **options: str) -> None:
+        query = start(rows, sink, posixpath.join(root, "checkpoints", name), trigger=trigger, name=name, **options)
+        app.queries[name] = query
+        if "availableNow" in trigger:
+            query.awaitTermination()
+
     with Q.shuffle_partitions(spark, state_partitions):
-        log, staged = app.table("decoded"), app.table("first_sightings")
-
-        ingest = Q.start_file_sink(
-            Q.decoded_stream(messages), log, posixpath.join(chk, "ingest"), trig, "ingest"
-        )
-        app.queries["ingest"] = ingest
-        _wait_for_log(spark, log, ingest)
-
-        readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-        firsts = Q.sightings_stream(Q.bucket_firsts(readings, MESSAGE_ORDER), order=MESSAGE_ORDER, shards=shards, watermark_s=watermark_s)
-        sightings = Q.start_file_sink(firsts, staged, posixpath.join(chk, "sightings"), trig, "sightings")
-        app.queries["sightings"] = sightings
-        _wait_for_log(spark, staged, sightings)
-
-        staged_stream = read_file_stream(spark, staged, firsts.schema, None)
-        app.queries["totals"] = Q.start_table_sink(
-            Q.totals_stream(staged_stream, watermark_s=watermark_s),
-            app.table("total_traffic"),
-            posixpath.join(chk, "totals"),
-            trigger=trig,
-            name="totals",
-        )
-        app.queries["windows"] = Q.start_table_sink(
-            Q.windows_stream(staged_stream, watermark_s=watermark_s),
-            app.table("window_traffic"),
-            posixpath.join(chk, "windows"),
-            mode="update",
-            trigger=trig,
-            name="windows",
-        )
-        log_readings = Q.readings_of_log(read_file_stream(spark, log, Q.DECODED_LOG, None))
-        app.queries["poi"] = Q.start_table_sink(
-            Q.poi_stream(log_readings, keep=POSITION),
-            app.table("poi_traffic"),
-            posixpath.join(chk, "poi"),
-            trigger=trig,
-            name="poi",
-        )
+        started("ingest", Q.start_file_sink, decoded_log(messages), tables["decoded"])
+        _wait_for_log(spark, tables["decoded"], app.queries["ingest"])
+
+        readings = log_readings(read_file_stream(spark, tables["decoded"], Q.DECODED_LOG, None))
+        hits = poi_writer(tables["poi_traffic"], stores.get("poi_traffic"), POSITION)
+        started("poi", Q.start_table_sink, Q.poi_stream(readings, keep=POSITION), hits)
+        changes = Q.sightings_stream(readings, order=MESSAGE_ORDER, watermark_s=None)
+        started("sightings", Q.start_file_sink, changes, tables["sighting_changes"])
+        _wait_for_log(spark, tables["sighting_changes"], app.queries["sightings"])
+
+        staged = read_file_stream(spark, tables["sighting_changes"], changes.schema, None)
+        totals = totals_writer(tables["total_traffic"], stores.get("total_traffic"))
+        started("totals", Q.start_table_sink, Q.bucket_counts_stream(staged, None), totals, mode="update")
+        windows = count_writer(tables["window_traffic"], stores.get("window_traffic"))
+        started("windows", Q.start_table_sink, Q.windows_stream(staged, watermark_s=None), windows, mode="update")
     return app

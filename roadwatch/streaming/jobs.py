@@ -23,20 +23,20 @@ from roadwatch.plans.backfill import backfill_stores
 from roadwatch.plans.lateness import count_corrections, count_rows, on_time_readings, with_lateness
 from roadwatch.plans.traffic import count_sightings, current_counts
 from roadwatch.schema import (
-    MESSAGE_ORDER,
     MESSAGES,
     POI_TABLE_COLUMNS,
     READING_COLUMNS,
     READINGS,
 )
-from roadwatch.sources.avro import decoded_record
+from roadwatch.sources.avro import decoded_log, distinct_positions, log_quarantine, log_readings
 from roadwatch.sources.avro_writer import complete, to_messages
 from roadwatch.sources.tables import read_messages, read_pois, read_readings
 from roadwatch.streaming import queries as Q
-from roadwatch.streaming.app import POSITION
+from roadwatch.streaming.app import POSITION, start_application
 from roadwatch.streaming.lateness import ARRIVALS, DROPPED, lateness_writer
 from roadwatch.streaming.sinks import BATCH_ID, batch_writer, current_rows, read_batches
 from roadwatch.streaming.sources import land_slice, read_file_stream, slice_bounds, stage_slices
+from roadwatch.streaming.tables import Writer, count_writer, default_paths, totals_writer
 from roadwatch.streaming.workdir import new_run_dir
 
 # Triggers a replay is cut into.
@@ -118,19 +118,19 @@ def replay_counts(
     arrival_order: bool = False,
     clock: str = "event",
     window: tuple[int, int] = (60, 60),
-    watermark_s: int = Q.DEFAULT_WATERMARK_S,
+    watermark_s: int | None = Q.DEFAULT_WATERMARK_S,
 ) -> dict[str, str]:
     """Replay landed readings through the sightings query and the wanted count queries.
 
     ``want`` names the count tables to keep (``total_traffic``, ``window_traffic``).
     With ``arrival_order``, readings over ``watermark_s`` late are set apart first and not counted.
-    Returns the paths of the staged sightings, the count tables and the readings set apart.
+    Returns the paths of the staged sighting changes, the count tables and the readings set apart.
     """
     run = new_run_dir(spark, name)
     order = F.col("seq") if arrival_order else F.col("ts_ms")
     replay = HistoryReplay(readings, posixpath.join(run, "readings"), order, slices)
     paths = {
-        "first_sightings": posixpath.join(run, "first_sightings"),
+        "sighting_changes": posixpath.join(run, "sighting_changes"),
         "total_traffic": posixpath.join(run, "total_traffic"),
         "window_traffic": posixpath.join(run, "window_traffic"),
         "dropped": posixpath.join(run, "dropped"),
@@ -165,25 +165,22 @@ def _count_phase(
     watermark_s: int,
 ) -> None:
     """Run the sightings and wanted count queries over what has landed so far."""
-    src = Q.with_clock(readings, clock)
-    firsts = Q.sightings_stream(Q.bucket_firsts(src), watermark_s=watermark_s)
-    _run(Q.start_file_sink(firsts, paths["first_sightings"], posixpath.join(chk, "sightings")))
-    staged = read_file_stream(spark, paths["first_sightings"], firsts.schema, None)
+    changes = Q.sightings_stream(Q.with_clock(readings, clock), watermark_s=watermark_s)
+    _run(Q.start_file_sink(changes, paths["sighting_changes"], posixpath.join(chk, "sightings")))
+    staged = read_file_stream(spark, paths["sighting_changes"], changes.schema, None)
     if "total_traffic" in want:
-        rows = Q.totals_stream(staged, watermark_s=watermark_s)
-        _run(Q.start_table_sink(rows, paths["total_traffic"], posixpath.join(chk, "totals")))
+        counts, totals = Q.bucket_counts_stream(staged, watermark_s), totals_writer(paths["total_traffic"])
+        _run(Q.start_table_sink(counts, totals, posixpath.join(chk, "totals"), mode="update"))
     if "window_traffic" in want:
         rows = Q.windows_stream(staged, *window, watermark_s=watermark_s)
-        table, query_chk = paths["window_traffic"], posixpath.join(chk, "windows")
-        _run(Q.start_table_sink(rows, table, query_chk, mode="update"))
+        _run(Q.start_table_sink(rows, count_writer(paths["window_traffic"]), posixpath.join(chk, "windows"), mode="update"))
 
 
 def stream_first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sightings emitted by the reading stream and staged as a table."""
     paths = replay_counts(
         spark, read_readings(spark, tables_dir), "stream_first_sightings", ())
-    staged = spark.read.parquet(paths["first_sightings"])
-    return staged.select(*READING_COLUMNS, "batch_ts")
+    return Q.net_sightings(spark.read.parquet(paths["sighting_changes"])).select(*READING_COLUMNS, "batch_ts")
 
 
 def stream_total_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,8 +241,7 @@ def stream_late_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts from readings replayed in arrival order, out of event-time order.
 
     Readings over 60 s behind the latest bucket that arrived before them are dropped from the
-    counts (``stream_late_traffic_dropped`` lists them); within that bound an out-of-order
-    reading counts as seen and never retracts a written count.
+    counts (``stream_late_traffic_dropped`` lists them); within that bound counts are right in any order.
     """
     paths = replay_counts(
         spark, read_readings(spark, tables_dir), "stream_late_traffic", ("window_traffic",), arrival_order=True
@@ -360,22 +356,9 @@ def restart_poi_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, table, _schema(spark, POI_SCHEMA)).select(*POI_TABLE_COLUMNS)
 
 
-def message_event_time() -> Column:
-    """Event time of each message for an event-time-ordered replay (append time if it does not decode)."""
-    return F.coalesce(decoded_record(F.col("value"))["ts_ms"], F.unix_millis("timestamp"))
-
-
-def _message_replay(
-    spark: SparkSession,
-    tables_dir: str,
-    run: str,
-    event_order: bool = False,
-    slices: int = DEFAULT_SLICES,
-) -> HistoryReplay:
-    """The message table cut into slices by append time, or by decoded event time."""
-    messages = read_messages(spark, tables_dir)
-    order = message_event_time() if event_order else F.unix_millis("timestamp")
-    return HistoryReplay(messages, posixpath.join(run, "messages"), order, slices)
+def _message_replay(spark: SparkSession, tables_dir: str, run: str, slices: int = DEFAULT_SLICES) -> HistoryReplay:
+    """The message table cut into slices by append time."""
+    return HistoryReplay(read_messages(spark, tables_dir), posixpath.join(run, "messages"), F.unix_millis("timestamp"), slices)
 
 
 def _decoded_log(spark: SparkSession, log: str) -> DataFrame:
@@ -384,15 +367,12 @@ def _decoded_log(spark: SparkSession, log: str) -> DataFrame:
 
 def landed_from_log(spark: SparkSession, log: str) -> DataFrame:
     """Landed readings of a decoded message log, one row per position."""
-    readings = Q.readings_of_log(_decoded_log(spark, log))
-    return one_per_key(readings, ["topic", "partition", "offset"])
+    return distinct_positions(log_readings(_decoded_log(spark, log)))
 
 
 def quarantine_from_log(spark: SparkSession, log: str) -> DataFrame:
     """Quarantined message positions of a decoded message log, with reason and bytes."""
-    bad = _decoded_log(spark, log).filter(F.col("reason").isNotNull())
-    bad = bad.select("topic", "partition", "offset", "reason", "value")
-    return one_per_key(bad, ["topic", "partition", "offset"])
+    return log_quarantine(_decoded_log(spark, log))
 
 
 def poi_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -422,31 +402,20 @@ def restart_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in replay.phases():
         src = read_file_stream(spark, replay.folder, MESSAGES)
         ingest_chk = posixpath.join(run, "checkpoints", "ingest")
-        _run(Q.start_file_sink(Q.decoded_stream(src), log, ingest_chk, partitions=_parallelism(spark)))
+        _run(Q.start_file_sink(decoded_log(src), log, ingest_chk, partitions=_parallelism(spark)))
     return landed_from_log(spark, log)
 
 
-def _app_phase(spark: SparkSession, replay: HistoryReplay, path: dict[str, str], chk: str) -> None:
-    """Run ingest, sightings, totals, windows and POI over the messages landed so far."""
-    src = read_file_stream(spark, replay.folder, MESSAGES)
-    _run(Q.start_file_sink(Q.decoded_stream(src), path["decoded"], posixpath.join(chk, "ingest")))
-
-    readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
-    firsts = Q.sightings_stream(Q.bucket_firsts(readings, MESSAGE_ORDER), order=MESSAGE_ORDER)
-    _run(Q.start_file_sink(firsts, path["first_sightings"], posixpath.join(chk, "sightings")))
-
-    staged = read_file_stream(spark, path["first_sightings"], firsts.schema, None)
-    totals = Q.totals_stream(staged)
-    _run(Q.start_table_sink(totals, path["total_traffic"], posixpath.join(chk, "totals")))
-    windows = Q.windows_stream(staged)
-    _run(
-        Q.start_table_sink(
-            windows, path["window_traffic"], posixpath.join(chk, "windows"), mode="update"
-        )
-    )
-    log_readings = Q.readings_of_log(read_file_stream(spark, path["decoded"], Q.DECODED_LOG, None))
-    poi = Q.poi_stream(log_readings, keep=POSITION)
-    _run(Q.start_table_sink(poi, path["poi_traffic"], posixpath.join(chk, "poi")))
+def replay_application(
+    spark: SparkSession, tables_dir: str, name: str, slices: int = DEFAULT_SLICES, stores: dict[str, Writer] | None = None
+) -> dict[str, str]:
+    """Replay the message log through the application, stopping and resuming after each slice; returns the paths of its tables."""
+    run = new_run_dir(spark, name)
+    replay = _message_replay(spark, tables_dir, run, slices)
+    for _ in replay.phases():
+        messages = read_file_stream(spark, replay.folder, MESSAGES)
+        start_application(spark, messages, run, {"availableNow": True}, _parallelism(spark), stores).stop()
+    return default_paths(run)
 
 
 def traffic_app(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
@@ -454,20 +423,23 @@ def traffic_app(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLIC
 
     Messages are decoded once into a log (bad ones quarantined there), first
     sightings are computed once and staged for both counts, and every query
-    is checkpointed. The messages are replayed in event-time order, and the
-    run stops midway and resumes, as after a restart.
+    is checkpointed. Messages come in the order of the log, so many readings are late; the
+    run stops after each slice and resumes, as after a restart.
     """
-    run = new_run_dir(spark, "traffic_app")
-    replay = _message_replay(spark, tables_dir, run, event_order=True, slices=slices)
-    chk = posixpath.join(run, "checkpoints")
-    path = {
-        t: posixpath.join(run, t)
-        for t in ("decoded", "first_sightings", "total_traffic", "window_traffic", "poi_traffic")
-    }
-    for _ in replay.phases():
-        with Q.shuffle_partitions(spark, _parallelism(spark)):
-            _app_phase(spark, replay, path, chk)
-    return store_rows(spark, path)
+    return store_rows(spark, replay_application(spark, tables_dir, "traffic_app", slices))
+
+
+def live_traffic_app(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES, stores: dict[str, Writer] | None = None) -> DataFrame:
+    """The rows of all three tables that the live application keeps, once it has read the whole message stream.
+
+    Late readings have corrected the counts by then. ``stores`` may name a writer for each table, as in ``start_application``.
+    """
+    tables = replay_application(spark, tables_dir, "live_traffic_app", slices, stores)
+    counts = [count_rows_by_key(spark, tables[name]).withColumn("target", F.lit(name)) for name in ("total_traffic", "window_traffic")]
+    hits = poi_rows(spark, tables["poi_traffic"]).select(*POI_TABLE_COLUMNS).withColumn("target", F.lit("poi_traffic"))
+    rows = counts[0].unionByName(counts[1]).unionByName(hits, allowMissingColumns=True)
+    columns = ["target", "routeid", "vehicletype", "totalcount", "timestamp", "recorddate", "vehicleid", "distance", "lat", "lng"]
+    return rows.select(*columns)
 
 
 def traffic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -483,6 +455,7 @@ def traffic_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "landed_from_log",
     "late_corrections",
+    "live_traffic_app",
     "processing_clock_traffic",
     "quarantine_from_log",
     "republish_readings",

@@ -29,13 +29,15 @@ _NEWEST = T.StructType([T.StructField("newest_ms", T.LongType())])
 def lateness_writer(root: str, bound_s: int = LATENESS_BOUND_S) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that writes all readings with their lateness to ``root/arrivals`` and the late ones to ``root/dropped``."""
     arrivals, dropped, newest = (posixpath.join(root, name) for name in ("arrivals", "dropped", "newest"))
+    write_arrivals, write_dropped, write_newest = map(batch_writer, (arrivals, dropped, newest))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = read_batches(spark, newest, _NEWEST).filter(F.col(BATCH_ID) < batch_id)
-        batch_writer(arrivals)(with_lateness(batch, earlier.agg(F.max("newest_ms")).first()[0]), batch_id)
-        arrived = read_batches(spark, arrivals, ARRIVALS).filter(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
-        batch_writer(dropped)(late_readings(arrived, bound_s), batch_id)
-        batch_writer(newest)(arrived.agg(F.max(bucket_ms("ts_ms")).alias("newest_ms")), batch_id)
+        before = read_batches(spark, newest, _NEWEST, only=batch_id - 1).agg(F.max("newest_ms")).first()[0]
+        write_arrivals(with_lateness(batch, before), batch_id)
+        arrived = read_batches(spark, arrivals, ARRIVALS, only=batch_id).drop(BATCH_ID)
+        write_dropped(late_readings(arrived, bound_s), batch_id)
+        so_far = F.greatest(F.max(bucket_ms("ts_ms")), F.lit(before).cast("long"))
+        write_newest(arrived.agg(so_far.alias("newest_ms")), batch_id)
 
     return write

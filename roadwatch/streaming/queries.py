@@ -5,24 +5,26 @@ application is several queries connected by tables:
 
 * ingest: messages -> decoded log (file sink, exactly once); bad messages keep
   their reason and bytes, and the quarantine is a view of the log;
-* sightings: readings, cut to one per vehicle and 5 s bucket in each task ->
-  first sightings (per-vehicle state) -> staged
+* sightings: readings, cut to one per vehicle and idle slot in each task ->
+  changes to first sightings (state per vehicle and slot) -> staged
   table (file sink), read by both count queries, so vehicles are
   deduplicated once;
-* totals: staged sightings -> running totals per route and type (state);
-* windows: staged sightings -> window counts (update mode, watermark);
+* totals: staged changes -> new vehicles per route, type and bucket (state) -> running totals;
+* windows: staged changes -> window counts (state);
 * poi: readings -> POI hits (stateless).
 
+With a watermark, state is forgotten once it has passed, and readings behind it are dropped. Without
+one (``watermark_s=None``) no reading is too late: counts that were written are corrected.
+
 Every query has its own checkpoint, so each resumes where it stopped. The
-store tables are written per micro-batch by ``roadwatch.streaming.sinks``.
+store tables are written per micro-batch by ``roadwatch.streaming.sinks`` and ``roadwatch.streaming.tables``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,34 +32,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadwatch.functions.time import bucket_ms
-from roadwatch.operators.counts import COUNT_KEYS, to_count_rows, window_counts
+from roadwatch.operators.counts import COUNT_KEYS, to_count_rows, window_sums
 from roadwatch.operators.geofence import match_pois, poi_hits
 from roadwatch.operators.tables import with_expiry
 from roadwatch.schema import (
     BATCH_INTERVAL_S,
     POI_TTL_S,
-    READING_COLUMNS,
     READING_ORDER,
-    TOTAL_IDLE_S,
     VEHICLE_IDLE_S,
     WINDOW_LENGTH_S,
     WINDOW_SLIDE_S,
 )
-from roadwatch.sources.avro import with_decoded
 from roadwatch.streaming.sinks import batch_writer
-from roadwatch.streaming.state import (
-    BUCKET_COL,
-    TOTAL_STATE_SCHEMA,
-    VEHICLE_STATE_SCHEMA,
-    first_sightings_fn,
-    running_totals_fn,
-)
+from roadwatch.streaming.state import BEFORE, BUCKET, CHANGE, OWN, SLOT, sighting_changes, slot_firsts
 
 # Lateness allowed before a reading is dropped from the stateful counts.
 DEFAULT_WATERMARK_S = 60
-# Hash shards of vehicle ids that hold the per-vehicle state; size it so a
-# shard holds on the order of a thousand active vehicles.
-DEFAULT_VEHICLE_SHARDS = 64
 
 DECODED_LOG = T.StructType(
     [
@@ -120,64 +110,62 @@ def with_clock(readings: DataFrame, clock: str = "event") -> DataFrame:
     raise ValueError(f"clock must be 'event' or 'processing', not {clock!r}")
 
 
+def _watermarked(rows: DataFrame, ts: str, watermark_s: int | None) -> DataFrame:
+    """``rows`` with a watermark two buckets wider than ``watermark_s``, as Spark also drops rows that lie exactly on it."""
+    return rows if watermark_s is None else rows.withWatermark(ts, f"{int(watermark_s) + 2 * BATCH_INTERVAL_S} seconds")
+
+
 def sightings_stream(
     readings: DataFrame,
     idle_s: int = VEHICLE_IDLE_S,
     interval_s: int = BATCH_INTERVAL_S,
     order: Sequence[str] = READING_ORDER,
-    watermark_s: int = DEFAULT_WATERMARK_S,
-    shards: int = DEFAULT_VEHICLE_SHARDS,
+    watermark_s: int | None = DEFAULT_WATERMARK_S,
 ) -> DataFrame:
-    """First sightings of a reading stream, emitted in the trigger that delivers them.
+    """Changes to the first sightings of a reading stream, in the trigger that delivers the readings behind them.
 
-    Vehicle state is grouped into ``shards`` hash shards of the vehicle id.
-    The shard count is fixed by the query's first checkpoint.
+    ``change`` is 1 for a sighting and -1 for one taken back, which only readings out of time order can cause.
     """
-    cols = list(readings.columns)
-    r = readings.withColumn(BUCKET_COL, bucket_ms("ts_ms", interval_s))
-    r = r.withColumn("_shard", F.pmod(F.xxhash64("vehicle_id"), F.lit(int(shards))))
-    r = r.withColumn("batch_ts", F.timestamp_millis(F.col(BUCKET_COL)))
-    r = r.withWatermark("batch_ts", f"{int(watermark_s)} seconds")
-    out_schema = T.StructType(
-        [r.schema[c] for c in cols] + [T.StructField(BUCKET_COL, T.LongType())]
+    columns, idle_ms = list(readings.columns), int(idle_s) * 1000
+    added = [T.StructField(SLOT, T.LongType()), T.StructField(BUCKET, T.LongType()), T.StructField(OWN, T.BooleanType())]
+    firsts = readings.mapInArrow(slot_firsts(order, idle_ms, int(interval_s) * 1000), T.StructType([*readings.schema, *added]))
+    firsts = _watermarked(firsts.withColumn("batch_ts", F.timestamp_millis(BUCKET)), "batch_ts", watermark_s)
+    changes = firsts.groupBy("vehicle_id", SLOT).applyInPandasWithState(
+        sighting_changes(columns, order, idle_ms, expires=watermark_s is not None),
+        T.StructType([*readings.schema, T.StructField(CHANGE, T.IntegerType())]),
+        T.StructType([*readings.schema, T.StructField(BUCKET, T.LongType()), T.StructField(BEFORE, T.LongType())]),
+        "append",
+        GroupStateTimeout.NoTimeout if watermark_s is None else GroupStateTimeout.EventTimeTimeout,
     )
-    fn = first_sightings_fn(order, int(idle_s) * 1000, [*cols, BUCKET_COL])
-    firsts = r.groupBy("_shard").applyInPandasWithState(
-        fn, out_schema, VEHICLE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return firsts.withColumn("batch_ts", F.timestamp_millis(F.col(BUCKET_COL))).drop(BUCKET_COL)
+    return changes.withColumn("batch_ts", F.timestamp_millis(bucket_ms("ts_ms", interval_s)))
+
+
+def net_sightings(changes: DataFrame) -> DataFrame:
+    """The first sightings that a table of their changes amounts to."""
+    columns = [c for c in changes.columns if c != CHANGE]
+    return changes.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE)).filter(F.col(CHANGE) > 0).drop(CHANGE)
 
 
-def totals_stream(
-    first: DataFrame,
-    idle_s: int = TOTAL_IDLE_S,
-    watermark_s: int = DEFAULT_WATERMARK_S,
-    keys: Sequence[str] = COUNT_KEYS,
+def bucket_counts_stream(
+    changes: DataFrame, watermark_s: int | None = DEFAULT_WATERMARK_S, keys: Sequence[str] = COUNT_KEYS
 ) -> DataFrame:
-    """Running totals per route and type from a stream of first sightings, as count-table rows."""
-    f = first.withWatermark("batch_ts", f"{int(watermark_s)} seconds")
-    f = f.select(*keys, "batch_ts", F.unix_millis("batch_ts").alias(BUCKET_COL))
-    out_schema = T.StructType(
-        [f.schema[k] for k in keys]
-        + [T.StructField(BUCKET_COL, T.LongType()), T.StructField("total", T.LongType())]
-    )
-    fn = running_totals_fn(int(idle_s) * 1000, keys)
-    totals = f.groupBy(*keys).applyInPandasWithState(
-        fn, out_schema, TOTAL_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    totals = totals.withColumn("batch_ts", F.timestamp_millis(F.col(BUCKET_COL)))
-    return to_count_rows(totals, count="total", ts="batch_ts", keys=keys)
+    """New vehicles per route, type and bucket, as they are after each trigger that changes them (run in update mode).
+
+    Tasks add their changes before the shuffle, so a busy route reaches its state as one row per task and bucket.
+    """
+    changes = _watermarked(changes, "batch_ts", watermark_s)
+    return changes.groupBy(*keys, "batch_ts").agg(F.sum(CHANGE).alias("new_vehicles"))
 
 
 def windows_stream(
-    first: DataFrame,
+    changes: DataFrame,
     length_s: int = WINDOW_LENGTH_S,
     slide_s: int = WINDOW_SLIDE_S,
-    watermark_s: int = DEFAULT_WATERMARK_S,
+    watermark_s: int | None = DEFAULT_WATERMARK_S,
 ) -> DataFrame:
-    """Window counts of a stream of first sightings, as count-table rows (run in update mode)."""
-    f = first.withWatermark("batch_ts", f"{int(watermark_s)} seconds")
-    counts = window_counts(f, length_s=length_s, slide_s=slide_s)
+    """Window counts of a stream of sighting changes, as count-table rows (run in update mode); a count of none is null."""
+    counts = window_sums(_watermarked(changes, "batch_ts", watermark_s), CHANGE, length_s=length_s, slide_s=slide_s)
+    counts = counts.withColumn("count", F.when(F.col("count") > 0, F.col("count")))
     return to_count_rows(counts, count="count", ts="window_end")
 
 
@@ -191,53 +179,6 @@ def poi_multi_stream(readings: DataFrame, pois: DataFrame) -> DataFrame:
     return match_pois(readings, pois)
 
 
-def decoded_stream(messages: DataFrame) -> DataFrame:
-    """The decoded message log: one row per delivered message; bad ones keep their reason and bytes.
-
-    Redelivered copies stay in the log, however late they or other messages arrive: the counts
-    ignore them, and the views of landed, quarantined and POI rows keep one row per position.
-    """
-    d = with_decoded(messages)
-    value = F.when(F.col("reason").isNotNull(), F.col("value"))
-    return d.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "reason",
-        value.alias("value"),
-        *[F.col(f"_rec.{c}").alias(c) for c in READING_COLUMNS if c != "seq"],
-    )
-
-
-def readings_of_log(log: DataFrame) -> DataFrame:
-    """Readings of a decoded message log, keyed by message position."""
-    return log.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", *[c for c in READING_COLUMNS if c != "seq"]
-    )
-
-
-def bucket_firsts(
-    readings: DataFrame, order: Sequence[str] = READING_ORDER, interval_s: int = BATCH_INTERVAL_S
-) -> DataFrame:
-    """One reading per (vehicle, bucket) of each Arrow batch: a stateless reduction before the vehicle state.
-
-    Only the first reading of a vehicle's bucket can be new, so this loses nothing that the
-    sightings step needs, and a vehicle that sends a third of all readings reaches its state
-    as a few rows per task and bucket.
-    """
-    columns = list(dict.fromkeys(["vehicle_id", "ts_ms", *order]))
-
-    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.select(columns).to_pandas()
-            keys["_bucket"] = keys["ts_ms"] // (interval_s * 1000)
-            firsts = keys.sort_values(list(order), kind="stable").drop_duplicates(["vehicle_id", "_bucket"])
-            yield batch.take(pa.array(firsts.index.sort_values()))
-
-    return readings.mapInArrow(reduce, readings.schema)
-
-
 def start_file_sink(
     df: DataFrame,
     path: str,
@@ -256,16 +197,16 @@ def start_file_sink(
 
 def start_table_sink(
     df: DataFrame,
-    path: str,
+    write: str | Callable[[DataFrame, int], None],
     checkpoint: str,
     mode: str = "append",
     trigger: dict | None = None,
     name: str | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Write a stream to a store table, one idempotent attempt per micro-batch write."""
-    w = df.writeStream.foreachBatch(batch_writer(path)).option("checkpointLocation", checkpoint)
-    w = w.outputMode(mode)
+    """Write a stream to a store table, one idempotent attempt per micro-batch write; ``write`` is its path or a function."""
+    w = df.writeStream.foreachBatch(batch_writer(write) if isinstance(write, str) else write)
+    w = w.option("checkpointLocation", checkpoint).outputMode(mode)
     if name:
         w = w.queryName(name)
     return _start(w, df, trigger, partitions)

@@ -2,43 +2,58 @@
 
 A store table is a parquet folder partitioned by micro-batch id and write
 attempt. Writes only ever add files: each write of a micro-batch lands as a
-new attempt whose id orders by write time, and readers see only the latest
+new attempt, and readers see only the latest
 attempt of each batch. A batch that Spark runs again after a failure
 therefore leaves what readers see as it was, and no write removes anything.
+Attempts are ordered by a number that every start of a writer claims anew, not by a clock, so
+after a failover the new process always wins over the old one.
 The current contents of a keyed store are the last write per key, with the
 batch id ordering writes; ``roadwatch.operators.tables.latest_by_key``
-computes them on read.
+computes them on read. A table may also be partitioned by the hour of its rows, so that a
+correction reads the hours it needs and no others.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.operators.tables import latest_by_key
-from roadwatch.streaming.workdir import path_exists
+from roadwatch.streaming.workdir import child_folders, claim_number, path_exists
 
 BATCH_ID = "batch_id"
 ATTEMPT = "attempt"
+HOUR = "hour"
+# Folder of the numbers that starts of a table's writers have claimed; readers of the table skip it.
+STARTS = "_starts"
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that adds each micro-batch as a new attempt of its batch id."""
+def hour_of(ts: str | Column) -> Column:
+    """Number of the hour since the epoch that holds a timestamp."""
+    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+
+
+def batch_writer(path: str, hour: Column | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that adds each micro-batch as a new attempt of its batch id, below its ``hour`` if given."""
+    claimed: list[int] = []
+    folders = [BATCH_ID, ATTEMPT] if hour is None else [HOUR, BATCH_ID, ATTEMPT]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if not claimed:
+            claimed.extend([claim_number(batch.sparkSession, posixpath.join(path, STARTS)), 0])
+        claimed[1] += 1
+        rows = batch if hour is None else batch.withColumn(HOUR, hour)
         (
-            batch.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long"))
-            .withColumn(ATTEMPT, F.lit(attempt))
+            rows.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long"))
+            .withColumn(ATTEMPT, F.lit(f"{claimed[0]:010d}-{claimed[1]:010d}"))
             .write.mode("append")
-            .partitionBy(BATCH_ID, ATTEMPT)
+            .partitionBy(*folders)
             .parquet(path)
         )
 
@@ -64,8 +79,12 @@ def cassandra_writer(
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every row of the latest attempt of each batch written to a table, with its ``batch_id``; none before the first write."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, since_hour: int | None = None, only: int | None = None) -> DataFrame:
+    """Every row of the latest attempt of each batch written to a table, with its ``batch_id``; none before the first write.
+
+    ``since_hour`` leaves earlier hours of a table that is partitioned by hour unread and unlisted; ``only``
+    does so with all batches but one of a table that is not.
+    """
     full = T.StructType(
         [
             *schema.fields,
@@ -73,9 +92,14 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             T.StructField(ATTEMPT, T.StringType()),
         ]
     )
-    if not path_exists(spark, path):
+    wanted = path if only is None else posixpath.join(path, f"{BATCH_ID}={only}")
+    folders = [wanted] if path_exists(spark, wanted) else []
+    if since_hour is not None:
+        hours = [name for name in child_folders(spark, path) if name.startswith(f"{HOUR}=")]
+        folders = [posixpath.join(path, name) for name in hours if int(name.partition("=")[2]) >= since_hour]
+    if not folders:
         return spark.createDataFrame([], T.StructType([*schema.fields, full[BATCH_ID]]))
-    writes = spark.read.schema(full).parquet(path)
+    writes = spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.fieldNames())
     last = writes.groupBy(BATCH_ID).agg(F.max(ATTEMPT).alias(ATTEMPT))
     return writes.join(last, [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
 

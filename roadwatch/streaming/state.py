@@ -1,137 +1,93 @@
-"""Per-key state functions for ``applyInPandasWithState``.
-
-Both functions see one group's rows of one trigger as an iterator of Arrow
-batches. Each batch is reduced on its own (to the first row, or the count,
-per 5 s bucket) before the reductions are merged, so a group that receives
-a third of a trigger is never concatenated whole. Vehicle state is kept per
-hash shard of vehicle ids, so one Python call serves many vehicles with
-vectorized pandas instead of paying the per-group overhead for each one.
-State times out on event time once the watermark passes ``last bucket +
-idle``; what times out is dropped and emits nothing, because the next
-reading of such a key is new anyway.
+"""State of vehicles, kept per vehicle and idle slot, and the changes to first sightings that it yields.
+
+Time is cut into slots one idle period long (``roadwatch.operators.sightings``). Of a vehicle's slot only
+the first reading can be new, and it is unless the vehicle was seen less than an idle period before. So the state of a
+slot is its first reading and the vehicle's last bucket of the slot before. A reading can
+arrive at any time: when it changes what is new, the old sighting is taken back (change -1) and
+the right one added (change +1). A trigger touches the slots of the vehicles it brings
+readings of, however late these are, and no others.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Ship these functions to Python workers by value, so executors need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BUCKET_COL = "_b_ms"
+SLOT, BUCKET, OWN, BEFORE, CHANGE = "_slot", "_bucket_ms", "_own", "_before_ms", "change"
+_NEVER = -(1 << 62)
 
-VEHICLE_STATE_SCHEMA = "vehicle_ids array<string>, last_b_ms array<long>"
-TOTAL_STATE_SCHEMA = "total long, last_b_ms long"
 
+def slot_firsts(order: Sequence[str], idle_ms: int, interval_ms: int, key: str = "vehicle_id") -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function that cuts each batch to the first reading of a vehicle's slot, for this slot and, with the last bucket, for the next.
 
-def _set_timeout(state, last_b_ms: int, idle_ms: int) -> None:
-    deadline = last_b_ms + idle_ms + 1
-    watermark = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(deadline, watermark + 1))
-
-
-def first_sightings_fn(
-    order: Sequence[str], idle_ms: int, columns: Sequence[str], key: str = "vehicle_id"
-):
-    """State function emitting new readings of the vehicles of one hash shard.
-
-    The state is the shard's vehicles and the latest bucket seen for each. A
-    reading is new when its bucket is over ``idle_ms`` after the latest
-    bucket seen for its vehicle (or the vehicle has none). Only the first row
-    of a (vehicle, bucket) can be new, so each Arrow batch is cut to those
-    first. A vehicle whose latest bucket is more than ``idle_ms`` behind the
-    watermark is dropped from the state: every reading of it that is not too
-    late to be processed is new anyway.
+    Nothing else matters to the state, so a vehicle that sends a third of all readings reaches it as a few rows per task.
+    """
+    columns = list(dict.fromkeys([key, "ts_ms", *order]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.select(columns).to_pandas()
+            rows[BUCKET] = rows["ts_ms"] - rows["ts_ms"] % interval_ms
+            rows[SLOT] = rows[BUCKET] // idle_ms
+            last = rows.groupby([key, SLOT], dropna=False, sort=False)[BUCKET].transform("max")
+            first = rows.sort_values(list(order), kind="stable").drop_duplicates([key, SLOT]).index.to_numpy()
+            kept = batch.take(pa.array(np.tile(first, 2)))
+            own = np.arange(2 * len(first)) < len(first)
+            slot = rows[SLOT].to_numpy()[first]
+            added = {
+                SLOT: np.concatenate([slot, slot + 1]),
+                BUCKET: np.concatenate([rows[BUCKET].to_numpy()[first], last.to_numpy()[first]]),
+                OWN: own,
+            }
+            yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, added.values())], [*kept.schema.names, *added])
+
+    return run
+
+
+def sighting_changes(columns: Sequence[str], order: Sequence[str], idle_ms: int, expires: bool):
+    """State function of one vehicle's slot: takes back the sighting that no longer holds and adds the one that does.
+
+    The state is the slot's first reading (``columns``), its bucket and the last bucket of the slot before.
+    With ``expires`` it is dropped once the watermark has passed the slot.
     """
-    order = list(order)
     columns = list(columns)
-    by = [key, *[c for c in order if c != key]]
-    pair = [key, BUCKET_COL]
-
-    def fn(shard: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        known: dict = {}
-        if state.exists:
-            ids, lasts = state.get
-            known = dict(zip(ids, lasts))
-        parts = []
-        for pdf in pdfs:
-            if len(pdf):
-                pdf = pdf.sort_values(by, kind="mergesort")
-                parts.append(pdf.drop_duplicates(pair, keep="first"))
-        out = None
-        if parts:
-            firsts = pd.concat(parts, ignore_index=True)
-            firsts = firsts.sort_values(by, kind="mergesort").drop_duplicates(pair, keep="first")
-            firsts = firsts.reset_index(drop=True)
-            groups = firsts.groupby(key, sort=False, dropna=False)[BUCKET_COL]
-            earlier = groups.shift(1).astype("float64")
-            prior = firsts[key].map(known).astype("float64")
-            prev = np.fmax(earlier.to_numpy(), prior.to_numpy())
-            b = firsts[BUCKET_COL].to_numpy(dtype="float64")
-            new = np.isnan(prev) | (b - prev > idle_ms)
-            out = firsts.loc[new, columns]
-            for vid, latest in groups.max().items():
-                old = known.get(vid)
-                known[vid] = int(latest) if old is None else max(int(old), int(latest))
-        watermark = state.getCurrentWatermarkMs()
-        known = {v: last for v, last in known.items() if last + idle_ms >= watermark}
-        if known:
-            state.update((list(known.keys()), [int(x) for x in known.values()]))
-            _set_timeout(state, min(known.values()), idle_ms)
-        elif state.exists:
-            state.remove()
-        if out is not None and len(out):
-            yield out
+    places = [columns.index(c) for c in order]
 
-    return fn
-
-
-def running_totals_fn(idle_ms: int, key_names: Sequence[str]):
-    """State function keeping a route and type's running total; the state is (total, last bucket).
-
-    Emits the total after each bucket of the trigger that adds new vehicles.
-    The total restarts when a bucket is over ``idle_ms`` after the previous
-    one. A bucket that spans triggers is emitted again with the larger total.
-    """
-    key_names = list(key_names)
+    def sighting(first: tuple | None, bucket: int, before: int) -> tuple | None:
+        return first if first is not None and bucket - before > idle_ms else None
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        counts = None
-        for pdf in pdfs:
-            if len(pdf):
-                c = pdf[BUCKET_COL].value_counts()
-                counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None:
-            return
-        counts = counts.sort_index()
+        first, bucket, before = None, _NEVER, _NEVER
         if state.exists:
-            total, last = int(state.get[0]), int(state.get[1])
-        else:
-            total, last = 0, None
-        buckets, totals = [], []
-        for b, n in counts.items():
-            b = int(b)
-            if last is None or b - last > idle_ms:
-                total = 0
-            total += int(n)
-            if last is None or b > last:
-                last = b
-            buckets.append(b)
-            totals.append(total)
-        state.update((total, last))
-        _set_timeout(state, last, idle_ms)
-        out = pd.DataFrame({BUCKET_COL: buckets, "total": totals})
-        for i, name in enumerate(key_names):
-            out.insert(i, name, key[i])
-        yield out
+            *values, bucket, before = state.get
+            first = tuple(values) if bucket != _NEVER else None
+        old, known = sighting(first, bucket, before), (first, bucket, before)
+        for pdf in pdfs:
+            for *values, at, own in pdf[[*columns, BUCKET, OWN]].itertuples(index=False, name=None):
+                if not own:
+                    before = max(before, at)
+                elif first is None or [values[i] for i in places] < [first[i] for i in places]:
+                    first, bucket = tuple(None if v != v else v for v in values), at
+        if (first, bucket, before) != known:
+            state.update((*(first or [None] * len(columns)), bucket, before))
+        if expires:
+            end = (int(key[1]) + 1) * idle_ms
+            state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
+        new = sighting(first, bucket, before)
+        if old != new:
+            changes = [(*row, change) for row, change in ((old, -1), (new, 1)) if row is not None]
+            yield pd.DataFrame(changes, columns=[*columns, CHANGE])
 
     return fn

@@ -38,3 +38,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever storage ``path`` names."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``; none if it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        return []
+    return [found.getPath().getName() for found in files.listStatus(hadoop_path) if found.isDirectory()]
+
+
+def claim_number(spark: SparkSession, folder: str) -> int:
+    """A number greater than any claimed in ``folder`` before; of several claimants, each gets its own."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parent = hadoop.Path(folder)
+    files = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(parent)
+    number = max((int(found.getPath().getName()) for found in files.listStatus(parent)), default=0) + 1
+    while not files.createNewFile(hadoop.Path(parent, str(number))):
+        number += 1
+    return number

@@ -3,11 +3,12 @@
 import math
 import random
 
+import pytest
 from compare import rows
 from pyspark.sql import functions as F
 
 from roadwatch.functions.geo import parse_coordinates
-from roadwatch.operators.geofence import match_pois
+from roadwatch.operators.geofence import _dealt, match_pois, on_globe
 from roadwatch.schema import POIS, READINGS
 
 # Made-up fences: ordinary ones, at and near both poles, across the antimeridian,
@@ -91,9 +92,28 @@ def test_grid_join_equals_every_pair(spark):
         assert hits.get(edge, 0) > 0, edge
 
 
-def test_broadcast_limit_falls_back_to_a_shuffle_join(spark):
+@pytest.mark.parametrize("share", [0.001, 0.02, 1.0])
+def test_broadcast_limit_falls_back_to_a_shuffle_join(spark, share):
     readings = _readings(spark, n=300, seed=3)
     pois = spark.createDataFrame(FENCES, POIS)
     small = match_pois(readings, pois, keep=("seq",))
-    shuffled = match_pois(readings, pois, keep=("seq",), broadcast_limit=0)
+    shuffled = match_pois(readings, pois, keep=("seq",), broadcast_limit=0, crowded_share=share)
     assert rows(small.toPandas()) == rows(shuffled.toPandas())
+
+
+def test_crowded_cells_are_dealt_into_parts(spark):
+    readings = spark.range(1000).select(
+        F.when(F.col("id") < 900, 7).otherwise(F.col("id")).alias("_cell_lat"), F.lit(1).alias("_cell_lng"), F.lit("V").alias("vehicle_id"), F.col("id").alias("ts_ms")
+    )
+    cells = spark.createDataFrame([(7, 1, "F"), (950, 1, "G")], "_cell_lat long, _cell_lng int, poi_id string")
+    dealt, fences = _dealt(readings, cells, 0.05)
+    assert dealt.groupBy("_cell_lat", "_part").count().agg(F.max("count")).first()[0] < 100
+    assert dealt.join(fences, ["_cell_lat", "_cell_lng", "_part"]).count() == 901
+
+
+def test_points_beyond_a_pole_lie_on_the_other_side(spark):
+    points = [(95.0, 10.0), (-96.5, 34.0), (90.0, 5.0), (180.0, 0.0), (275.0, 0.0), (12.5, 190.0)]
+    frame = spark.createDataFrame(points, "lat double, lng double")
+    got = frame.select(*(c.alias(n) for c, n in zip(on_globe(F.col("lat"), F.col("lng")), "ab"))).collect()
+    assert [tuple(r) for r in got] == [(85.0, 190.0), (-83.5, 214.0), (90.0, 5.0), (0.0, 180.0), (-85.0, 0.0), (12.5, 190.0)]
+    assert all(abs(_distance_km(*p, 34.0, -96.0) - _distance_km(*q, 34.0, -96.0)) < 1e-6 for p, q in zip(points, got))

@@ -29,12 +29,12 @@ def test_fence_table_is_matched_by_a_hash_join_on_cells(spark):
     assert "_cell_lat" in plan
 
 
-def test_sightings_shuffle_twice_and_window_within_slot_groups(spark):
+def test_sightings_shuffle_twice_and_only_slots_reach_a_window(spark):
     plan = _plan(count_sightings(read_readings(spark, tables_dir("sf0.001"))))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "partial_min_by" in plan
     window = [line for line in plan.splitlines() if "Window [lag" in line]
-    assert window and "_g" in window[0]
+    assert window and "_slot" in window[0] and plan.index("Window [lag") < plan.index("min_by")
     assert "ReadSchema: struct<seq:bigint,vehicle_id:string,vehicle_type:string,route_id:string,ts_ms:bigint>" in plan
 
 

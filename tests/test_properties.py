@@ -15,7 +15,6 @@ from roadwatch.operators.expand import repeat_rows
 from roadwatch.operators.sightings import (
     dedup_per_batch,
     first_sightings,
-    flag_new_buckets,
     seen_flags,
 )
 from roadwatch.operators.tables import live_rows, live_rows_at
@@ -58,10 +57,10 @@ def test_sightings_equal_the_definition(spark, steps):
     assert got == _brute_new(data)
 
 
-def test_slot_groups_agree_with_one_window_per_vehicle(spark):
+def test_idle_slots_agree_with_one_window_per_vehicle(spark):
     r = with_batch_time(read_readings(spark, tables_dir("sf0.001")))
     buckets = dedup_per_batch(r, columns=["vehicle_id", "batch_ts"])
-    flagged = flag_new_buckets(buckets).filter("is_new").select("vehicle_id", "batch_ts")
+    flagged = first_sightings(r).select("vehicle_id", "batch_ts")
     w = Window.partitionBy("vehicle_id").orderBy("batch_ts")
     b = F.unix_millis("batch_ts")
     direct = buckets.withColumn("gap", b - F.lag(b).over(w)).filter(

@@ -1,13 +1,16 @@
-import pytest
 """Stream equals batch, across triggers, stops and replayed micro-batches."""
 
+import pytest
 from compare import rows
 from conftest import tables_dir
 from drive import DRIVE, drive_df
+from pyspark.sql import functions as F
 
 from roadwatch.plans import traffic
+from roadwatch.sources import avro
 from roadwatch.sources.tables import read_readings
 from roadwatch.streaming import jobs as stream_jobs
+from roadwatch.streaming.queries import net_sightings
 from roadwatch.streaming.sinks import batch_writer, read_batches
 from roadwatch.streaming.workdir import new_run_dir
 
@@ -23,7 +26,7 @@ def test_drive_through_the_stream_in_several_triggers(spark):
     )
     _same(stream_jobs.count_rows_by_key(spark, paths["total_traffic"]), traffic.total_traffic(readings))
     _same(stream_jobs.count_rows_by_key(spark, paths["window_traffic"]), traffic.window_traffic(readings))
-    staged = spark.read.parquet(paths["first_sightings"])
+    staged = net_sightings(spark.read.parquet(paths["sighting_changes"]))
     assert sorted(r.seq for r in staged.collect()) == [1, 3, 4, 5, 8, 9, 11]
 
 
@@ -53,6 +56,8 @@ def test_a_replayed_micro_batch_leaves_the_table_unchanged(spark):
     write(first, 0)
     write(spark.createDataFrame([("c", 3)], "k string, v long"), 1)
     write(first, 0)
+    # A process that starts later wins, whatever the clocks say.
+    batch_writer(table)(first, 0)
     got = read_batches(spark, table, first.schema)
     assert sorted((r.k, r.v, r.batch_id) for r in got.collect()) == [
         ("a", 1, 0), ("b", 2, 0), ("c", 3, 1)
@@ -66,42 +71,102 @@ def test_poi_stream_writes_every_hit_once_in_any_order(spark):
     _same(got.drop("batch_id", "expires_at"), traffic.poi_traffic(readings))
 
 
+def _shown(writes, key):
+    """What a keyed store shows after its writes, the last row per key, without rows that hold no count."""
+    last = {}
+    for batch in writes:
+        last.update({tuple(row[k] for k in key): row.asDict() for row in batch})
+    return sorted((tuple(r.values()) for r in last.values() if r.get("totalcount", 0) is not None), key=repr)
+
+
 def test_live_application_equals_the_batch_jobs(spark):
     import posixpath
 
     from roadwatch import jobs
-    from roadwatch.schema import MESSAGES
+    from roadwatch.schema import COUNT_TABLE_KEY, MESSAGES
     from roadwatch.sources.tables import read_messages
-    from roadwatch.streaming.app import start_application
+    from roadwatch.streaming.app import STORES, start_application
     from roadwatch.streaming.sources import read_file_stream
 
     folder = tables_dir("sf0.001")
     run = new_run_dir(spark, "live")
-    messages = read_messages(spark, folder)
-    replay = stream_jobs.HistoryReplay(
-        messages, posixpath.join(run, "messages"), stream_jobs.message_event_time(), 3
-    )
-    replay.land()
+    written = {name: [] for name in STORES}
+    stores = {name: lambda rows, batch_id, to=written[name]: to.append(rows.collect()) for name in STORES}
+    # Messages come in the order of the log, so many readings are minutes or hours late.
+    replay = stream_jobs.HistoryReplay(read_messages(spark, folder), posixpath.join(run, "messages"), F.unix_millis("timestamp"), 3)
+    replay.land(1)
     source = read_file_stream(spark, replay.folder, MESSAGES)
-    app = start_application(
-        spark, source, run, trigger={"processingTime": "1 second"}
-    )
+    app = start_application(spark, source, run, trigger={"processingTime": "1 second"}, stores=stores)
     try:
         app.await_caught_up()
+        replay.land()
+        app.await_caught_up()
     finally:
         app.stop()
-    _same(
-        stream_jobs.count_rows_by_key(spark, app.table("total_traffic")),
-        jobs.total_traffic_from_messages(spark, folder),
-    )
-    _same(
-        stream_jobs.count_rows_by_key(spark, app.table("window_traffic")),
-        jobs.window_traffic_from_messages(spark, folder),
-    )
-    poi_schema = spark.read.parquet(app.table("poi_traffic")).drop("batch_id", "attempt").schema
-    assert {"topic", "partition", "offset"} <= set(poi_schema.fieldNames())
+    for name, batch in (("total_traffic", jobs.total_traffic_from_messages), ("window_traffic", jobs.window_traffic_from_messages)):
+        expected = batch(spark, folder)
+        _same(stream_jobs.count_rows_by_key(spark, app.table(name)), expected)
+        assert len(written[name]) > 1
+        assert _shown(written[name], COUNT_TABLE_KEY) == sorted(map(tuple, traffic.current_counts(expected).collect()), key=repr)
+    hits = traffic.poi_traffic(jobs.ingest_messages(spark, folder))
     poi = stream_jobs.poi_rows(spark, app.table("poi_traffic"))
-    _same(poi.drop("batch_id", "expires_at", "topic", "partition", "offset"), traffic.poi_traffic(jobs.ingest_messages(spark, folder)))
+    _same(poi.drop("batch_id", "expires_at", "topic", "partition", "offset"), hits)
+    shown = {r[0]: r[3] for r in _shown(written["poi_traffic"], ["vehicleid"])}
+    assert shown == {r.vehicleid: r.last for r in hits.groupBy("vehicleid").agg(F.max("timestamp").alias("last")).collect()}
+
+
+def test_unknown_stores_are_refused(spark):
+    from roadwatch.streaming.app import start_application
+
+    with pytest.raises(ValueError, match="total"):
+        start_application(spark, None, "nowhere", stores={"total": print})
+
+
+@pytest.mark.parametrize("slices", [1, 9])
+def test_late_readings_correct_written_counts(spark, slices):
+    # Made-up readings that arrive in the order given, some of them hours after later ones, and some twice.
+    import random
+
+    rng = random.Random(slices)
+    rows_in_time = [(s, rng.randrange(0, 6 * 3600), f"V{rng.randrange(6)}", rng.choice(["Bus", "Truck"]), f"Route-{rng.randrange(2)}", "34.0", "-96.0") for s in range(120)]
+    readings = drive_df(spark, rows_in_time + rows_in_time[::7])
+    run = new_run_dir(spark, "late-counts")
+    replay = stream_jobs.HistoryReplay(readings, run + "/readings", F.col("seq"), slices)
+    paths = stream_jobs.default_paths(run)
+    for _ in replay.phases():
+        landed = stream_jobs.read_file_stream(spark, replay.folder)
+        with stream_jobs.Q.shuffle_partitions(spark, 4):
+            stream_jobs._count_phase(spark, landed, paths, run + "/checkpoints", ("total_traffic", "window_traffic"), "event", (60, 60), None)
+        so_far = spark.read.schema(readings.schema).parquet(replay.folder)
+        _same(stream_jobs.count_rows_by_key(spark, paths["total_traffic"]), traffic.total_traffic(so_far))
+        _same(stream_jobs.count_rows_by_key(spark, paths["window_traffic"]), traffic.window_traffic(so_far))
+
+
+def test_a_trigger_touches_only_the_slots_it_brings_readings_of():
+    import pandas as pd
+
+    from roadwatch.streaming.state import sighting_changes
+
+    class Kept:
+        """A made-up state of one slot that counts its updates."""
+
+        exists, hasTimedOut, updates = False, False, 0
+
+        def update(self, values):
+            self.get, self.exists, self.updates = values, True, self.updates + 1
+
+    def rows(*found):
+        return iter([pd.DataFrame(found, columns=["ts_ms", "seq", "_bucket_ms", "_own"])])
+
+    change, state = sighting_changes(["ts_ms", "seq"], ["ts_ms", "seq"], 3_600_000, expires=False), Kept()
+    slot = ("V", 1)
+    out = [list(map(tuple, pdf.itertuples(index=False))) for pdf in change(slot, rows((3_700_000, 5, 3_700_000, True)), state)]
+    assert out == [[(3_700_000, 5, 1)]] and state.updates == 1
+    assert not list(change(slot, rows((3_800_000, 6, 3_800_000, True)), state)) and state.updates == 1
+    out = [list(map(tuple, pdf.itertuples(index=False))) for pdf in change(slot, rows((3_600_000, 7, 3_600_000, True)), state)]
+    assert out == [[(3_700_000, 5, -1), (3_600_000, 7, 1)]]
+    out = [list(map(tuple, pdf.itertuples(index=False))) for pdf in change(slot, rows((0, 1, 5_000, False)), state)]
+    assert out == [[(3_600_000, 7, -1)]] and state.updates == 3
 
 
 def test_backfill_writes_the_three_stores_idempotently(spark):
@@ -119,26 +184,19 @@ def test_backfill_writes_the_three_stores_idempotently(spark):
     assert poi.count() == traffic.poi_traffic(readings).count()
 
 
-def test_readings_later_than_the_watermark_are_dropped_from_the_counts(spark):
-    # Made-up readings. Arrival order is seq, one reading per trigger. C arrives after E and F although it is
-    # about 1000 s older than them; D is only 20 s older. Late rows are tested against the
-    # watermark of the trigger before, so C is dropped and D is counted.
-    late = [
-        (1, 0, "A", "Bus", "Route-1", "34.0", "-96.0"),
-        (2, 1000, "B", "Bus", "Route-1", "34.0", "-96.0"),
-        (3, 1005, "E", "Bus", "Route-1", "34.0", "-96.0"),
-        (4, 1010, "F", "Bus", "Route-1", "34.0", "-96.0"),
-        (5, 10, "C", "Bus", "Route-1", "34.0", "-96.0"),
-        (6, 990, "D", "Bus", "Route-1", "34.0", "-96.0"),
-    ]
+@pytest.mark.parametrize("slices", [1, 2, 9])
+def test_readings_at_the_lateness_bound_are_counted(spark, slices):
+    # Made-up readings, all of different vehicles. Arrival order is seq; B is 55 s late, C exactly 60 s and D 65 s.
+    late = [(n, 1000 + 5 * n, f"A{n}", "Bus", "Route-1", "34.0", "-96.0") for n in range(9)]
+    late += [(20 + n, 1040 - by, vehicle, "Bus", "Route-1", "34.0", "-96.0") for n, (vehicle, by) in enumerate([("B", 55), ("C", 60), ("D", 65)])]
     readings = drive_df(spark, late)
-    paths = stream_jobs.replay_counts(
-        spark, readings, "late", ("window_traffic",), slices=7, arrival_order=True
-    )
-    staged = spark.read.parquet(paths["first_sightings"])
-    assert sorted(r.vehicle_id for r in staged.collect()) == ["A", "B", "D", "E", "F"]
+    paths = stream_jobs.replay_counts(spark, readings, "late", ("window_traffic",), slices=slices, arrival_order=True)
+    staged = net_sightings(spark.read.parquet(paths["sighting_changes"]))
+    assert {r.vehicle_id for r in staged.collect()} == {*(f"A{n}" for n in range(9)), "B", "C"}
+    dropped = read_batches(spark, paths["dropped"], stream_jobs.DROPPED)
+    assert [r.vehicle_id for r in dropped.collect()] == ["D"]
     counts = stream_jobs.count_rows_by_key(spark, paths["window_traffic"])
-    assert counts.agg({"totalcount": "sum"}).first()[0] == 5
+    _same(counts, traffic.window_traffic(readings.filter("vehicle_id <> 'D'")))
 
 
 def test_processing_clock_stamps_with_the_time_of_the_run(spark):
@@ -167,6 +225,7 @@ def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark
 
     from roadwatch.streaming import queries as Q
     from roadwatch.streaming.sources import read_file_stream
+    from roadwatch.streaming.tables import totals_writer
 
     readings = drive_df(spark)
     # Without trailing no-data micro-batches the last batch is one that wrote rows.
@@ -184,12 +243,12 @@ def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(posixpath.join(commits, name)):
             os.remove(posixpath.join(commits, name))
-    staged_schema = spark.read.parquet(paths["first_sightings"]).schema
-    staged = read_file_stream(spark, paths["first_sightings"], staged_schema, None)
+    staged_schema = spark.read.parquet(paths["sighting_changes"]).schema
+    staged = read_file_stream(spark, paths["sighting_changes"], staged_schema, None)
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     try:
         rerun = Q.start_table_sink(
-            Q.totals_stream(staged), paths["total_traffic"], posixpath.join(run, "checkpoints", "totals")
+            Q.bucket_counts_stream(staged), totals_writer(paths["total_traffic"]), posixpath.join(run, "checkpoints", "totals"), mode="update"
         )
         stream_jobs._run(rerun)
     finally:
@@ -232,12 +291,12 @@ def test_message_stream_from_a_folder_decodes_like_the_batch_job(spark):
     folder = tables_dir("sf0.001")
     run = new_run_dir(spark, "messages")
     replay = stream_jobs.HistoryReplay(
-        read_messages(spark, folder), posixpath.join(run, "messages"), stream_jobs.message_event_time(), 2
+        read_messages(spark, folder), posixpath.join(run, "messages"), F.unix_millis("timestamp"), 2
     )
     replay.land()
     source = read_message_stream(spark, replay.folder, fmt="parquet", maxFilesPerTrigger="1")
     log = posixpath.join(run, "decoded")
-    stream_jobs._run(Q.start_file_sink(Q.decoded_stream(source), log, posixpath.join(run, "chk")))
+    stream_jobs._run(Q.start_file_sink(avro.decoded_log(source), log, posixpath.join(run, "chk")))
     _same(stream_jobs.landed_from_log(spark, log), jobs.ingest_messages(spark, folder))
     _same(stream_jobs.quarantine_from_log(spark, log), jobs.message_quarantine(spark, folder))
 
@@ -252,3 +311,49 @@ def test_no_message_is_lost_whatever_the_trigger_size(spark, slices):
     assert got["total_traffic"] == jobs.total_traffic_from_messages(spark, folder).count()
     assert got["window_traffic"] == jobs.window_traffic_from_messages(spark, folder).count()
     assert got["poi_traffic"] == jobs.poi_traffic_from_messages(spark, folder).count()
+
+
+def test_each_message_is_decoded_once(spark, monkeypatch, tmp_path):
+    import pyarrow as pa
+
+    from roadwatch import jobs
+    from roadwatch.sources.tables import read_messages
+
+    seen, decode, schema = str(tmp_path / "decoded"), avro.decode_records, avro._DECODED
+
+    def counted(bodies: pa.Array) -> pa.Array:
+        with open(seen, "a") as log:
+            log.write(f"{len(bodies) - bodies.null_count}\n")
+        return decode(bodies)
+
+    folder = tables_dir("sf0.001")
+    framed = read_messages(spark, folder).filter(avro.frame_problem(F.col("value")).isNull()).count()
+    monkeypatch.setattr(avro, "_decode_bodies", F.arrow_udf(counted, schema).asNondeterministic())
+    for times, run in enumerate((jobs.ingest_messages, stream_jobs.traffic_app), 1):
+        run(spark, folder).collect()
+        with open(seen) as log:
+            assert sum(map(int, log)) == times * framed
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (stream_jobs.stream_poi_traffic_multi, "poi_traffic_multi"),
+        (stream_jobs.stream_window_traffic_sliding, "window_traffic_sliding"),
+        (stream_jobs.stream_window_traffic_current, "window_traffic_current"),
+        (stream_jobs.restart_window_traffic, "window_traffic"),
+        (stream_jobs.restart_ingest_messages, "ingest_messages"),
+    ],
+)
+def test_streams_that_stop_and_resume_give_the_batch_result(spark, stream, batch):
+    from roadwatch import jobs
+
+    folder = tables_dir("sf0.001")
+    _same(stream(spark, folder), getattr(jobs, batch)(spark, folder))
+
+
+def test_processing_clock_counts_every_vehicle_as_it_comes(spark):
+    folder = tables_dir("sf0.001")
+    counts = stream_jobs.processing_clock_traffic(spark, folder)
+    vehicles = read_readings(spark, folder).select("vehicle_id").distinct().count()
+    assert counts.agg(F.sum("totalcount")).first()[0] == vehicles
