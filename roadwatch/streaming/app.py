@@ -2,8 +2,7 @@
 
 The queries are chained through tables in one work folder:
 
-    messages ─ ingest ─ decoded log ─┬─ sightings ─ changes to first sightings ─┬─ totals  ─ total_traffic
-                                     │                                          └─ windows ─ window_traffic
+    messages ─ ingest ─ decoded log ─┬─ counts ─ first_sightings, total_traffic, window_traffic
                                      └─ poi ─ poi_traffic
 
 No reading is too late: it counts at its own time, and counts that were written are changed, added
@@ -27,7 +26,7 @@ from roadwatch.schema import MESSAGE_ORDER
 from roadwatch.sources.avro import decoded_log, log_readings
 from roadwatch.streaming import queries as Q
 from roadwatch.streaming.sources import read_file_stream
-from roadwatch.streaming.tables import Writer, count_writer, default_paths, poi_writer, totals_writer
+from roadwatch.streaming.tables import Writer, default_paths, poi_writer, sightings_writer
 from roadwatch.streaming.workdir import path_exists
 
 #: Columns that name a message's place in the log; copies of one message share them.
@@ -78,8 +77,9 @@ def start_application(
     trigger: dict | None = None,
     state_partitions: int | None = None,
     stores: dict[str, Writer] | None = None,
+    hours: int = 1,
 ) -> Application:
-    """Start ingest, sightings, totals, windows and POI queries on a stream of raw messages.
+    """Start the ingest, POI and counts queries on a stream of raw messages.
 
     ``messages`` is a streaming DataFrame with the message-log columns (for
     example ``read_message_stream(spark, brokers)``). ``root`` must be on
@@ -90,7 +90,8 @@ def start_application(
 
     The tables are kept as files below ``root``. ``stores`` may name a writer for each of ``total_traffic``,
     ``window_traffic`` and ``poi_traffic``, such as ``cassandra_writer``: it gets, after every trigger, the rows that
-    the changed keys of that table should show, with a null count for one that should show nothing.
+    the changed keys of that table should show, with a null count for one that should show nothing. A folder of
+    a table holds ``hours`` hours.
     """
     trigger, stores = trigger or LIVE_TRIGGER, stores or {}
     if unknown := set(stores) - set(STORES):
@@ -108,15 +109,8 @@ def start_application(
         _wait_for_log(spark, tables["decoded"], app.queries["ingest"])
 
         readings = log_readings(read_file_stream(spark, tables["decoded"], Q.DECODED_LOG, None))
-        hits = poi_writer(tables["poi_traffic"], stores.get("poi_traffic"), POSITION)
+        hits = poi_writer(tables["poi_traffic"], stores.get("poi_traffic"), POSITION, hours)
         started("poi", Q.start_table_sink, Q.poi_stream(readings, keep=POSITION), hits)
-        changes = Q.sightings_stream(readings, order=MESSAGE_ORDER, watermark_s=None)
-        started("sightings", Q.start_file_sink, changes, tables["sighting_changes"])
-        _wait_for_log(spark, tables["sighting_changes"], app.queries["sightings"])
-
-        staged = read_file_stream(spark, tables["sighting_changes"], changes.schema, None)
-        totals = totals_writer(tables["total_traffic"], stores.get("total_traffic"))
-        started("totals", Q.start_table_sink, Q.bucket_counts_stream(staged, None), totals, mode="update")
-        windows = count_writer(tables["window_traffic"], stores.get("window_traffic"))
-        started("windows", Q.start_table_sink, Q.windows_stream(staged, watermark_s=None), windows, mode="update")
+        slots = Q.slots_stream(readings, order=MESSAGE_ORDER, watermark_s=None)
+        started("counts", Q.start_table_sink, slots, sightings_writer(tables, stores=stores, hours=hours), mode="update")
     return app

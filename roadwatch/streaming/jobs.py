@@ -36,11 +36,13 @@ from roadwatch.streaming.app import POSITION, start_application
 from roadwatch.streaming.lateness import ARRIVALS, DROPPED, lateness_writer
 from roadwatch.streaming.sinks import BATCH_ID, batch_writer, current_rows, read_batches
 from roadwatch.streaming.sources import land_slice, read_file_stream, slice_bounds, stage_slices
-from roadwatch.streaming.tables import Writer, count_writer, default_paths, totals_writer
+from roadwatch.streaming.tables import Writer, current_sightings, default_paths, sightings_writer
 from roadwatch.streaming.workdir import new_run_dir
 
 # Triggers a replay is cut into.
 DEFAULT_SLICES = 4
+# Hours that a folder of a replay's tables holds; a trigger brings days.
+REPLAY_HOURS = 24
 
 COUNT_SCHEMA = "routeid string, vehicletype string, totalcount long, timestamp timestamp, recorddate string"
 POI_SCHEMA = (
@@ -124,13 +126,13 @@ def replay_counts(
 
     ``want`` names the count tables to keep (``total_traffic``, ``window_traffic``).
     With ``arrival_order``, readings over ``watermark_s`` late are set apart first and not counted.
-    Returns the paths of the staged sighting changes, the count tables and the readings set apart.
+    Returns the paths of the first sightings, the count tables and the readings set apart.
     """
     run = new_run_dir(spark, name)
     order = F.col("seq") if arrival_order else F.col("ts_ms")
     replay = HistoryReplay(readings, posixpath.join(run, "readings"), order, slices)
     paths = {
-        "sighting_changes": posixpath.join(run, "sighting_changes"),
+        "first_sightings": posixpath.join(run, "first_sightings"),
         "total_traffic": posixpath.join(run, "total_traffic"),
         "window_traffic": posixpath.join(run, "window_traffic"),
         "dropped": posixpath.join(run, "dropped"),
@@ -164,23 +166,17 @@ def _count_phase(
     window: tuple[int, int],
     watermark_s: int,
 ) -> None:
-    """Run the sightings and wanted count queries over what has landed so far."""
-    changes = Q.sightings_stream(Q.with_clock(readings, clock), watermark_s=watermark_s)
-    _run(Q.start_file_sink(changes, paths["sighting_changes"], posixpath.join(chk, "sightings")))
-    staged = read_file_stream(spark, paths["sighting_changes"], changes.schema, None)
-    if "total_traffic" in want:
-        counts, totals = Q.bucket_counts_stream(staged, watermark_s), totals_writer(paths["total_traffic"])
-        _run(Q.start_table_sink(counts, totals, posixpath.join(chk, "totals"), mode="update"))
-    if "window_traffic" in want:
-        rows = Q.windows_stream(staged, *window, watermark_s=watermark_s)
-        _run(Q.start_table_sink(rows, count_writer(paths["window_traffic"]), posixpath.join(chk, "windows"), mode="update"))
+    """Keep first sightings and the wanted count tables over what has landed so far."""
+    slots = Q.slots_stream(Q.with_clock(readings, clock), watermark_s=watermark_s)
+    kept = {name: path for name, path in paths.items() if name in ("first_sightings", *want)}
+    _run(Q.start_table_sink(slots, sightings_writer(kept, window=window, hours=REPLAY_HOURS), posixpath.join(chk, "counts"), mode="update"))
 
 
 def stream_first_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sightings emitted by the reading stream and staged as a table."""
     paths = replay_counts(
         spark, read_readings(spark, tables_dir), "stream_first_sightings", ())
-    return Q.net_sightings(spark.read.parquet(paths["sighting_changes"])).select(*READING_COLUMNS, "batch_ts")
+    return current_sightings(spark, paths["first_sightings"], READINGS).select(*READING_COLUMNS, "batch_ts")
 
 
 def stream_total_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +410,7 @@ def replay_application(
     replay = _message_replay(spark, tables_dir, run, slices)
     for _ in replay.phases():
         messages = read_file_stream(spark, replay.folder, MESSAGES)
-        start_application(spark, messages, run, {"availableNow": True}, _parallelism(spark), stores).stop()
+        start_application(spark, messages, run, {"availableNow": True}, _parallelism(spark), stores, REPLAY_HOURS).stop()
     return default_paths(run)
 
 

@@ -1,16 +1,11 @@
 """Structured Streaming queries of the application.
 
-Stateful steps cannot be chained inside one streaming query, so the live
-application is several queries connected by tables:
+The live application is a few queries connected by tables:
 
 * ingest: messages -> decoded log (file sink, exactly once); bad messages keep
   their reason and bytes, and the quarantine is a view of the log;
-* sightings: readings, cut to one per vehicle and idle slot in each task ->
-  changes to first sightings (state per vehicle and slot) -> staged
-  table (file sink), read by both count queries, so vehicles are
-  deduplicated once;
-* totals: staged changes -> new vehicles per route, type and bucket (state) -> running totals;
-* windows: staged changes -> window counts (state);
+* counts: readings -> what is known of each vehicle's idle slot (state) -> first sightings -> both count tables,
+  so vehicles are deduplicated once;
 * poi: readings -> POI hits (stateless).
 
 With a watermark, state is forgotten once it has passed, and readings behind it are dropped. Without
@@ -29,10 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadwatch.functions.time import bucket_ms
-from roadwatch.operators.counts import COUNT_KEYS, to_count_rows, window_sums
 from roadwatch.operators.geofence import match_pois, poi_hits
 from roadwatch.operators.tables import with_expiry
 from roadwatch.schema import (
@@ -40,11 +33,8 @@ from roadwatch.schema import (
     POI_TTL_S,
     READING_ORDER,
     VEHICLE_IDLE_S,
-    WINDOW_LENGTH_S,
-    WINDOW_SLIDE_S,
 )
 from roadwatch.streaming.sinks import batch_writer
-from roadwatch.streaming.state import BEFORE, BUCKET, CHANGE, OWN, SLOT, sighting_changes, slot_firsts
 
 # Lateness allowed before a reading is dropped from the stateful counts.
 DEFAULT_WATERMARK_S = 60
@@ -110,63 +100,30 @@ def with_clock(readings: DataFrame, clock: str = "event") -> DataFrame:
     raise ValueError(f"clock must be 'event' or 'processing', not {clock!r}")
 
 
-def _watermarked(rows: DataFrame, ts: str, watermark_s: int | None) -> DataFrame:
-    """``rows`` with a watermark two buckets wider than ``watermark_s``, as Spark also drops rows that lie exactly on it."""
-    return rows if watermark_s is None else rows.withWatermark(ts, f"{int(watermark_s) + 2 * BATCH_INTERVAL_S} seconds")
-
-
-def sightings_stream(
+def slots_stream(
     readings: DataFrame,
     idle_s: int = VEHICLE_IDLE_S,
-    interval_s: int = BATCH_INTERVAL_S,
     order: Sequence[str] = READING_ORDER,
     watermark_s: int | None = DEFAULT_WATERMARK_S,
 ) -> DataFrame:
-    """Changes to the first sightings of a reading stream, in the trigger that delivers the readings behind them.
+    """What is known of each vehicle's slot, one idle period long, that a trigger brings readings of (run in update mode).
 
-    ``change`` is 1 for a sighting and -1 for one taken back, which only readings out of time order can cause.
+    ``first`` is the first reading of the slot and ``before_ms`` the vehicle's last bucket of the slot before. Only the first can be new,
+    and these two tell whether it is. Tasks reduce their readings to that before the shuffle, so a vehicle that sends
+    a third of all readings reaches its state as one row per task, and a trigger touches no other vehicle's state.
     """
-    columns, idle_ms = list(readings.columns), int(idle_s) * 1000
-    added = [T.StructField(SLOT, T.LongType()), T.StructField(BUCKET, T.LongType()), T.StructField(OWN, T.BooleanType())]
-    firsts = readings.mapInArrow(slot_firsts(order, idle_ms, int(interval_s) * 1000), T.StructType([*readings.schema, *added]))
-    firsts = _watermarked(firsts.withColumn("batch_ts", F.timestamp_millis(BUCKET)), "batch_ts", watermark_s)
-    changes = firsts.groupBy("vehicle_id", SLOT).applyInPandasWithState(
-        sighting_changes(columns, order, idle_ms, expires=watermark_s is not None),
-        T.StructType([*readings.schema, T.StructField(CHANGE, T.IntegerType())]),
-        T.StructType([*readings.schema, T.StructField(BUCKET, T.LongType()), T.StructField(BEFORE, T.LongType())]),
-        "append",
-        GroupStateTimeout.NoTimeout if watermark_s is None else GroupStateTimeout.EventTimeTimeout,
+    own = [c for c in order if c != "ts_ms"]
+    columns = ["ts_ms", *own, *[c for c in readings.columns if c not in order]]
+    bucket = bucket_ms("ts_ms", BATCH_INTERVAL_S)
+    seen = readings.select(F.struct(*columns).alias("first"), "vehicle_id", bucket.alias("bucket"), F.explode(F.array(F.lit(0), F.lit(int(idle_s) * 1000))).alias("ahead"))
+    seen = seen.withColumn("at", F.timestamp_millis(F.col("bucket") + F.col("ahead")))
+    if watermark_s is not None:
+        # Wider by the idle period that ``at`` can be ahead, and by two buckets, as Spark also drops rows that lie exactly on the watermark.
+        seen = seen.withWatermark("at", f"{int(watermark_s) + int(idle_s) + 2 * BATCH_INTERVAL_S} seconds")
+    slots = seen.groupBy("vehicle_id", F.window("at", f"{int(idle_s)} seconds").alias("slot")).agg(
+        F.min(F.when(F.col("ahead") == 0, F.col("first"))).alias("first"), F.max(F.when(F.col("ahead") > 0, F.col("bucket"))).alias("before_ms")
     )
-    return changes.withColumn("batch_ts", F.timestamp_millis(bucket_ms("ts_ms", interval_s)))
-
-
-def net_sightings(changes: DataFrame) -> DataFrame:
-    """The first sightings that a table of their changes amounts to."""
-    columns = [c for c in changes.columns if c != CHANGE]
-    return changes.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE)).filter(F.col(CHANGE) > 0).drop(CHANGE)
-
-
-def bucket_counts_stream(
-    changes: DataFrame, watermark_s: int | None = DEFAULT_WATERMARK_S, keys: Sequence[str] = COUNT_KEYS
-) -> DataFrame:
-    """New vehicles per route, type and bucket, as they are after each trigger that changes them (run in update mode).
-
-    Tasks add their changes before the shuffle, so a busy route reaches its state as one row per task and bucket.
-    """
-    changes = _watermarked(changes, "batch_ts", watermark_s)
-    return changes.groupBy(*keys, "batch_ts").agg(F.sum(CHANGE).alias("new_vehicles"))
-
-
-def windows_stream(
-    changes: DataFrame,
-    length_s: int = WINDOW_LENGTH_S,
-    slide_s: int = WINDOW_SLIDE_S,
-    watermark_s: int | None = DEFAULT_WATERMARK_S,
-) -> DataFrame:
-    """Window counts of a stream of sighting changes, as count-table rows (run in update mode); a count of none is null."""
-    counts = window_sums(_watermarked(changes, "batch_ts", watermark_s), CHANGE, length_s=length_s, slide_s=slide_s)
-    counts = counts.withColumn("count", F.when(F.col("count") > 0, F.col("count")))
-    return to_count_rows(counts, count="count", ts="window_end")
+    return slots.filter("first is not null").select("vehicle_id", F.col("slot.start").alias("slot_ts"), "first", "before_ms")
 
 
 def poi_stream(readings: DataFrame, ttl_s: int = POI_TTL_S, **point) -> DataFrame:

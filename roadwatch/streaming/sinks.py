@@ -34,9 +34,10 @@ STARTS = "_starts"
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
-def hour_of(ts: str | Column) -> Column:
-    """Number of the hour since the epoch that holds a timestamp."""
-    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+def hour_of(ts: str | Column, hours: int = 1) -> Column:
+    """Number of the hour since the epoch that holds a timestamp, or of the first of the ``hours`` that lie in one folder with it."""
+    hour = F.floor(F.unix_seconds(ts) / 3600).cast("long")
+    return hour - F.pmod(hour, F.lit(int(hours)))
 
 
 def batch_writer(path: str, hour: Column | None = None) -> Callable[[DataFrame, int], None]:
@@ -48,7 +49,8 @@ def batch_writer(path: str, hour: Column | None = None) -> Callable[[DataFrame,
         if not claimed:
             claimed.extend([claim_number(batch.sparkSession, posixpath.join(path, STARTS)), 0])
         claimed[1] += 1
-        rows = batch if hour is None else batch.withColumn(HOUR, hour)
+        # Few files per hour, but no hour in one task if it is large.
+        rows = batch if hour is None else batch.withColumn(HOUR, hour).hint("rebalance", HOUR)
         (
             rows.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long"))
             .withColumn(ATTEMPT, F.lit(f"{claimed[0]:010d}-{claimed[1]:010d}"))
@@ -95,8 +97,10 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, since_hou
     wanted = path if only is None else posixpath.join(path, f"{BATCH_ID}={only}")
     folders = [wanted] if path_exists(spark, wanted) else []
     if since_hour is not None:
-        hours = [name for name in child_folders(spark, path) if name.startswith(f"{HOUR}=")]
-        folders = [posixpath.join(path, name) for name in hours if int(name.partition("=")[2]) >= since_hour]
+        hours = sorted(int(name.partition("=")[2]) for name in child_folders(spark, path) if name.startswith(f"{HOUR}="))
+        # The last folder that begins before may hold the hour as well.
+        first = max((hour for hour in hours if hour <= since_hour), default=since_hour)
+        folders = [posixpath.join(path, f"{HOUR}={hour}") for hour in hours if hour >= first]
     if not folders:
         return spark.createDataFrame([], T.StructType([*schema.fields, full[BATCH_ID]]))
     writes = spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.fieldNames())

@@ -7,11 +7,12 @@ from drive import DRIVE, drive_df
 from pyspark.sql import functions as F
 
 from roadwatch.plans import traffic
+from roadwatch.schema import READINGS
 from roadwatch.sources import avro
 from roadwatch.sources.tables import read_readings
 from roadwatch.streaming import jobs as stream_jobs
-from roadwatch.streaming.queries import net_sightings
 from roadwatch.streaming.sinks import batch_writer, read_batches
+from roadwatch.streaming.tables import current_sightings
 from roadwatch.streaming.workdir import new_run_dir
 
 
@@ -26,7 +27,7 @@ def test_drive_through_the_stream_in_several_triggers(spark):
     )
     _same(stream_jobs.count_rows_by_key(spark, paths["total_traffic"]), traffic.total_traffic(readings))
     _same(stream_jobs.count_rows_by_key(spark, paths["window_traffic"]), traffic.window_traffic(readings))
-    staged = net_sightings(spark.read.parquet(paths["sighting_changes"]))
+    staged = current_sightings(spark, paths["first_sightings"], READINGS)
     assert sorted(r.seq for r in staged.collect()) == [1, 3, 4, 5, 8, 9, 11]
 
 
@@ -142,31 +143,20 @@ def test_late_readings_correct_written_counts(spark, slices):
         _same(stream_jobs.count_rows_by_key(spark, paths["window_traffic"]), traffic.window_traffic(so_far))
 
 
-def test_a_trigger_touches_only_the_slots_it_brings_readings_of():
-    import pandas as pd
-
-    from roadwatch.streaming.state import sighting_changes
-
-    class Kept:
-        """A made-up state of one slot that counts its updates."""
-
-        exists, hasTimedOut, updates = False, False, 0
-
-        def update(self, values):
-            self.get, self.exists, self.updates = values, True, self.updates + 1
-
-    def rows(*found):
-        return iter([pd.DataFrame(found, columns=["ts_ms", "seq", "_bucket_ms", "_own"])])
-
-    change, state = sighting_changes(["ts_ms", "seq"], ["ts_ms", "seq"], 3_600_000, expires=False), Kept()
-    slot = ("V", 1)
-    out = [list(map(tuple, pdf.itertuples(index=False))) for pdf in change(slot, rows((3_700_000, 5, 3_700_000, True)), state)]
-    assert out == [[(3_700_000, 5, 1)]] and state.updates == 1
-    assert not list(change(slot, rows((3_800_000, 6, 3_800_000, True)), state)) and state.updates == 1
-    out = [list(map(tuple, pdf.itertuples(index=False))) for pdf in change(slot, rows((3_600_000, 7, 3_600_000, True)), state)]
-    assert out == [[(3_700_000, 5, -1), (3_600_000, 7, 1)]]
-    out = [list(map(tuple, pdf.itertuples(index=False))) for pdf in change(slot, rows((0, 1, 5_000, False)), state)]
-    assert out == [[(3_600_000, 7, -1)]] and state.updates == 3
+def test_a_late_reading_changes_only_what_follows_from_it(spark):
+    # Made-up readings: B's second one comes last but is older than its first; A and C stay as they are.
+    made = [(1, 0, "A", "Bus", "R1", "34.0", "-96.0"), (2, 9000, "B", "Bus", "R2", "34.0", "-96.0"), (3, 9000, "C", "Bus", "R3", "34.0", "-96.0"), (4, 20000, "A", "Bus", "R1", "34.0", "-96.0")]
+    late = [(5, 7300, "B", "Truck", "R2", "34.0", "-96.0")]
+    run = new_run_dir(spark, "late-one")
+    paths = stream_jobs.default_paths(run)
+    for rows_now in (made, late):
+        drive_df(spark, rows_now).write.mode("append").parquet(run + "/readings")
+        landed = stream_jobs.read_file_stream(spark, run + "/readings")
+        stream_jobs._count_phase(spark, landed, paths, run + "/checkpoints", ("total_traffic",), "event", (60, 60), None)
+    last = spark.read.parquet(paths["first_sightings"]).filter("batch_id > 0").select("seq", "holds").collect()
+    assert sorted(map(tuple, last)) == [(2, False), (5, True)]
+    last = spark.read.parquet(paths["total_traffic"]).filter("batch_id > 0").select("routeid", "vehicletype", "totalcount").collect()
+    assert sorted(map(tuple, last), key=repr) == [("R2", "Bus", None), ("R2", "Truck", 1)]
 
 
 def test_backfill_writes_the_three_stores_idempotently(spark):
@@ -191,7 +181,7 @@ def test_readings_at_the_lateness_bound_are_counted(spark, slices):
     late += [(20 + n, 1040 - by, vehicle, "Bus", "Route-1", "34.0", "-96.0") for n, (vehicle, by) in enumerate([("B", 55), ("C", 60), ("D", 65)])]
     readings = drive_df(spark, late)
     paths = stream_jobs.replay_counts(spark, readings, "late", ("window_traffic",), slices=slices, arrival_order=True)
-    staged = net_sightings(spark.read.parquet(paths["sighting_changes"]))
+    staged = current_sightings(spark, paths["first_sightings"], READINGS)
     assert {r.vehicle_id for r in staged.collect()} == {*(f"A{n}" for n in range(9)), "B", "C"}
     dropped = read_batches(spark, paths["dropped"], stream_jobs.DROPPED)
     assert [r.vehicle_id for r in dropped.collect()] == ["D"]
@@ -225,7 +215,7 @@ def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark
 
     from roadwatch.streaming import queries as Q
     from roadwatch.streaming.sources import read_file_stream
-    from roadwatch.streaming.tables import totals_writer
+    from roadwatch.streaming.tables import sightings_writer
 
     readings = drive_df(spark)
     # Without trailing no-data micro-batches the last batch is one that wrote rows.
@@ -236,20 +226,18 @@ def test_a_trigger_interrupted_before_its_commit_is_rewritten_idempotently(spark
         spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
     before = sorted(map(tuple, stream_jobs.count_rows_by_key(spark, paths["total_traffic"]).collect()))
     run = posixpath.dirname(paths["total_traffic"])
-    commits = posixpath.join(run, "checkpoints", "totals", "commits")
+    commits = posixpath.join(run, "checkpoints", "counts", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     # Lose the commit of the last micro-batch (and its checksum), as if the process
     # died after writing the batch and before committing it.
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(posixpath.join(commits, name)):
             os.remove(posixpath.join(commits, name))
-    staged_schema = spark.read.parquet(paths["sighting_changes"]).schema
-    staged = read_file_stream(spark, paths["sighting_changes"], staged_schema, None)
+    landed = read_file_stream(spark, posixpath.join(run, "readings"))
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     try:
-        rerun = Q.start_table_sink(
-            Q.bucket_counts_stream(staged), totals_writer(paths["total_traffic"]), posixpath.join(run, "checkpoints", "totals"), mode="update"
-        )
+        tables = {name: paths[name] for name in ("first_sightings", "total_traffic")}
+        rerun = Q.start_table_sink(Q.slots_stream(landed), sightings_writer(tables), posixpath.join(run, "checkpoints", "counts"), mode="update")
         stream_jobs._run(rerun)
     finally:
         spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
