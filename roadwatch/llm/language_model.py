@@ -96,7 +96,10 @@ def language_scores(documents: DataFrame, held_out: Column, id_column: str = "do
         """Token offsets of a share's texts, and counts (in all, deleted) of each token, its context and the pair."""
         keys, offsets = keyed(table)
         places = np.unique(keys, return_inverse=True)[1]
-        word, pair = np.split(facts_of(answers, np.int32, 2)[places], 2)
+        facts = facts_of(answers, np.int64, 2)
+        # Most shares hold no word that is too frequent for half the memory.
+        facts = facts.astype(np.int32) if facts.max(initial=0) < 1 << 31 else facts
+        word, pair = np.split(facts[places], 2)
         # The first word's context is the end mark, which closes every text.
         return offsets, word, np.concatenate([word[offsets[1] - 1 : offsets[1]], word[:-1]]), pair
 
@@ -145,7 +148,7 @@ def language_scores(documents: DataFrame, held_out: Column, id_column: str = "do
 
     asked = dealt.groupBy(SHARE).applyInArrow(ask, PACKET)
     # Dealt once here; both steps below read the same shuffle.
-    counts = answered(asked, np.int32, 2, np.add, lambda _, whole: whole.astype(np.int32), summary=_vocabulary).repartition(every, SHARE)
+    counts = whole_counts(asked).repartition(every, SHARE)
     cells = "bucket long, pair long, word long, times long"
     tallied = dealt.groupBy(SHARE).cogroup(counts.groupBy(SHARE)).applyInArrow(tally, cells)
     tallied = tallied.groupBy("bucket", "pair", "word").agg(F.sum("times").alias("times"))
@@ -156,6 +159,11 @@ def language_scores(documents: DataFrame, held_out: Column, id_column: str = "do
     return scored.withColumnRenamed("id", id_column)
 
 
+def whole_counts(asked: DataFrame) -> DataFrame:
+    """Counts over all shares, as 64-bit numbers, from those of each share, which fit into 32."""
+    return answered(asked, np.int32, 2, np.add, summary=_vocabulary)
+
+
 def _bucket(context: np.ndarray) -> np.ndarray:
     """0 for a context never seen, else one more than the octave of its count."""
     return np.where(context > 0, np.minimum(np.floor(np.log2(np.maximum(context, 1))) + 1, BUCKETS - 1), 0).astype(np.int64)

@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import roadwatch.llm.language_model as model
 from roadwatch.llm.language_model import language_scores
+from roadwatch.llm.lookup import PACKET, facts_of, packets
 
 
 def texts(n, seed=1):
@@ -45,3 +47,29 @@ def test_unseen_words_and_pairs_keep_a_chance(spark):
     got = {r.doc_id: r.score for r in language_scores(frame, F.col("doc_id") >= 100_000).collect()}
     assert np.isfinite(list(got.values())).all()
     assert language_scores(frame.limit(0), F.lit(False)).count() == 0
+
+
+def test_scores_mix_the_estimates_by_the_learned_weights(spark, monkeypatch):
+    weights = np.array([[0, 0.5, 0.5]] + [[0.9 - b / 100, 0.06 + b / 100, 0.04] for b in range(1, model.BUCKETS)])
+    monkeypatch.setattr(model, "learn", lambda *_: weights)
+    rows = texts(300)
+    frame = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    tokens = {i: ["</s>", *(t or "").lower().split(), "</s>"] for i, t, _ in rows}
+    counts = Counter(w for i, ws in tokens.items() if i % 7 != 2 for w in ws[1:])
+    pairs = Counter(p for i, ws in tokens.items() if i % 7 != 2 for p in zip(ws, ws[1:]))
+    total, known = sum(counts.values()), len(counts)
+    for r in language_scores(frame, F.col("doc_id") % 7 == 2).collect():
+        score = 0
+        for before, word in zip(tokens[r.doc_id], tokens[r.doc_id][1:]):
+            seen = counts[before]
+            w = weights[seen.bit_length()]
+            score += math.log10(w[0] * pairs[before, word] / max(seen, 1) + w[1] * counts[word] / total + w[2] / (known + 1))
+        assert math.isclose(r.score, score, rel_tol=1e-9)
+
+
+def test_counts_of_frequent_words_do_not_overflow(spark):
+    # Two made-up shares in which one word is seen two billion times each.
+    keys, facts = np.array([3, 9], np.uint64), np.array([[2_000_000_000, 5], [7, 0]], np.int32)
+    asked = [packets(share, keys, facts, 1).to_pylist()[0] for share in (0, 1)]
+    answers = model.whole_counts(spark.createDataFrame([tuple(a.values()) for a in asked], PACKET)).filter("text_share = 1").toArrow()
+    assert facts_of(answers, np.int64, 2).tolist() == [[4_000_000_000, 10], [14, 0]]
