@@ -30,6 +30,11 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def tokenizer_file() -> str:
+    """The English byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and quality verdict of every document; boilerplate lines are those many documents of a source hold."""
     return line_rules(read_documents(spark, tables_dir).select("doc_id", "source", "text")).drop("removed_lines")
@@ -56,7 +61,7 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a 512-token context."""
     documents = read_documents(spark, tables_dir).select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    found = token_counts(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = token_counts(documents, tokenizer_file())
     return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
 
 
@@ -66,8 +71,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of every document lies in training sequences of 2048 words."""
-    return packed(measured(read_documents(spark, tables_dir))).withColumnRenamed("id", "doc_id")
+    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    return packed(measured(read_documents(spark, tables_dir), tokenizer_file())).withColumnRenamed("id", "doc_id")
 
 
 def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
