@@ -15,11 +15,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. Anything else (comma decimals, hex, type
-# suffixes, words) is not a coordinate.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 # Characters a trimmed decimal number can hold, plus the white space that is trimmed.
 _NUMBER_CHARS = "0123456789+-.eE"
 _SPACE_CHARS = " \t\n\x0b\f\r"
@@ -50,14 +45,6 @@ def parse_coordinate(text: Column | str, strict: bool = False) -> Column:
     return parsed
 
 
-def parse_coordinate_by_pattern(text: Column | str) -> Column:
-    """The same reading spelled with the decimal pattern; slower, kept as its definition."""
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    value = t.try_cast("double")
-    ok = t.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(ok, value)
-
-
 def parse_coordinates(
     df: DataFrame,
     lat_text: str = "latitude",

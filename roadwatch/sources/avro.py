@@ -14,7 +14,6 @@ application free of that dependency.
 
 from __future__ import annotations
 
-import struct
 import sys
 
 import numpy as np
@@ -204,31 +203,3 @@ def landed_readings(messages: DataFrame, dedup: bool = True) -> DataFrame:
     m = distinct_positions(messages) if dedup else messages
     x = with_decoded(m).filter(F.col("reason").isNull())
     return x.select("topic", "partition", "offset", *_reading_columns())
-
-
-def encode_record(fields: tuple, schema_id: int = 1) -> bytes:
-    """Frame one wire record: zero byte, big-endian schema id, binary Avro body.
-
-    The inverse of ``decode_records``; used to publish readings and in round-trip checks.
-    """
-
-    def long_bytes(v: int) -> bytes:
-        n = (v << 1) ^ (v >> 63)
-        n &= (1 << 64) - 1
-        out = bytearray()
-        while True:
-            b = n & 0x7F
-            n >>= 7
-            if n:
-                out.append(b | 0x80)
-            else:
-                out.append(b)
-                return bytes(out)
-
-    body = bytearray(b"\x00" + schema_id.to_bytes(4, "big"))
-    for s in fields[:5]:
-        raw = s.encode("utf-8")
-        body += long_bytes(len(raw)) + raw
-    body += long_bytes(int(fields[5]))
-    body += struct.pack("<dd", float(fields[6]), float(fields[7]))
-    return bytes(body)

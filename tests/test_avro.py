@@ -1,6 +1,7 @@
 """Framed-message decoding: the worked frame, round trips, broken frames, and the message table."""
 
 import math
+import struct
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,6 @@ from roadwatch.schema import MESSAGES
 from roadwatch.sources.avro import (
     decode_readings,
     decode_records,
-    encode_record,
     landed_readings,
     quarantine,
 )
@@ -24,6 +24,34 @@ FRAME = bytes.fromhex(
 RECORD = (True, "A", "Bus", "Route-1", "-96.594215", "34.06454", 1704067200000, 50.0, 20.0)
 
 
+def encode_record(fields: tuple, schema_id: int = 1) -> bytes:
+    """Frame one wire record: zero byte, big-endian schema id, binary Avro body.
+
+    The inverse of ``decode_records``, field by field.
+    """
+
+    def long_bytes(v: int) -> bytes:
+        n = (v << 1) ^ (v >> 63)
+        n &= (1 << 64) - 1
+        out = bytearray()
+        while True:
+            b = n & 0x7F
+            n >>= 7
+            if n:
+                out.append(b | 0x80)
+            else:
+                out.append(b)
+                return bytes(out)
+
+    body = bytearray(b"\x00" + schema_id.to_bytes(4, "big"))
+    for s in fields[:5]:
+        raw = s.encode("utf-8")
+        body += long_bytes(len(raw)) + raw
+    body += long_bytes(int(fields[5]))
+    body += struct.pack("<dd", float(fields[6]), float(fields[7]))
+    return bytes(body)
+
+
 def decode(*bodies):
     return [tuple(r.values()) for r in decode_records(pa.array(bodies, pa.binary())).to_pylist()]
 

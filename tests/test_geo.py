@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.functions.geo import haversine_km, parse_coordinate, parse_coordinate_by_pattern
+from roadwatch.functions.geo import haversine_km, parse_coordinate
 
 DISTANCES = [
     (34.06454, -96.594215, 34.06454, -96.594215, 0.0),
@@ -18,6 +18,14 @@ DISTANCES = [
 ]
 
 
+def parse_coordinate_by_pattern(text):
+    """The same reading spelled with a pattern: optional sign, digits with an optional fraction or a bare one, optional exponent."""
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    value = trimmed.try_cast("double")
+    number = trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.when(number & ~F.isnan(value) & (F.abs(value) != float("inf")), value)
+
+
 def test_distances(spark):
     df = spark.createDataFrame(DISTANCES, "a double, b double, c double, d double, km double")
     got = df.select(haversine_km("a", "b", "c", "d").alias("d"), "km").collect()
