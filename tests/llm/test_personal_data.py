@@ -1,4 +1,5 @@
 import re
+import time
 
 import numpy as np
 
@@ -31,8 +32,17 @@ def test_fixed_forms_match_their_plain_patterns():
     for _ in range(4000):
         text = "".join(rng.choice(parts) for _ in range(rng.integers(1, 9)))
         assert fixed_spans(text) == by_hand(text), text
-    for long in ("1" * 200_000, "a" * 200_000 + "@", "1.2." * 50_000):
-        assert len(fixed_spans(long)) == len(fixed_spans(long)), "long strings take no quadratic time"
+
+
+def test_long_strings_take_no_quadratic_time():
+    for unit, end in (("1", ""), ("a", "@"), ("1.2.", "")):
+        took = []
+        for times in (20_000, 400_000):
+            start = time.process_time()
+            fixed_spans(unit * times + end)
+            took.append(time.process_time() - start)
+        # Twenty times the text: linear work takes about twenty times as long, quadratic work four hundred times.
+        assert took[1] < 100 * took[0] + 0.2, unit
 
 
 def test_credentials_are_learned_and_redacted(spark):
