@@ -30,9 +30,9 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def tokenizer_file() -> str:
-    """The English byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(kind: str = "json") -> str:
+    """The English byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names, as a tokenizer (``json``) or as ranks (``tiktoken``)."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
-    return packed(measured(read_documents(spark, tables_dir), tokenizer_file())).withColumnRenamed("id", "doc_id")
+    return packed(measured(read_documents(spark, tables_dir), tokenizer_file("tiktoken"))).withColumnRenamed("id", "doc_id")
 
 
 def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
