@@ -67,6 +67,15 @@ def test_scores_mix_the_estimates_by_the_learned_weights(spark, monkeypatch):
         assert math.isclose(r.score, score, rel_tol=1e-9)
 
 
+def test_words_that_one_text_repeats_often_count_in_full(spark):
+    rows = [(0, "often " * 70_000, "x"), (1, "often rare", "x"), (2, "Rare " * 300, "x")]
+    got = {r.doc_id: r for r in language_scores(spark.createDataFrame(rows, "doc_id long, text string, score string"), F.lit(False)).collect()}
+    total = 70_001 + 3 + 301
+    assert {r.train_tokens for r in got.values()} == {total}
+    expected = sum(math.log10((n + 1) / (total + 4)) for n in (70_001, 301, 3))
+    assert math.isclose(got[1].base_score, expected, rel_tol=1e-9)
+
+
 def test_counts_of_frequent_words_do_not_overflow(spark):
     # Two made-up shares in which one word is seen two billion times each.
     keys, facts = np.array([3, 9], np.uint64), np.array([[2_000_000_000, 5], [7, 0]], np.int32)
