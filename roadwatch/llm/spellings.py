@@ -99,7 +99,8 @@ def _lists(known: dict[str, int]):
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``(word, n, near, near_n)``, in both directions, of the distinct ``words`` (word, n) that are one edit apart."""
     lists = words.mapInArrow(_lists(frequent_grams(words)), "key string, word string, n long")
-    others = lists.toDF("near_key", "near", "near_n")
+    # Lists are many times as large as the words, which Spark's size estimate does not know: never gather them for a broadcast.
+    others = lists.toDF("near_key", "near", "near_n").hint("merge")
     alike = (F.col("word") < F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
     pairs = stored(lists.join(others, (F.col("key") == F.col("near_key")) & alike).select("word", "n", "near", "near_n").distinct(), "near-words")
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
@@ -109,7 +110,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """``(word, root)`` for each word of ``forms`` (word, form): follow forms to the last, twice as far each time."""
     now = stored(forms.toDF("word", "root"), "roots")
     while True:
-        ahead = now.toDF("root", "next")
+        ahead = now.toDF("root", "next").hint("merge")
         now = stored(now.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if now.filter("moved").isEmpty():
             return now.drop("moved")
@@ -130,5 +131,5 @@ def spelling_variants(occurrences: DataFrame, min_length: int = 5, min_count: in
     taken = -F.col("best.minus_n") >= 2 * F.col("n")
     near = stored(near.select("word", "n_near", F.when(taken, F.col("best.form")).alias("form"), F.when(taken, -F.col("best.minus_n")).alias("form_n")), "forms")
     roots = _roots(near.filter("form is not null").select("word", "form"))
-    found = words.join(near, "word", "left").join(roots, "word", "left")
+    found = words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
     return found.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n")

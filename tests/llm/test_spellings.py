@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+import roadwatch.llm.spellings as spellings
 from roadwatch.llm.spellings import letter_runs, spelling_variants
 
 
@@ -43,6 +44,21 @@ def test_variants_match_every_pair_compared(spark, letters):
     assert sorted(map(tuple, spelling_variants(frame).collect())) == by_hand(words)
 
 
+def test_no_table_of_words_is_gathered_for_a_broadcast(spark, monkeypatch):
+    plans, stored = [], spellings.stored
+
+    def planned(frame, name):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return stored(frame, name)
+
+    monkeypatch.setattr(spellings, "stored", planned)
+    frame = spark.createDataFrame([(w,) for w in ["letter"] * 9 + ["leter"] * 4 + ["lettre"] * 3], "word string")
+    found = spelling_variants(frame)
+    assert {r.word: r.root for r in found.collect()} == {"letter": "letter", "leter": "letter", "lettre": "lettre"}
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_runs_of_texts(spark):
     rows = [(1, "Straße, STRASSE x2y", "w"), (2, None, "w"), (None, "Ärger İstanbul", "w"), (3, "12", "w"), (3, "ab" * 100_000, "w")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, word string")
