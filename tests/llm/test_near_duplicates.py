@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 import roadwatch.llm.near_duplicates as near
 from roadwatch.llm.components import components
 
@@ -67,6 +69,17 @@ def test_duplicates_among_many_pages_of_one_template_are_found(spark, monkeypatc
     assert found(spark, rows) == by_hand(rows)
 
 
+def test_pages_that_share_only_a_template_are_not_compared():
+    # Made-up sets: 100 common elements and 40 own ones; the last set is a copy of the first but for one element.
+    rows = [np.append(np.arange(100), 1000 * page + np.arange(40)) for page in range(1, 200)]
+    rows.append(np.append(rows[0][:-1], 999_999))
+    elements, offsets = np.concatenate(rows).astype(np.uint64), np.arange(201) * 140
+    _, places, times = np.unique(elements, return_inverse=True, return_counts=True)
+    marked = near.sharing_rare(places, times, offsets, 85)
+    assert [np.flatnonzero(marked(i)).tolist() for i in (0, 1, 199)] == [[0, 199], [1], [0, 199]]
+    assert near.linked(elements, offsets, 85).tolist() == [*range(199), 0]
+
+
 def test_empty_table(spark):
     assert found(spark, []) == []
 
