@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import roadwatch.llm.near_duplicates as near
 from roadwatch.llm.components import components
@@ -69,6 +70,15 @@ def test_duplicates_among_many_pages_of_one_template_are_found(spark, monkeypatc
     assert found(spark, rows) == by_hand(rows)
 
 
+def test_all_classes_of_a_large_node_meet(spark, monkeypatch):
+    monkeypatch.setattr(near, "LEAF", 1)
+    alike = bytes(np.arange(near.SKETCH, dtype=np.uint32))
+    nodes = near._meeting(spark.createDataFrame([(key, alike) for key in range(100)], "set_key long, mins binary"), 1)
+    members = nodes.groupBy("node").agg(F.collect_set("set_key").alias("keys")).collect()
+    assert {pair for r in members for pair in combinations(sorted(r["keys"]), 2)} == set(combinations(range(100), 2))
+    assert max(len(r["keys"]) for r in members) < 60
+
+
 def test_pages_that_share_only_a_template_are_not_compared():
     # Made-up sets: 100 common elements and 40 own ones; the last set is a copy of the first but for one element.
     rows = [np.append(np.arange(100), 1000 * page + np.arange(40)) for page in range(1, 200)]
