@@ -104,7 +104,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, since_hou
     if not folders:
         return spark.createDataFrame([], T.StructType([*schema.fields, full[BATCH_ID]]))
     writes = spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.fieldNames())
-    last = writes.groupBy(BATCH_ID).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    # A row per batch. A join by shuffle would bring all rows of a batch to one task.
+    last = F.broadcast(writes.groupBy(BATCH_ID).agg(F.max(ATTEMPT).alias(ATTEMPT)))
     return writes.join(last, [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 

@@ -6,6 +6,7 @@ from conftest import tables_dir
 from roadwatch import jobs
 from roadwatch.plans.traffic import count_sightings, poi_traffic
 from roadwatch.sources.tables import read_readings
+from roadwatch.streaming.sinks import batch_writer, read_batches
 from roadwatch.streaming.workdir import new_run_dir
 
 
@@ -62,3 +63,17 @@ def test_a_drifted_table_raises(spark):
         drifted.limit(5).write.parquet(f"{folder}/sensor_readings.parquet")
         with pytest.raises(ValueError, match="vehicle_id|seq"):
             read_readings(spark, folder)
+
+
+def test_rows_of_one_batch_are_not_brought_to_one_task(spark, tmp_path):
+    path, limit = str(tmp_path / "table"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rows = spark.range(10)
+    batch_writer(path)(rows, 0)
+    # As for a table above the limit.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = read_batches(spark, path, rows.schema)
+        assert "SortMergeJoin" not in _plan(found) and "ShuffledHashJoin" not in _plan(found)
+        assert found.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
