@@ -60,3 +60,11 @@ def test_host_boilerplate_without_markup_is_found_by_repetition(spark):
     got = found(spark, rows)
     assert all(got[i] == f"story {i} about item{i} and thing{i} told by person{i}" for i in range(9))
     assert got[50] == notice
+
+
+def test_boilerplate_of_a_large_host_is_found_on_its_few_pages(spark):
+    notice = "this offer is closed for good since the first of may"
+    pages = {i: f"story {i} about item{i} and thing{i} told by person{i}" for i in range(4000)}
+    rows = [(i, f"http://h/{i}", f"<div>{text}</div>" + f"<div>{notice}</div>" * (i in (5, 1700, 3100))) for i, text in pages.items()]
+    rows += [(i, f"http://small/{i}", f"<div>{notice}</div>") for i in (5000, 5001)]
+    assert found(spark, rows) == pages | {5000: notice, 5001: notice}
