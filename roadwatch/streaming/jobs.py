@@ -43,6 +43,10 @@ from roadwatch.streaming.workdir import new_run_dir
 DEFAULT_SLICES = 4
 # Hours that a folder of a replay's tables holds; a trigger brings days.
 REPLAY_HOURS = 24
+# Rows in a file of a replay, and bytes of files that one task reads: at most two files, as Spark counts each as 4 MB or more.
+# Tasks sort the readings they read, which takes some 30 times their size on disk.
+FILE_ROWS = 250_000
+TASK_BYTES = 8 * 1024 * 1024
 
 COUNT_SCHEMA = "routeid string, vehicletype string, totalcount long, timestamp timestamp, recorddate string"
 POI_SCHEMA = (
@@ -73,9 +77,12 @@ def _parallelism(spark: SparkSession) -> int:
 
 
 class HistoryReplay:
-    """Landed history cut into time slices that are appended to a stream folder on demand."""
+    """Landed history cut into time slices that are appended to a stream folder on demand.
 
-    def __init__(self, df: DataFrame, folder: str, order: Column, slices: int):
+    However long a slice is, a task reads at most two files of ``file_rows`` rows of it.
+    """
+
+    def __init__(self, df: DataFrame, folder: str, order: Column, slices: int, file_rows: int = FILE_ROWS):
         self.df = df
         self.folder = folder
         self.staged = f"{folder}-staged"
@@ -83,21 +90,24 @@ class HistoryReplay:
         self.bounds = slice_bounds(df, order, slices)
         self.count = len(self.bounds) + 1
         self.done = 0
+        self.settings = {"spark.sql.files.maxRecordsPerFile": file_rows, "spark.sql.files.maxPartitionBytes": TASK_BYTES}
 
     def land(self, upto: int | None = None) -> None:
         """Append the slices before number ``upto`` (all by default) that have not landed yet."""
         upto = self.count if upto is None else min(upto, self.count)
-        if self.done == 0:
-            stage_slices(self.df, self.staged, self.order, self.bounds)
-        for number in range(self.done, upto):
-            land_slice(self.df.sparkSession, self.staged, number, self.df.schema, self.folder)
+        with Q.session_settings(self.df.sparkSession, self.settings):
+            if self.done == 0:
+                stage_slices(self.df, self.staged, self.order, self.bounds)
+            for number in range(self.done, upto):
+                land_slice(self.df.sparkSession, self.staged, number, self.df.schema, self.folder)
         self.done = max(self.done, upto)
 
     def phases(self) -> Iterator[int]:
         """Land one slice after the other, for queries that run to the end of each before the next lands."""
         while self.done < self.count:
             self.land(self.done + 1)
-            yield self.done
+            with Q.session_settings(self.df.sparkSession, self.settings):
+                yield self.done
 
 
 def count_rows_by_key(spark: SparkSession, table: str) -> DataFrame:

@@ -63,6 +63,22 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, object]) -> Iterator[None]:
+    """Use these settings of the session inside the block; its own values are restored after."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def shuffle_partitions(spark, partitions: int | None) -> Iterator[None]:
     """Use ``partitions`` shuffle (and state) partitions for queries started inside the block.
@@ -71,19 +87,8 @@ def shuffle_partitions(spark, partitions: int | None) -> Iterator[None]:
     first checkpoint fixes the number of state partitions, so the setting is
     only needed while starting; the session's own value is restored after.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(int(partitions)))
-    try:
+    with session_settings(spark, {} if partitions is None else {"spark.sql.shuffle.partitions": int(partitions)}):
         yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def _start(writer, df: DataFrame, trigger: dict | None, partitions: int | None) -> StreamingQuery:

@@ -41,6 +41,20 @@ def test_resume_after_a_stop_keeps_vehicle_and_total_state(spark):
     _same(stream_jobs.count_rows_by_key(spark, paths["total_traffic"]), traffic.total_traffic(readings))
 
 
+def test_tasks_of_a_replay_read_few_rows_however_long_a_slice_is(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    # Readings made up for the test.
+    readings = spark.range(50_000).select(F.col("id").alias("seq"), F.col("id").alias("ts_ms"))
+    replay = stream_jobs.HistoryReplay(readings, new_run_dir(spark, "long") + "/readings", F.col("seq"), 2, file_rows=1000)
+    for _ in replay.phases():
+        landed = spark.read.schema(readings.schema).parquet(replay.folder)
+        per_task = landed.groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] <= 2000
+    _same(landed, readings)
+    assert spark.conf.get(setting) == before
+
+
 def test_current_store_equals_last_write_per_key(spark):
     readings = read_readings(spark, tables_dir("sf0.001"))
     paths = stream_jobs.replay_counts(spark, readings, "current", ("total_traffic",), slices=3)
