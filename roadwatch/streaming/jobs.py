@@ -149,18 +149,21 @@ def replay_counts(
     }
     chk = posixpath.join(run, "checkpoints")
     for _ in replay.phases():
+        readings_now = read_file_stream(spark, replay.folder, READINGS)
+        if arrival_order:
+            _lateness_phase(spark, replay, run, watermark_s)
+            arrived = read_file_stream(spark, posixpath.join(run, "arrivals"), ARRIVALS)
+            readings_now = on_time_readings(arrived, watermark_s).select(*READING_COLUMNS)
         with Q.shuffle_partitions(spark, _parallelism(spark)):
-            readings_now = read_file_stream(spark, replay.folder, READINGS)
-            if arrival_order:
-                _lateness_phase(spark, replay, run, watermark_s)
-                arrived = read_file_stream(spark, posixpath.join(run, "arrivals"), ARRIVALS)
-                readings_now = on_time_readings(arrived, watermark_s).select(*READING_COLUMNS)
             _count_phase(spark, readings_now, paths, chk, want, clock, window, watermark_s)
     return paths
 
 
 def _lateness_phase(spark: SparkSession, replay: HistoryReplay, run: str, bound_s: int) -> None:
-    """Tell late readings from others among those that have landed since the phase before."""
+    """Tell late readings from others among those that have landed since the phase before.
+
+    This keeps no state, so its shuffles may have all of the session's partitions, and tasks stay small in long slices.
+    """
     arriving = read_file_stream(spark, replay.folder, READINGS).writeStream.foreachBatch(lateness_writer(run, bound_s))
     arriving = arriving.option("checkpointLocation", posixpath.join(run, "checkpoints", "lateness"))
     _run(arriving.trigger(availableNow=True).start())
@@ -262,8 +265,7 @@ def stream_late_traffic_dropped(
     run = new_run_dir(spark, "stream_late_traffic_dropped")
     replay = HistoryReplay(read_readings(spark, tables_dir), posixpath.join(run, "readings"), F.col("seq"), slices)
     for _ in replay.phases():
-        with Q.shuffle_partitions(spark, _parallelism(spark)):
-            _lateness_phase(spark, replay, run, bound_s)
+        _lateness_phase(spark, replay, run, bound_s)
     return read_batches(spark, posixpath.join(run, "dropped"), DROPPED).drop(BATCH_ID)
 
 

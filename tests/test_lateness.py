@@ -43,6 +43,19 @@ def test_trigger_sizes_do_not_change_what_is_dropped(spark):
     assert len(one) and rows(one) == rows(many)
 
 
+def test_telling_late_readings_uses_all_shuffle_partitions(spark, tmp_path, monkeypatch):
+    key, found = "spark.sql.shuffle.partitions", []
+    monkeypatch.setattr(stream_jobs, "lateness_writer", lambda *_: lambda batch, _: found.append(batch.sparkSession.conf.get(key)))
+    drive_df(spark, _made_up(range(9))).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "37")
+    try:
+        stream_jobs.stream_late_traffic_dropped(spark, str(tmp_path), slices=1)
+    finally:
+        spark.conf.set(key, before)
+    assert set(found) == {"37"}
+
+
 def test_corrected_tables_hold_the_counts_of_all_readings(spark, monkeypatch):
     folder, made = tables_dir("sf0.001"), []
     monkeypatch.setattr(stream_jobs, "new_run_dir", lambda s, name, make=stream_jobs.new_run_dir: made.append(make(s, name)) or made[-1])
